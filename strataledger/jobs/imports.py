@@ -5,13 +5,10 @@ A ``source`` is the path of a file or a folder of files, or rows already read fr
 
 from __future__ import annotations
 
-import logging
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataledger.functions.numbers import or_zero
+from strataledger.jobs.loading import LoadReport, finish_load
 from strataledger.operators import (
     accounts,
     buildings,
@@ -29,15 +26,6 @@ from strataledger.sources import feeds, tables
 from strataledger.sources.ledger import Ledger
 from strataledger.sources.readers import Source, receive
 
-log = logging.getLogger(__name__)
-
-
-class LoadReport(NamedTuple):
-    """How many rows a load stored or changed, and how many lines it newly quarantined."""
-
-    stored: int
-    refused: int
-
 
 def import_buildings(ledger: Ledger, source: Source) -> LoadReport:
     """Load the building list from its CSV export; buildings already stored stay as they are."""
@@ -154,10 +142,3 @@ def rebuild_account_history(ledger: Ledger, source: Source) -> int:
         screened = accounts.screen_accounts(raw, ledger.read(tables.BUILDINGS))
         versions = accounts.account_versions(ledger.read(tables.UNITS), screened)
         return ledger.replace(tables.ACCOUNT_HISTORY, versions)
-
-
-def finish_load(ledger: Ledger, feed: feeds.Feed, stored: int, refused: DataFrame) -> LoadReport:
-    """Quarantine a load's refused lines, each once, and report on the load."""
-    report = LoadReport(stored, ledger.insert_absent(tables.quarantine(feed), refused))
-    log.info("%s: %d rows stored, %d lines quarantined", feed.name, *report)
-    return report

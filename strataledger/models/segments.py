@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.session import materialize
+from strataledger.session import concurrently, materialize
 
 SEGMENTS = 4
 MIN_BILLS = 6
@@ -42,23 +44,35 @@ def segment_units(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     habits = materialize(habits)
     centres = _centres(materialize(habits.groupBy(*HABITS).count()), segments)
-    distances = F.array(*map(_squared_distance, sorted(centres, reverse=True))).cast("array<double>")
+    distances = _distances(sorted(centres, reverse=True))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return habits.withColumn("segment", nearest.cast("int"))
 
 
 def _centres(points: DataFrame, segments: int) -> list[Centre]:
+    """Find centres that all have a point nearest to them; fewer only if there are fewer points."""
     some = points.select(*HABITS).take(segments + 1)
     if len(some) <= segments:
         return [tuple(point) for point in some]
     vectors = points.withColumn("features", array_to_vector(F.array(*HABITS)))
-    models = [KMeans(k=segments, weightCol="count", seed=seed).fit(vectors) for seed in range(STARTS)]
+    starts = (KMeans(k=segments, weightCol="count", seed=seed) for seed in range(STARTS))
+    models = concurrently(points.sparkSession, [partial(start.fit, vectors) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return [tuple(map(float, centre)) for centre in best.clusterCenters()]
-
-
-def _squared_distance(centre: Centre) -> Column:
-    return F.expr(" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(HABITS, centre)))
+    found = zip(best.clusterCenters(), best.summary.clusterSizes)
+    centres = [tuple(map(float, centre)) for centre, size in found if size]
+    while len(centres) < segments:
+        farthest = points.orderBy(F.array_min(_distances(centres)).desc(), *HABITS)
+        centres.append(tuple(farthest.select(*HABITS).first()))
+    return centres
+
+
+def _distances(centres: list[Centre]) -> Column:
+    """Give a row's squared distance to each centre."""
+    squares = (
+        " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(HABITS, centre))
+        for centre in centres
+    )
+    return F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:

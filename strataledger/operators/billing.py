@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.functions.numbers import MONEY, money, or_zero
+from strataledger.functions.numbers import MONEY
 from strataledger.operators.keyed import lookup
 from strataledger.session import shuffle_partitions
 
@@ -27,50 +27,60 @@ BILL_FIELDS = (*BILL_KEY, "building_id", *BILL_DATES, *BILL_AMOUNTS)
 
 _ZERO = f"CAST(0 AS {MONEY})"
 
+# The recurrence. It lists a unit's bill totals, after a leading zero, from its monthly ``steps``.
+_DEBT = "(if(step.follows, element_at(totals, -1), step.opening) - step.received)"
+_INTEREST = f"if({_DEBT} > 0, CAST({_DEBT} * step.late_rate AS {MONEY}), {_ZERO})"
+_TOTAL = f"CAST(step.ordinary + step.extra + {_DEBT} + {_INTEREST} AS {MONEY})"
+_TOTALS = f"aggregate(steps, array({_ZERO}), (totals, step) -> concat(totals, array({_TOTAL})))"
+
 
 def billing_schedule(periods: DataFrame, calendar: DataFrame) -> DataFrame:
     """Give one row per building with ``months``: its periods that the calendar has, in order.
 
-    The calendar has one row per period, which bounds its broadcast.
+    The calendar has one row per period, which bounds its window and its broadcast.
     """
-    month = F.struct("period", *BILL_DATES, "late_rate", "ordinary", "extra")
-    dated = periods.join(F.broadcast(_with_late_rate(calendar)), "period")
-    return dated.groupBy("building_id").agg(F.sort_array(F.collect_list(month)).alias("months"))
-
-
-def _with_late_rate(calendar: DataFrame) -> DataFrame:
-    """Add the rate that a period's bills charge on what is left of the preceding month's."""
-    return calendar.selectExpr(
+    terms = calendar.selectExpr(
         "*",
+        "add_months(period, -1) AS month_before",
         f"""CASE
             WHEN issued_on > lag(second_due) OVER (ORDER BY period) THEN {RATE_AFTER_SECOND_DUE}
             WHEN issued_on > lag(first_due) OVER (ORDER BY period) THEN {RATE_AFTER_FIRST_DUE}
             ELSE 0.00 END AS late_rate""",
     )
+    month = f"struct(period, month_before, {', '.join(BILL_DATES)}, late_rate, ordinary, extra)"
+    return (
+        periods.join(F.broadcast(terms), "period")
+        .groupBy("building_id")
+        .agg(F.expr(f"sort_array(collect_list({month})) AS months"))
+    )
 
 
 def scheduled_units(units: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Give each active unit with its building's ``months``.
-
-    The rows are dealt out by unit, since each is about to grow into many bills and a large
-    building must not stay in one task.
-    """
+    """Give each active unit with its building's ``months``, and the ``periods`` of these."""
     active = units.where("active").select("unit_id", "building_id", "account_no", "coefficient")
-    scheduled = lookup(active, schedule, ["building_id"])
-    return scheduled.repartition(shuffle_partitions(units.sparkSession), "unit_id")
+    return lookup(active, schedule, ["building_id"]).withColumn("periods", F.col("months.period"))
 
 
 def charges(scheduled: DataFrame) -> DataFrame:
     """Give one row per bill with what it newly charges, which no payment can change."""
-    return scheduled.selectExpr("*", "inline(months)").selectExpr(
-        *BILL_KEY,
-        "building_id",
-        "account_no",
-        f"{share_of('ordinary')} AS ordinary",
-        f"{share_of('extra')} AS extra",
+    return (
+        _dealt_by_unit(scheduled)
+        .selectExpr("*", "inline(months)")
+        .selectExpr(
+            *BILL_KEY,
+            "building_id",
+            f"{share_of('ordinary')} AS ordinary",
+            f"{share_of('extra')} AS extra",
+        )
     )
 
 
+def share_of(subtotal: str) -> str:
+    """SQL for the part of a building's subtotal that a unit's ``coefficient`` gives, in cents."""
+    share = f"CAST({subtotal} * coefficient * 0.01 AS {MONEY})"
+    return f"if({subtotal} = {_ZERO} OR coefficient IS NULL, {_ZERO}, {share})"
+
+
 def roll_forward(
     scheduled: DataFrame, receipts: DataFrame, issued: DataFrame | None = None
 ) -> DataFrame:
@@ -80,70 +90,37 @@ def roll_forward(
     runs, whose totals the following month carries on. A month that follows no bill starts at 0.
     """
     details = [name for name in receipts.columns if name not in (*BILL_KEY, "building_id")]
-    units = scheduled.join(_by_period(receipts, "receipts", *details), "unit_id", "left")
+    units = _with_by_period(_dealt_by_unit(scheduled), "receipts", receipts, details)
     opening = _ZERO
     if issued is not None:
-        units = units.join(_by_period(issued, "issued", "total"), "unit_id", "left")
-        opening = f"coalesce(issued[add_months(month.period, -1)].total, {_ZERO})"
+        units = _with_by_period(units, "issued", issued, ["total"])
+        opening = f"coalesce(issued[month.month_before].total, {_ZERO})"
 
-    steps = f"""transform(months, month -> struct(
+    steps = f"""transform(months, (month, position) -> struct(
         month.period, {", ".join(f"month.{name}" for name in BILL_DATES)}, month.late_rate,
-        add_months(month.period, -1) AS preceding,
-        {opening} AS opening,
-        coalesce(CAST(receipts[add_months(month.period, -1)].amount AS {MONEY}), {_ZERO})
-            AS received,
         {share_of("month.ordinary")} AS ordinary,
-        {share_of("month.extra")} AS extra))"""
-    totals = f"""aggregate(
-        steps,
-        CAST(array() AS array<{MONEY}>),
-        (totals, step) -> array_append(totals, {_total("size(totals)")}))"""
+        {share_of("month.extra")} AS extra,
+        get(months, position - 1).period = month.month_before AS follows,
+        {opening} AS opening,
+        coalesce(CAST(receipts[month.month_before].amount AS {MONEY}), {_ZERO}) AS received,
+        receipts[month.period] AS receipt))"""
     bills = (
-        units.selectExpr("*", f"{steps} AS steps")
-        .selectExpr("*", f"{totals} AS totals")
-        .selectExpr("*", "posexplode(steps) AS (position, step)")
+        units.selectExpr("unit_id", "building_id", f"{steps} AS steps")
+        .selectExpr("*", f"{_TOTALS} AS totals")
         .selectExpr(
             "unit_id",
             "building_id",
-            "step.*",
-            f"{_previous_balance('position')} AS previous_balance",
-            f"CAST({_debt('position')} AS {MONEY}) AS debt",
-            f"{_interest('position')} AS interest",
-            "totals[position] AS total",
-            "receipts[step.period] AS receipt",
+            "inline(arrays_zip(steps, slice(totals, 1, size(steps)), slice(totals, 2, size(steps))))"
+            " AS (step, last_total, total)",
+        )
+        .selectExpr("*", "step.*", "if(step.follows, last_total, step.opening) AS previous_balance")
+        .selectExpr(
+            "*",
+            f"CAST(previous_balance - received AS {MONEY}) AS debt",
+            f"CAST(total - ordinary - extra - previous_balance + received AS {MONEY}) AS interest",
         )
     )
-    return _with_outstanding(bills.select(*BILL_FIELDS, "receipt.*"))
-
-
-def _by_period(rows: DataFrame, name: str, *values: str) -> DataFrame:
-    """Gather each unit's rows, at most one per period, into a map."""
-    entries = F.collect_list(F.struct("period", F.struct(*values)))
-    return rows.groupBy("unit_id").agg(F.map_from_entries(entries).alias(name))
-
-
-def share_of(subtotal: str) -> str:
-    """SQL for the part of a building's subtotal that a unit's ``coefficient`` gives, in cents."""
-    return f"CAST({subtotal} * coalesce(coefficient, 0.00) * 0.01 AS {MONEY})"
-
-
-def _previous_balance(position: str) -> str:
-    follows = f"get(steps, {position} - 1).period = step.preceding"
-    return f"if({follows}, get(totals, {position} - 1), step.opening)"
-
-
-def _debt(position: str) -> str:
-    return f"({_previous_balance(position)} - step.received)"
-
-
-def _interest(position: str) -> str:
-    return f"CAST(greatest({_debt(position)}, 0.00) * step.late_rate AS {MONEY})"
-
-
-def _total(position: str) -> str:
-    return (
-        f"CAST(step.ordinary + step.extra + {_debt(position)} + {_interest(position)} AS {MONEY})"
-    )
+    return _with_outstanding(bills.selectExpr(*BILL_FIELDS, "receipt.*"))
 
 
 def with_receipts(bills: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -152,7 +129,22 @@ def with_receipts(bills: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def _with_outstanding(bills: DataFrame) -> DataFrame:
-    paid = money("amount")
-    return bills.withColumns(
-        {"payments": or_zero("payments"), "paid": paid, "outstanding": money(F.col("total") - paid)}
+    paid = f"coalesce(CAST(amount AS {MONEY}), {_ZERO})"
+    return bills.selectExpr(
+        "* EXCEPT (payments)",
+        "coalesce(payments, 0) AS payments",
+        f"{paid} AS paid",
+        f"CAST(total - {paid} AS {MONEY}) AS outstanding",
     )
+
+
+def _dealt_by_unit(scheduled: DataFrame) -> DataFrame:
+    """Spread units evenly before each grows into many bills, however large its building is."""
+    return scheduled.repartition(shuffle_partitions(scheduled.sparkSession), "unit_id")
+
+
+def _with_by_period(units: DataFrame, name: str, rows: DataFrame, values: list[str]) -> DataFrame:
+    """Add the map ``name`` from period to the ``values`` of the unit's row of that period."""
+    entries = f"collect_list(struct(period, struct({', '.join(values)})))"
+    gathered = rows.groupBy("unit_id").agg(F.expr(f"map_from_entries({entries}) AS {name}"))
+    return units.join(gathered, "unit_id", "left")

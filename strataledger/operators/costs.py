@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataledger.functions.dates import named_period
-from strataledger.functions.numbers import cost_amount, money
+from strataledger.functions.numbers import MONEY, cost_amount, money
 from strataledger.functions.text import fold_case
 from strataledger.operators.buildings import with_building
 from strataledger.operators.keyed import first_per_key
@@ -43,12 +43,7 @@ BUILDING_PERIOD = ("building_id", "period")
 
 def screen_costs(cost_file: DataFrame, buildings: DataFrame) -> DataFrame:
     """Type the cost file. A report needs an active building and a period, but no amounts."""
-    lines = typed(
-        cost_file,
-        name_key=fold_case("building_name"),
-        period=named_period(),
-        **{slot.column: cost_amount(slot.column) for slot in SLOTS},
-    )
+    lines = typed(cost_file, name_key=fold_case("building_name"), period=named_period())
     return with_reason(
         with_building(lines, buildings),
         unknown_building="building_id IS NULL",
@@ -60,13 +55,17 @@ def screen_costs(cost_file: DataFrame, buildings: DataFrame) -> DataFrame:
 def accept_reports(screened: DataFrame) -> DataFrame:
     """Keep each building's first report of a period, with its ``line_count`` and ``ordinary`` sum.
 
-    Only amounts above zero become lines.
+    The slots' columns hold the amounts as read, and ``written`` holds their text. Only amounts
+    above zero become lines.
     """
-    reports = first_per_key(valid_lines(screened), BUILDING_PERIOD, FILE_ORDER)
-    line_count = " + ".join(f"if({slot.column} > 0, 1L, 0L)" for slot in SLOTS)
-    ordinary = " + ".join(f"greatest({slot.column}, 0)" for slot in SLOTS)
-    return reports.withColumns(
-        {"line_count": F.expr(line_count), "ordinary": money(F.expr(ordinary))}
+    columns = [slot.column for slot in SLOTS]
+    written = screened.selectExpr("*", f"struct(raw.{', raw.'.join(columns)}) AS written")
+    line_count = " + ".join(f"if({column} > 0, 1L, 0L)" for column in columns)
+    ordinary = " + ".join(f"greatest({column}, 0.00)" for column in columns)
+    return (
+        first_per_key(valid_lines(written), BUILDING_PERIOD, FILE_ORDER)
+        .withColumns({column: cost_amount(f"written.{column}") for column in columns})
+        .selectExpr("*", f"{line_count} AS line_count", f"CAST({ordinary} AS {MONEY}) AS ordinary")
     )
 
 

@@ -66,6 +66,15 @@ def lookup(
     return rows.join(table.select(fenced("*")), list(keys), how)
 
 
+def join_where(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str, how: str
+) -> DataFrame:
+    """Join on equal ``keys`` and a further SQL condition, keeping the key columns of ``rows``."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    on = " AND ".join([*(f"{key} = {name}" for key, name in theirs.items()), f"({condition})"])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(on), how).drop(*theirs.values())
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Find the values of ``key`` that are too many for one task, and the ``_salts`` each needs."""
     return (
@@ -85,6 +94,7 @@ def salted_lookup(
     row_id: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    condition: str = "true",
 ) -> DataFrame:
     """Join ``rows``, in which values of the first key are known to be hot, to ``table``.
 
@@ -99,4 +109,4 @@ def salted_lookup(
     copied = table.join(hot, key, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return join_where(dealt, copied, [*keys, "_salt"], condition, how).drop("_salt")

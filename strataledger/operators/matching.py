@@ -1,7 +1,7 @@
 """Recognising payments by their account, and assigning them to bills.
 
-*Targets* say which bill takes an account's payments of a period. *Receipts* are the totals of
-the payments that each bill took. Receipts come from totals per account, so only jobs that need
+*Targets* say in which ``periods`` a unit takes its account's payments. *Receipts* are the totals
+of the payments that each bill took. Receipts come from totals per account, so only jobs that need
 the single payments pay for the salted join that a collection agent's account calls for.
 """
 
@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataledger.functions.dates import period_of
 from strataledger.operators.accounts import account_holders
-from strataledger.operators.keyed import lookup, salted_lookup
+from strataledger.operators.keyed import first_per_key, lookup, salted_lookup
 from strataledger.operators.payments import monthly_totals
 
 # The columns by which a payment names its bill.
 BILL_COLUMNS = ("unit_id", "building_id", "period")
+# The condition on which a target takes its account's payments of a ``period``.
+TAKEN = "array_contains(periods, period)"
 
 # A way to total payments per payer and period, such as ``monthly_totals``.
 Totals = Callable[[DataFrame, str], DataFrame]
@@ -49,40 +51,56 @@ def periods_with_run(periods: DataFrame, runs: DataFrame) -> DataFrame:
     return periods.join(F.broadcast(runs.select("period").distinct()), "period")
 
 
-def billed_months(units: DataFrame, periods: DataFrame, runs: DataFrame) -> DataFrame:
-    """Name the bills that are due: one per active unit and opened period that a run names."""
-    months = periods_with_run(periods, runs).select("building_id", "period")
-    due = lookup(units.where("active"), months, ["building_id"])
-    return due.select(*BILL_COLUMNS, "account_no")
+def units_due(units: DataFrame, periods: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each active unit the ``periods`` that are to be billed: opened, and named by a run."""
+    due = periods_with_run(periods, runs).groupBy("building_id")
+    months = due.agg(F.expr("sort_array(collect_list(period)) AS periods"))
+    return lookup(units.where("active"), months, ["building_id"])
 
 
-def with_account(bills: DataFrame, units: DataFrame) -> DataFrame:
-    """Name each bill together with the account that its unit holds."""
-    return bills.select(*BILL_COLUMNS).join(units.select("unit_id", "account_no"), "unit_id")
+def units_billed(units: DataFrame, bills: DataFrame) -> DataFrame:
+    """Give each unit that has any of ``bills`` the ``periods`` of these."""
+    months = bills.groupBy("unit_id").agg(F.expr("sort_array(collect_list(period)) AS periods"))
+    return units.join(months, "unit_id")
 
 
-def payment_targets(billed: DataFrame) -> DataFrame:
-    """Choose, among bills with their account, the lowest unit's for each account and period."""
+def payment_targets(billed_units: DataFrame) -> DataFrame:
+    """Narrow each unit's ``periods`` to those in which no lower unit of its account is billed.
+
+    An account's units with equal periods are first thinned to the lowest, before any shuffle.
+    Only an account that still has rivals is then settled period by period, so the work grows with
+    the units and not with their bills. No account keeps more units than there are periods.
+    """
+    held = billed_units.where("account_no IS NOT NULL")
+    lowest = first_per_key(
+        held.select("account_no", "periods", "unit_id", "building_id"),
+        ["account_no", "periods"],
+        ["unit_id"],
+    )
+    contested = "if(rivals = 1, array(periods), transform(periods, period -> array(period)))"
+    claims = lowest.withColumn("rivals", F.count("*").over(Window.partitionBy("account_no")))
+    claims = claims.withColumn("periods", F.explode(F.expr(contested))).drop("rivals")
     return (
-        billed.where("account_no IS NOT NULL")
-        .groupBy("account_no", "period")
-        .agg(
-            F.min("unit_id").alias("unit_id"),
-            F.min_by("building_id", "unit_id").alias("building_id"),
-        )
+        first_per_key(claims, ["account_no", "periods"], ["unit_id"])
+        .groupBy("account_no", "unit_id", "building_id")
+        .agg(F.expr("flatten(collect_list(periods)) AS periods"))
     )
 
 
 def with_bill(payments: DataFrame, targets: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Set the bill of the month in which each payment was made; nulls where there is none."""
     in_period = payments.drop(*BILL_COLUMNS).withColumn("period", period_of("paid_on"))
-    matched = salted_lookup(in_period, targets, ["account_no", "period"], "payment_id", "left", hot)
-    return matched.withColumn("period", F.expr("if(unit_id IS NULL, NULL, period)"))
+    matched = salted_lookup(in_period, targets, ["account_no"], "payment_id", "left", hot, TAKEN)
+    return matched.withColumn("period", F.expr("if(unit_id IS NULL, NULL, period)")).drop("periods")
 
 
 def credit_to_bills(account_totals: DataFrame, targets: DataFrame) -> DataFrame:
-    """Turn totals per account and period into receipts."""
-    return account_totals.join(targets, ["account_no", "period"]).drop("account_no")
+    """Turn totals per account and period into receipts.
+
+    Targets are few beside the totals, so hashing them spares a slow sort of the long accounts.
+    """
+    taken = account_totals.join(targets.hint("shuffle_hash"), "account_no").where(TAKEN)
+    return taken.drop("account_no", "periods")
 
 
 def stored_receipts(payments: DataFrame, totals: Totals = monthly_totals) -> DataFrame:

@@ -59,8 +59,11 @@ def daily_totals(payments: DataFrame, payer: str) -> DataFrame:
         .groupBy(payer, "period", "paid_on")
         .agg(F.count("*").alias("payments"), payment_sum("amount").alias("amount"))
     )
-    return days.groupBy(payer, "period").agg(
+    # Shuffling by the payer alone also serves the join on the payer that follows. Spark sorts rows
+    # to collect them, which is much faster by a leading hash than by accounts that begin alike.
+    months = days.repartition(payer).groupBy(F.xxhash64(payer, "period").alias("_"), payer, "period")
+    return months.agg(
         F.sum("payments").alias("payments"),
         payment_sum("amount").alias("amount"),
         F.expr("sort_array(collect_list(struct(paid_on, amount))) AS days"),
-    )
+    ).drop("_")

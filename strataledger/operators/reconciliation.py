@@ -9,7 +9,8 @@ from strataledger.functions.dates import period_of, utc_day
 from strataledger.functions.numbers import PAYMENT_SUM, payment_sum
 from strataledger.functions.text import account_number
 from strataledger.operators.accounts import account_holders, unheld
-from strataledger.operators.keyed import salted_lookup
+from strataledger.operators.keyed import join_where, salted_lookup
+from strataledger.operators.matching import TAKEN
 
 
 def reconcile_payments(
@@ -32,16 +33,14 @@ def reconcile_payments(
         WHEN period IS NULL THEN 'no_date'
         WHEN unit_id IS NULL THEN 'no_bill'
         ELSE 'matched' END"""
-    accepted = (
+    totals = (
         payments.groupBy(month, "account_no", period_of("paid_on").alias("period"))
         .agg(*tally)
         .join(account_holders(units).drop("unit_id"), "account_no", "left")
-        .join(targets, ["account_no", "period"], "left")
-        .selectExpr(
-            "received_month",
-            f"stack(2, {outcome}, lines, amount, 'repeat', -lines, -amount)"
-            " AS (outcome, lines, amount)",
-        )
+    )
+    accepted = join_where(totals, targets, ["account_no"], TAKEN, "left").selectExpr(
+        "received_month",
+        f"stack(2, {outcome}, lines, amount, 'repeat', -lines, -amount) AS (outcome, lines, amount)",
     )
     return (
         delivered.unionByName(accepted)

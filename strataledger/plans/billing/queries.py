@@ -47,12 +47,9 @@ def flag_known_payments(spark: SparkSession, folder: str) -> DataFrame:
 def match_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Assign each payment to its unit's bill of the month in which it was paid."""
     books = RawBooks(spark, folder)
+    books.keep("units")
     ledger = books.scratch_ledger(
-        {
-            tables.PAYMENTS: books.payments,
-            tables.UNITS: books.units,
-            tables.BILLS: books.billed_months,
-        }
+        {tables.PAYMENTS: books.payments, tables.UNITS: books.units, tables.BILLS: books.bill_keys}
     )
     billing.match_payments(ledger)
     return ledger.read(tables.PAYMENTS).select("payment_id", "paid_on", "amount", *BILL_COLUMNS)
@@ -60,9 +57,7 @@ def match_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def billing_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     """Issue all bills of all buildings, carrying debt, credit and late interest forward."""
-    ledger = _unbilled_ledger(RawBooks(spark, folder))
-    billing.bill_all_periods(ledger)
-    return ledger.read(tables.BILLS)
+    return _billed_ledger(RawBooks(spark, folder)).read(tables.BILLS)
 
 
 def monthly_billing_run(
@@ -74,7 +69,7 @@ def monthly_billing_run(
 ) -> DataFrame:
     """Bill one month on top of all earlier ones; give its bills and the payments they took."""
     period = parse_period(month, year)
-    ledger = _billed_before(RawBooks(spark, folder), period)
+    ledger = _billed_ledger(RawBooks(spark, folder), period)
     billing.bill_month(ledger, month, year, building)
     bills, payments = (
         restrict(ledger.read(table), period=period) for table in (tables.BILLS, tables.PAYMENTS)
@@ -88,7 +83,7 @@ def bill_empty_period(
 ) -> DataFrame:
     """Bill a period without costs, so that the last month's payments and interest reach a bill."""
     period = parse_period(month, year)
-    ledger = _billed_before(RawBooks(spark, folder), period)
+    ledger = _billed_ledger(RawBooks(spark, folder), period)
     billing.bill_empty_period(ledger, month, year)
     return restrict(ledger.read(tables.BILLS), period=period)
 
@@ -136,8 +131,11 @@ def full_load_and_close(
     )
 
 
-def _unbilled_ledger(books: RawBooks) -> Ledger:
-    return books.scratch_ledger(
+def _billed_ledger(books: RawBooks, before: date | None = None) -> Ledger:
+    """Open a scratch ledger with all imports, and bill its periods up to ``before``."""
+    books.keep("buildings")
+    books.keep("units", "periods", "calendar", "payments")
+    ledger = books.scratch_ledger(
         {
             tables.BUILDINGS: books.buildings,
             tables.UNITS: books.units,
@@ -146,12 +144,5 @@ def _unbilled_ledger(books: RawBooks) -> Ledger:
             tables.PAYMENTS: books.payments,
         }
     )
-
-
-def _billed_before(books: RawBooks, period: date) -> Ledger:
-    """Bill all earlier periods. What both billing runs read is stored, to be derived only once."""
-    ledger = _unbilled_ledger(books)
-    for table in (tables.UNITS, tables.PERIODS, tables.CALENDAR):
-        ledger.compact(table)
-    billing.bill_all_periods(ledger, before=period)
+    billing.bill_all_periods(ledger, before)
     return ledger

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from strataledger.operators.matching import Totals
 from strataledger.operators.payments import daily_totals, monthly_totals
 from strataledger.operators.screening import valid_lines
 from strataledger.operators.settlement import with_status
+from strataledger.session import concurrently, materialize
 from strataledger.sources import feeds, tables
 from strataledger.sources.files import scratch_folder
 from strataledger.sources.ledger import Ledger
@@ -34,16 +35,16 @@ from strataledger.sources.tables import Table
 
 
 class RawBooks:
-    """The ledger's tables as lazy plans over a folder of raw feeds.
+    """The ledger's tables as plans over a folder of raw feeds.
 
-    Nothing is stored, so Spark sees a report's whole way from the files and reads only the
-    feeds that the report needs.
+    A table is derived when it is first asked for, so a report reads only the feeds it needs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._raw: dict[feeds.Feed, DataFrame] = {}
+        self._kept: set[str] = set()
 
     def path(self, feed: feeds.Feed) -> str:
         """Return where a feed lies."""
@@ -55,6 +56,15 @@ class RawBooks:
             self._raw[feed] = read_feed(self.spark, feed, self.path(feed))
         return self._raw[feed]
 
+    def keep(self, *names: str) -> None:
+        """Checkpoint the named tables, because a plan is about to use each of them repeatedly."""
+
+        def checkpoint(name: str) -> None:
+            setattr(self, name, materialize(getattr(self, name)))
+            self._kept.add(name)
+
+        concurrently(self.spark, [partial(checkpoint, name) for name in set(names) - self._kept])
+
     def scratch_ledger(self, initial: Mapping[Table, DataFrame] | None = None) -> Ledger:
         """Open a ledger in the shared scratch folder that starts out with the given tables."""
         return Ledger(self.spark, scratch_folder(self.spark, "ledger"), initial)
@@ -169,19 +179,30 @@ class RawBooks:
     def calendar(self) -> DataFrame:
         return business_days.billing_calendar(self.raw(feeds.BILLING_RUNS), self.raw(feeds.HOLIDAYS))
 
+    @cached_property
+    def schedule(self) -> DataFrame:
+        return billing.billing_schedule(self.periods, self.calendar)
+
     @cached_property
     def scheduled_units(self) -> DataFrame:
-        schedule = billing.billing_schedule(self.periods, self.calendar)
-        return billing.scheduled_units(self.units, schedule)
+        self.keep("units", "schedule")
+        return billing.scheduled_units(self.units, self.schedule)
+
+    @cached_property
+    def units_due(self) -> DataFrame:
+        """The units with their billed periods, from the schedule if that is at hand anyway."""
+        if "schedule" in self._kept:
+            return self.scheduled_units
+        return matching.units_due(self.units, self.opened_periods, self.runs)
 
     @cached_property
-    def billed_months(self) -> DataFrame:
+    def bill_keys(self) -> DataFrame:
         """Which bills there are, which takes neither amounts nor dates."""
-        return matching.billed_months(self.units, self.opened_periods, self.runs)
+        return self.units_due.selectExpr("unit_id", "building_id", "explode(periods) AS period")
 
     @cached_property
     def targets(self) -> DataFrame:
-        return matching.payment_targets(self.billed_months)
+        return matching.payment_targets(self.units_due)
 
     @cached_property
     def matched_payments(self) -> DataFrame:
@@ -198,7 +219,7 @@ class RawBooks:
 
     def receipts(self, totals: Totals = monthly_totals) -> DataFrame:
         """Return the totals of the payments that each bill took."""
-        targets = matching.payment_targets(self.charges)
+        targets = matching.payment_targets(self.scheduled_units)
         return matching.credit_to_bills(totals(self.payments, "account_no"), targets)
 
     def paid_bills(self, totals: Totals = monthly_totals) -> DataFrame:

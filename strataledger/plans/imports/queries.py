@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from strataledger.operators.fx import with_current_mark
 from strataledger.operators.keyed import union_all
 from strataledger.operators.screening import invalid_lines, unused_lines
 from strataledger.plans.books import RawBooks, open_books
+from strataledger.session import concurrently
 from strataledger.sources import feeds, tables
 
 PAYMENT_FIELDS = ("payment_id", "paid_on", "account_no", "amount", "received_at")
@@ -114,9 +117,9 @@ def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
         feeds.SUPPLIER_SHEET: invalid_lines(books.screened_suppliers),
     }
     ledger = books.scratch_ledger()
+    writes = [partial(ledger.append, tables.quarantine(feed), refused[feed]) for feed in refused]
     with ledger.transaction():
-        for feed, lines in refused.items():
-            ledger.append(tables.quarantine(feed), lines)
+        concurrently(spark, writes)
     return union_all(
         ledger.read(tables.quarantine(feed)).select(
             F.lit(feed.name).alias("source"), "line_no", "reason"

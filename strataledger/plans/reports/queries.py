@@ -161,12 +161,9 @@ def payment_intervals(
     """List each unit's payments of ordinary charges, with the days since its last in the range."""
     in_range = within("paid_on", start, end)
     books = open_books(spark, folder)
-    return cash_flow.payment_intervals(
-        restrict(books.matched_payments.where(in_range), building_id=building),
-        restrict(books.charges, building_id=building),
-        books.bare_units,
-        books.buildings,
-    )
+    charges = restrict(books.charges, building_id=building)
+    matched = restrict(books.matched_payments.where(in_range), building_id=building)
+    return cash_flow.payment_intervals(matched, charges, books.units, books.buildings)
 
 
 def _units(books: Books, building: int | None, floor: str | None = None) -> DataFrame:

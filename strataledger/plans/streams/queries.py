@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataledger.operators.screening import valid_lines
 from strataledger.plans.books import RawBooks
 from strataledger.plans.imports.queries import PAYMENT_FIELDS
 from strataledger.sources import feeds, tables
-from strataledger.sources.ledger import Ledger
-from strataledger.streaming import accounts, health, payments, views
+from strataledger.streaming import commands
 from strataledger.streaming import tables as live
-from strataledger.streaming.sink import Pace
+from strataledger.streaming.accounts import followed_accounts
 
 
 def stream_import_payments(
@@ -20,7 +18,7 @@ def stream_import_payments(
     """Keep the payment table up to date as bank files arrive, with each payment once."""
     books = RawBooks(spark, folder)
     ledger = books.scratch_ledger()
-    _drain_payments(books, ledger, [], files_per_batch)
+    commands.payments(ledger, books.path(feeds.PAYMENT_FILE), files_per_batch=files_per_batch)
     return ledger.read(tables.PAYMENTS).select(*PAYMENT_FIELDS)
 
 
@@ -31,9 +29,8 @@ def stream_unit_accounts(
     books = RawBooks(spark, folder)
     ledger = books.scratch_ledger({tables.BUILDINGS: books.buildings})
     ledger.replace(tables.UNITS, books.bare_units)
-    pace = Pace(files_per_batch=files_per_batch)
-    accounts.follow_accounts(ledger, books.path(feeds.ACCOUNT_FILE), pace).awaitTermination()
-    return accounts.followed_accounts(ledger)
+    commands.accounts(ledger, books.path(feeds.ACCOUNT_FILE), files_per_batch=files_per_batch)
+    return followed_accounts(ledger)
 
 
 def stream_match_payments(
@@ -41,8 +38,10 @@ def stream_match_payments(
 ) -> DataFrame:
     """Match arriving payments to bills, and keep what each bill has received."""
     books = RawBooks(spark, folder)
-    ledger = books.scratch_ledger({tables.UNITS: books.units, tables.BILLS: books.billed_months})
-    _drain_payments(books, ledger, [views.BILL_RECEIPTS], files_per_batch)
+    books.keep("units", "opened_periods")
+    ledger = books.scratch_ledger({tables.UNITS: books.units, tables.BILLS: books.bill_keys})
+    source = books.path(feeds.PAYMENT_FILE)
+    commands.payments(ledger, source, "bill_receipts", files_per_batch=files_per_batch)
     return ledger.read(live.BILL_RECEIPTS)
 
 
@@ -52,7 +51,8 @@ def stream_weekly_income(
     """Keep a live view of the money paid in each week and in the four weeks ending with it."""
     books = RawBooks(spark, folder)
     ledger = books.scratch_ledger()
-    _drain_payments(books, ledger, [views.WEEKLY_INCOME], files_per_batch)
+    source = books.path(feeds.PAYMENT_FILE)
+    commands.payments(ledger, source, "weekly_income", files_per_batch=files_per_batch)
     return ledger.read(live.WEEKLY_INCOME)
 
 
@@ -61,10 +61,12 @@ def stream_unit_balances(
 ) -> DataFrame:
     """Keep every unit's balance current, redoing interest when a payment arrives late."""
     books = RawBooks(spark, folder)
+    books.keep("units", "periods", "calendar")
     ledger = books.scratch_ledger(
         {tables.UNITS: books.units, tables.PERIODS: books.periods, tables.CALENDAR: books.calendar}
     )
-    _drain_payments(books, ledger, [views.UNIT_BALANCES], files_per_batch)
+    source = books.path(feeds.PAYMENT_FILE)
+    commands.payments(ledger, source, "unit_balances", files_per_batch=files_per_batch)
     return ledger.read(live.UNIT_BALANCES)
 
 
@@ -74,7 +76,8 @@ def stream_payment_reversals(
     """Pair each bank reversal with the payment it undoes, whichever of the two arrives first."""
     books = RawBooks(spark, folder)
     ledger = books.scratch_ledger()
-    _drain_payments(books, ledger, [views.REVERSALS], files_per_batch)
+    source = books.path(feeds.PAYMENT_FILE)
+    commands.payments(ledger, source, "reversals", files_per_batch=files_per_batch)
     return ledger.read(live.REVERSALS)
 
 
@@ -84,15 +87,8 @@ def stream_financial_statement(
     """Keep the buildings' financial statement current from the feeds of costs and payments."""
     books = RawBooks(spark, folder)
     ledger = books.scratch_ledger({tables.BUILDINGS: books.buildings, tables.UNITS: books.units})
-    kept = [views.statement_view(valid_lines(books.screened_postings))]
-    payments.follow_payments_and_costs(
-        ledger,
-        books.path(feeds.PAYMENT_FILE),
-        books.path(feeds.COST_FILE),
-        kept,
-        Pace(files_per_batch=files_per_batch),
-    ).awaitTermination()
-    payments.refresh_views(ledger, kept)
+    sources = map(books.path, (feeds.PAYMENT_FILE, feeds.COST_FILE, feeds.EXTRA_COSTS))
+    commands.statement(ledger, *sources, files_per_batch=files_per_batch)
     return ledger.read(tables.STATEMENT)
 
 
@@ -102,14 +98,6 @@ def stream_delivery_health(
     """Watch the quality of each day's bank files, and raise an alert on bad days."""
     books = RawBooks(spark, folder)
     ledger = books.scratch_ledger()
-    pace = Pace(files_per_batch=files_per_batch)
-    health.follow_delivery_health(ledger, books.path(feeds.PAYMENT_FILE), pace).awaitTermination()
+    source = books.path(feeds.PAYMENT_FILE)
+    commands.delivery_health(ledger, source, files_per_batch=files_per_batch)
     return ledger.read(live.DELIVERY_HEALTH)
-
-
-def _drain_payments(
-    books: RawBooks, ledger: Ledger, kept: list[views.View], files_per_batch: int | None
-) -> None:
-    pace = Pace(files_per_batch=files_per_batch)
-    payments.follow_payments(ledger, books.path(feeds.PAYMENT_FILE), kept, pace).awaitTermination()
-    payments.refresh_views(ledger, kept)

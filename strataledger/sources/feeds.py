@@ -33,6 +33,7 @@ class Feed:
     options: dict[str, str]
     json_keys: dict[str, str] = field(default_factory=dict)
     code_page: str | None = None
+    is_bulky: bool = False
 
     @property
     def columns(self) -> dict[str, str]:
@@ -87,6 +88,7 @@ PAYMENT_FILE = Feed(
     _DELIVERED,
     "csv",
     _CSV,
+    is_bulky=True,
 )
 
 # The cost file's columns, and the keys under which its JSON objects hold them.

@@ -48,7 +48,10 @@ class Ledger:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes of the block together, or none. An inner block joins the outer."""
+        """Publish all changes of the block together, or none.
+
+        An inner block joins the outer one, also from another thread that writes other tables.
+        """
         if self._uncommitted is not None:
             yield
             return
@@ -220,7 +223,8 @@ class Ledger:
             parts = [*parts, {"folder": name, "patch": patch}]
             self._state["tables"][table.name] = {"columns": table.columns, "parts": parts}
         else:
-            self.folder.discard(self._uncommitted.pop())
+            self._uncommitted.remove(name)
+            self.folder.discard(name)
         return counts["counted"]
 
     def _load(self) -> None:

@@ -42,7 +42,7 @@ def read_feed(spark: SparkSession, feed: Feed, path: str, year: int | None = Non
     rows = _load(spark, spark.read, feed, path, year)
     if _needs_numbers(feed, rows):
         rows, _ = _number_lines(rows, known_files=None)
-    return rows.select(*feed.columns)
+    return _spread(feed, rows.select(*feed.columns))
 
 
 def receive(ledger: Ledger, feed: Feed, source: Source, year: int | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def receive(ledger: Ledger, feed: Feed, source: Source, year: int | None = None)
         deliveries = tables.deliveries(feed)
         rows, new_files = _number_lines(rows, ledger.read(deliveries))
         ledger.append(deliveries, new_files)
-    return rows.select(*feed.columns)
+    return _spread(feed, rows.select(*feed.columns))
 
 
 def stream_feed(
@@ -110,6 +110,14 @@ def _decoded(text: Column, code_page: str | None) -> Column:
     return F.translate(text, "".join(read), "".join(meant))
 
 
+def _spread(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Deal out a bulky feed that comes in so few pieces that most cores would not help parse it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if feed.is_bulky and 2 * rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, "line_no")
+    return rows
+
+
 def _needs_numbers(feed: Feed, rows: DataFrame) -> bool:
     return "line_no" in feed.stamps and "line_no" not in rows.columns
 

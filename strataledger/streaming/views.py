@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strataledger.functions.dates import utc_day, week_start
 from strataledger.functions.numbers import payment_sum
-from strataledger.jobs.billing import bill_targets
 from strataledger.operators import billing, matching, settlement, statement
 from strataledger.operators.extra_costs import add_to_periods
 from strataledger.operators.payment_pairs import REVERSAL_WITHIN_DAYS, pair_reversals
@@ -71,7 +70,7 @@ def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
     )
     units = payments.narrow(ledger.read(tables.UNITS), touched, ["account_no"])
     bills = payments.narrow(ledger.read(tables.BILLS), units, ["unit_id"])
-    targets = materialize(payments.narrow(bill_targets(ledger, bills), touched, _ACCOUNT_PERIOD))
+    targets = materialize(matching.payment_targets(matching.units_billed(units, bills)))
 
     # A bill that lost its only payment stays in the totals, with a count of 0, to be removed.
     emptied = dated(payments.withdrawn).select(*_ACCOUNT_PERIOD)
@@ -103,7 +102,7 @@ def _revise_unit_balances(ledger: Ledger, payments: Changes) -> None:
 
     schedule = billing.billing_schedule(periods, ledger.read(tables.CALENDAR))
     scheduled = billing.scheduled_units(units, schedule)
-    receipts = matching.credit_to_bills(totals, matching.payment_targets(billing.charges(scheduled)))
+    receipts = matching.credit_to_bills(totals, matching.payment_targets(scheduled))
     bills = billing.roll_forward(scheduled, receipts)
     ledger.upsert(live.UNIT_BALANCES, settlement.unit_balances(bills))
 
