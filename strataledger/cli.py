@@ -9,42 +9,21 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from strataledger.jobs import billing, close, costs, imports, protection
-from strataledger.plans.billing import queries as billing_queries
-from strataledger.plans.costs import queries as cost_queries
-from strataledger.plans.imports import queries as import_queries
-from strataledger.plans.models import queries as model_queries
-from strataledger.plans.payments import queries as payment_queries
-from strataledger.plans.people import queries as people_queries
-from strataledger.plans.protection import queries as protection_queries
-from strataledger.plans.quality import queries as quality_queries
-from strataledger.plans.receivables import queries as receivable_queries
-from strataledger.plans.reports import queries as report_queries
-from strataledger.plans.streams import queries as stream_queries
+from strataledger.jobs import billing, close, costs, imports, protection, upkeep
+from strataledger.plans.catalog import QUERIES, public_functions
 from strataledger.session import get_session
 from strataledger.sources.ledger import Ledger, LedgerError
 from strataledger.streaming import commands as stream_commands
 
-_QUERY_MODULES = (
-    import_queries,
-    cost_queries,
-    billing_queries,
-    protection_queries,
-    report_queries,
-    receivable_queries,
-    payment_queries,
-    quality_queries,
-    people_queries,
-    model_queries,
-    stream_queries,
-)
+JOBS = public_functions(imports, costs, billing, protection, close, upkeep)
+STREAMS = public_functions(stream_commands)
+
 _READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -66,6 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(save_to)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif result is not None:
         print(result)
 
@@ -74,40 +55,30 @@ def build_parser() -> argparse.ArgumentParser:
     """Offer every job, stream and query as a command."""
     parser = argparse.ArgumentParser("strataledger", description="Billing for shared buildings.")
     kinds = parser.add_subparsers(required=True)
-    for kind, summary, subject, modules in (
-        ("job", "change a stored ledger", "ledger", (imports, costs, billing, protection, close)),
-        ("stream", "keep a stored ledger current", "ledger", (stream_commands,)),
-        ("query", "report on raw feeds or a stored ledger", "spark", _QUERY_MODULES),
+    for kind, summary, functions in (
+        ("job", "change a stored ledger", JOBS),
+        ("stream", "keep a stored ledger current", STREAMS),
+        ("query", "report on raw feeds or a stored ledger", QUERIES),
     ):
-        commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
-        for function in _functions_on(subject, modules):
+        group = kinds.add_parser(kind, help=summary)
+        commands = group.add_subparsers(required=True, metavar="NAME")
+        for name, function in functions.items():
             text = inspect.getdoc(function)
-            command = commands.add_parser(
-                function.__name__, help=text.splitlines()[0], description=text
-            )
+            command = commands.add_parser(name, help=text.splitlines()[0], description=text)
             _add_arguments(command, function)
     return parser
 
 
-def _functions_on(subject: str, modules: Iterable[ModuleType]) -> Iterable[Callable]:
-    """Give the modules' own public functions whose first parameter is ``subject``."""
-    for module in modules:
-        for name, function in vars(module).items():
-            is_own = inspect.isfunction(function) and function.__module__ == module.__name__
-            if is_own and not name.startswith("_"):
-                if next(iter(inspect.signature(function).parameters)) == subject:
-                    yield function
-
-
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
     """Make required parameters positional and the others options.
 
     Passphrases are read from files, which keeps them out of process lists and shell histories.
     """
     hints = typing.get_type_hints(function)
-    _, *parameters = inspect.signature(function).parameters.values()
-    for parameter in parameters:
-        name, is_required = parameter.name, parameter.default is parameter.empty
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name == "spark":
+            continue
+        is_required = parameter.default is parameter.empty
         option = f"--{name.replace('_', '-')}"
         read = _READERS.get((typing.get_args(hints[name]) or [hints[name]])[0], str)
         if name.endswith("passphrase"):

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataledger.functions.numbers import or_zero
-from strataledger.operators.cost_analysis import monthly_price_changes
+from strataledger.operators.cost_analysis import with_log_change
 from strataledger.session import materialize
 
 MONTHS_AHEAD = 6
 MIN_LINES = 6
 LEVEL_LINES = 12
 FLAT_BUDGET_LINES = 3
+# A change by this factor within a month is a spike or a misread amount, not a price change.
+OUTLIER_FACTOR = 3
 
 
 class ForecastErrors(NamedTuple):
@@ -71,7 +73,8 @@ def forecast_costs(cost_lines: DataFrame, cutoff: date, months: int = MONTHS_AHE
 
 def _price_path(past: DataFrame, cutoff: date, months: int) -> DataFrame:
     """Give each slot's ``log_price`` for its past periods and for the months ahead."""
-    changes = monthly_price_changes(past).select("slot", "period", "log_change")
+    usual = f"avg(log_change) FILTER (WHERE abs(log_change) < ln({OUTLIER_FACTOR})) AS log_change"
+    changes = with_log_change(past).groupBy("slot", "period").agg(F.expr(usual))
     ahead = F.expr(
         f"sequence(DATE'{cutoff}', add_months(DATE'{cutoff}', {months - 1}), INTERVAL 1 MONTH)"
     )

@@ -109,27 +109,27 @@ def cost_spikes(cost_lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_price_changes(cost_lines: DataFrame) -> DataFrame:
-    """Give per slot and period the mean ``log_change`` of the buildings that report both months."""
+def with_log_change(cost_lines: DataFrame) -> DataFrame:
+    """Add the logarithm of each amount over that of the month before; null without such a line."""
     history = Window.partitionBy("building_id", "slot").orderBy("period")
     follows = F.lag("period").over(history) == F.add_months("period", -1)
-    change = F.when(follows, F.log(ratio(F.col("amount"), F.lag("amount").over(history))))
-    return (
-        cost_lines.withColumn("change", change)
-        .groupBy("slot", "period")
-        .agg(F.count("change").alias("pairs"), F.avg("change").alias("log_change"))
-    )
+    change = F.log(ratio(F.col("amount"), F.lag("amount").over(history)))
+    return cost_lines.withColumn("log_change", F.when(follows, change))
 
 
 def inflation_index(cost_lines: DataFrame) -> DataFrame:
-    """Chain the monthly price changes of each slot into an index that starts at 100."""
-    change = or_zero("log_change")
-    chained = F.sum(change).over(Window.partitionBy("slot").orderBy("period"))
-    return monthly_price_changes(cost_lines).select(
+    """Chain the mean monthly price changes of each slot into an index that starts at 100."""
+    months = (
+        with_log_change(cost_lines)
+        .groupBy("slot", "period")
+        .agg(F.count("log_change").alias("pairs"), or_zero(F.avg("log_change")).alias("change"))
+    )
+    chained = F.sum("change").over(Window.partitionBy("slot").orderBy("period"))
+    return months.select(
         "slot",
         "period",
         "pairs",
-        F.exp(change).alias("monthly_factor"),
+        F.exp("change").alias("monthly_factor"),
         (100 * F.exp(chained)).alias("price_index"),
     )
 

@@ -93,6 +93,13 @@ class Ledger:
             )
         return rows.drop("_part", "_removed")
 
+    def stored_table(self, name: str) -> Table:
+        """Describe a table as it is stored."""
+        if name not in self._state["tables"]:
+            raise LedgerError(f"There is no table {name}, only {', '.join(self._state['tables'])}.")
+        stored = self._state["tables"][name]
+        return Table(name, tuple(stored["key"]), stored["columns"])
+
     def is_empty(self, table: Table) -> bool:
         """Tell, without reading any data, whether the table has never been given a row."""
         return not self._is_initial(table) and not self._parts(table)
@@ -111,7 +118,7 @@ class Ledger:
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         with self.transaction():
-            self._state["tables"][table.name] = {"columns": table.columns, "parts": []}
+            self._set_parts(table, [])
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows whose keys are new, and return their number."""
@@ -189,6 +196,10 @@ class Ledger:
             )
         return stored["parts"]
 
+    def _set_parts(self, table: Table, parts: list[dict]) -> None:
+        stored = {"key": list(table.key), "columns": table.columns, "parts": parts}
+        self._state["tables"][table.name] = stored
+
     def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
         schema = ddl(table.columns | {"_part": "int", "_removed": "boolean"})
         folders = (self.folder.path_of(part["folder"]) for part in parts)
@@ -220,8 +231,7 @@ class Ledger:
 
         counts = seen.get
         if counts["rows"]:
-            parts = [*parts, {"folder": name, "patch": patch}]
-            self._state["tables"][table.name] = {"columns": table.columns, "parts": parts}
+            self._set_parts(table, [*parts, {"folder": name, "patch": patch}])
         else:
             self._uncommitted.remove(name)
             self.folder.discard(name)

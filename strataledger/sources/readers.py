@@ -64,7 +64,8 @@ def stream_feed(
     spark: SparkSession, feed: Feed, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a feed as files arrive. ``receive`` numbers the delivered lines of each batch."""
-    reader = spark.readStream
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = str(path).rstrip("/").rpartition("/")
