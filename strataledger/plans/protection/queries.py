@@ -1,4 +1,4 @@
-"""The personal values of persons, units and payments, listed field by field."""
+"""What encryption makes of the personal data in a folder of raw feeds."""
 
 from __future__ import annotations
 
@@ -6,14 +6,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataledger.jobs import protection
-from strataledger.operators.keyed import union_all
-from strataledger.operators.protection import sealed_name, sealed_table
 from strataledger.plans.books import RawBooks
-from strataledger.sources import tables
-from strataledger.sources.ledger import Ledger
-
-ENTITIES = {"person": tables.PERSONS, "unit": tables.UNITS, "payment": tables.PAYMENTS}
+from strataledger.plans.protection.values import encrypted_ledger, personal_values
 
 
 def encrypt_personal_data(
@@ -27,27 +21,3 @@ def encrypt_personal_data(
     return personal_values(ledger, encrypted=True).selectExpr(
         "entity", "row_id", "field", "value IS NOT NULL AS has_value", "value AS ciphertext"
     )
-
-
-def encrypted_ledger(books: RawBooks, passphrase: str) -> Ledger:
-    """Store persons, units and payments in a scratch ledger, encrypted before they are written."""
-    ledger = books.scratch_ledger(
-        {tables.PERSONS: books.persons, tables.UNITS: books.units, tables.PAYMENTS: books.payments}
-    )
-    protection.encrypt_personal_data(ledger, passphrase)
-    return ledger
-
-
-def personal_values(ledger: Ledger, encrypted: bool) -> DataFrame:
-    """List a ledger's personal values by ``entity``, ``row_id`` and ``field``, as bytes or text."""
-
-    def values(entity: str, table: tables.Table) -> DataFrame:
-        stored = sealed_name if encrypted else "string({})".format
-        fields = ", ".join(f"'{name}', {stored(name)}" for name in table.personal)
-        return ledger.read(sealed_table(table) if encrypted else table).selectExpr(
-            f"'{entity}' AS entity",
-            f"{table.key[0]} AS row_id",
-            f"stack({len(table.personal)}, {fields}) AS (field, value)",
-        )
-
-    return union_all(values(entity, table) for entity, table in ENTITIES.items())
