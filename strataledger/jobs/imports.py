@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strataledger.functions.numbers import or_zero
+from strataledger.functions.numbers import or_zero, whole_number
 from strataledger.jobs.loading import LoadReport, finish_load
 from strataledger.operators import (
     accounts,
@@ -19,6 +19,7 @@ from strataledger.operators import (
     suppliers,
     units,
 )
+from strataledger.operators.keyed import in_range_of
 from strataledger.operators.matching import unassigned
 from strataledger.operators.screening import FILE_ORDER, invalid_lines, unused_lines
 from strataledger.session import materialize
@@ -91,10 +92,15 @@ def import_residents(ledger: Ledger, source: Source) -> LoadReport:
 def import_payments(ledger: Ledger, source: Source) -> LoadReport:
     """Load the bank's files; payments with a new id are stored, unflagged and unmatched."""
     with ledger.transaction():
-        screened = payments.screen_payments(receive(ledger, feeds.PAYMENT_FILE, source))
-        accepted = unassigned(payments.accept_payments(screened))
-        stored = ledger.insert_absent(tables.PAYMENTS, accepted)
-        refused = unused_lines(screened, ledger.read(tables.PAYMENTS))
+        raw = receive(ledger, feeds.PAYMENT_FILE, source)
+        screened = payments.screen_payments(raw)
+        known = in_range_of(
+            ledger.read(tables.PAYMENTS), "payment_id", raw, whole_number("payment_id")
+        )
+        new = payments.accept_payments(screened).join(known, "payment_id", "left_anti")
+        stored = ledger.append(tables.PAYMENTS, unassigned(new))
+        kept = in_range_of(ledger.read(tables.PAYMENTS), "line_no", raw, "line_no")
+        refused = unused_lines(screened, kept)
         return finish_load(ledger, feeds.PAYMENT_FILE, stored, refused)
 
 

@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataledger.session import materialize
+
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_048
 # Bounds the broadcast of hot keys. A key beyond these has under 1/10,000 of the rows and is
 # joined unsalted.
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +31,24 @@ def restrict(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
+def in_range_of(rows: DataFrame, column: str, others: DataFrame, value: Column | str) -> DataFrame:
+    """Keep the rows whose ``column`` lies between the lowest and highest ``value`` of ``others``.
+
+    Ids rise with time, so before a join with a new delivery this skips most stored files unread.
+    """
+    lowest, highest = (others.agg(end(value)).scalar() for end in (F.min, F.max))
+    return rows.where(F.col(column).between(lowest, highest))
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compute the distinct keys of ``rows``, to pick rows from large tables by a semi-join.
+
+    They are counted, and broadcast if they are few. The large table is then not shuffled.
+    """
+    distinct = materialize(rows.select(*keys).distinct())
+    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_KEYS else distinct
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row. Copies are thinned out before the shuffle."""
     return _one_per_key(rows, keys, order, F.min)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.operators.keyed import last_per_key, lookup
+from strataledger.operators.keyed import last_per_key, salted_lookup
 from strataledger.operators.ordered import with_previous
 
 DOUBLE_WITHIN_DAYS = 3
@@ -50,6 +50,7 @@ def pair_reversals(payments: DataFrame) -> DataFrame:
         .withColumn("original_paid_on", F.explode(days_before))
         .join(originals, ["account_no", "amount", "original_paid_on"])
     )
-    return lookup(reversals, last_per_key(candidates, day, ["original_paid_on"]), day, "left").select(
+    latest = last_per_key(candidates, day, ["original_paid_on"])
+    return salted_lookup(reversals, latest, day, "payment_id", "left").select(
         "payment_id", "account_no", "paid_on", "amount", "original_id", "original_paid_on"
     )

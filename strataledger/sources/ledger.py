@@ -22,8 +22,10 @@ from strataledger.sources.feeds import ddl
 from strataledger.sources.files import Folder
 from strataledger.sources.tables import Table
 
-# Reading has to look past every patch, so a table with more than these is written anew.
+# Reading has to look past every patch, so a table is written anew once it has more patches than
+# this, or once they hold more than this share of its stored rows.
 MAX_PATCHES = 16
+MAX_PATCHED_SHARE = 0.5
 
 
 class LedgerError(RuntimeError):
@@ -141,7 +143,7 @@ class Ledger:
             if self.is_empty(table):
                 return self._add_part(table, rows if removed is None else rows.where(~removed))
             count = self._add_part(table, rows, patch=True, removed=removed)
-            if sum(part["patch"] for part in self._parts(table)) > MAX_PATCHES:
+            if _is_due_for_compaction(self._parts(table)):
                 self.compact(table)
             return count
 
@@ -221,17 +223,22 @@ class Ledger:
         self._uncommitted.append(name)
 
         seen = Observation()
-        rows.observe(
-            seen, F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted")
-        ).withColumn("_removed", F.lit(False) if removed is None else removed).selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()),
-            f"{len(parts)} AS _part",
-            "_removed",
-        ).write.parquet(self.folder.path_of(name))
+        stored = (
+            rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted"))
+            .withColumn("_removed", F.lit(False) if removed is None else removed)
+            .selectExpr(
+                *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()),
+                f"{len(parts)} AS _part",
+                "_removed",
+            )
+        )
+        if table.clustered_by:
+            stored = stored.sortWithinPartitions(*table.clustered_by)
+        stored.write.parquet(self.folder.path_of(name))
 
         counts = seen.get
         if counts["rows"]:
-            self._set_parts(table, [*parts, {"folder": name, "patch": patch}])
+            self._set_parts(table, [*parts, {"folder": name, "patch": patch, "rows": counts["rows"]}])
         else:
             self._uncommitted.remove(name)
             self.folder.discard(name)
@@ -251,3 +258,9 @@ class Ledger:
         except FileExistsError as error:
             raise LedgerError("Another job changed the ledger meanwhile; run again.") from error
         self.version, self._state = self.version + 1, state
+
+
+def _is_due_for_compaction(parts: list[dict]) -> bool:
+    patches = [part["rows"] for part in parts if part["patch"]]
+    stored_rows = sum(part["rows"] for part in parts)
+    return len(patches) > MAX_PATCHES or sum(patches) > MAX_PATCHED_SHARE * stored_rows

@@ -10,12 +10,17 @@ from strataledger.sources.feeds import Feed, strings
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A ledger table. ``personal`` names the columns that are encrypted on request."""
+    """A ledger table.
+
+    ``personal`` names the columns that are encrypted on request. Each file is sorted by
+    ``clustered_by``, so that a filter on those columns, such as one month, skips most of it.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: dict[str, str]
     personal: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
 
 def bigints(*names: str) -> dict[str, str]:
@@ -97,6 +102,7 @@ PAYMENTS = Table(
     | {"known": "boolean", "unit_id": "bigint"}
     | _BUILDING_PERIOD,
     personal=("account_no",),
+    clustered_by=("paid_on",),
 )
 
 SUPPLIERS = Table(
@@ -142,6 +148,7 @@ BILLS = Table(
     {"unit_id": "bigint", "period": "date", "building_id": "bigint"}
     | _BILL_DATES
     | amounts("previous_balance", "received", "debt", "interest", "ordinary", "extra", "total"),
+    clustered_by=("period",),
 )
 
 RUN_LOG = Table(

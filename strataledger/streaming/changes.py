@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.operators.keyed import lookup
+from strataledger.operators.keyed import in_range_of, key_set
 from strataledger.operators.screening import FILE_ORDER
 from strataledger.session import materialize
 from strataledger.sources.ledger import Ledger
@@ -40,11 +40,12 @@ class Changes:
             self.withdrawn.withColumn("sign", F.lit(-1))
         )
 
-    def narrow(self, rows: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Skip the rows that these changes cannot affect: those whose keys ``touched`` lacks."""
+    def narrowing(self, touched: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+        """Return a filter that skips the rows whose keys ``touched`` lacks, as they cannot change."""
         if self.whole:
-            return rows
-        return lookup(rows, touched.select(*keys).distinct(), keys, "left_semi")
+            return lambda rows: rows
+        wanted = key_set(touched, keys)
+        return lambda rows: rows.join(wanted, list(keys), "left_semi")
 
     def from_earliest(self, day: str, days_before: int = 0) -> Column:
         """Skip, in a form that reaches the scan, the days well before the earliest changed one."""
@@ -62,12 +63,9 @@ def merge_first_lines(ledger: Ledger, table: Table, arrived: DataFrame) -> Chang
 
     key = list(table.key)
     arrived = materialize(arrived.select(*table.columns))
-    # Ids rise with time, so their range lets the scan skip most of the stored files.
-    lowest, highest = arrived.agg(F.min(key[0]), F.max(key[0])).first()
     rivals = (
-        ledger.read(table)
-        .where(F.col(key[0]).between(lowest, highest))
-        .join(arrived, key, "left_semi")
+        in_range_of(ledger.read(table), key[0], arrived, key[0])
+        .join(key_set(arrived, key), key, "left_semi")
         .select(*key, F.struct(*table.columns).alias("rival"))
     )
     is_earlier = F.struct(*FILE_ORDER) < F.struct(*(f"rival.{name}" for name in FILE_ORDER))
@@ -88,6 +86,6 @@ def add_to_totals(ledger: Ledger, table: Table, differences: DataFrame) -> None:
         return
     key = list(table.key)
     differences = materialize(differences.select(*table.columns))
-    stored = ledger.read(table).join(differences, key, "left_semi")
+    stored = ledger.read(table).join(key_set(differences, key), key, "left_semi")
     sums = (F.sum(name).alias(name) for name in table.columns if name not in key)
     ledger.upsert(table, stored.unionByName(differences).groupBy(*key).agg(*sums))

@@ -68,14 +68,15 @@ def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
     recent = ledger.read(tables.PAYMENTS).where(
         payments.from_earliest("paid_on", _LONGEST_MONTH_DAYS)
     )
-    units = payments.narrow(ledger.read(tables.UNITS), touched, ["account_no"])
-    bills = payments.narrow(ledger.read(tables.BILLS), units, ["unit_id"])
+    units = ledger.read(tables.UNITS).transform(payments.narrowing(touched, "account_no"))
+    bills = ledger.read(tables.BILLS).transform(payments.narrowing(units, "unit_id"))
     targets = materialize(matching.payment_targets(matching.units_billed(units, bills)))
 
     # A bill that lost its only payment stays in the totals, with a count of 0, to be removed.
     emptied = dated(payments.withdrawn).select(*_ACCOUNT_PERIOD)
     totals = (
-        payments.narrow(dated(recent), touched, _ACCOUNT_PERIOD)
+        dated(recent)
+        .transform(payments.narrowing(touched, *_ACCOUNT_PERIOD))
         .unionByName(emptied, allowMissingColumns=True)
         .groupBy(*_ACCOUNT_PERIOD)
         .agg(
@@ -95,10 +96,10 @@ def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
 def _revise_unit_balances(ledger: Ledger, payments: Changes) -> None:
     """The units of a touched account are billed again from its stored monthly totals."""
     add_to_totals(ledger, live.ACCOUNT_MONTHS, _monthly_differences(payments))
-    touched = payments.signed
-    units = payments.narrow(ledger.read(tables.UNITS), touched, ["account_no"])
-    periods = payments.narrow(ledger.read(tables.PERIODS), units, ["building_id"])
-    totals = payments.narrow(ledger.read(live.ACCOUNT_MONTHS), touched, ["account_no"])
+    of_touched_accounts = payments.narrowing(payments.signed, "account_no")
+    units = of_touched_accounts(ledger.read(tables.UNITS))
+    totals = of_touched_accounts(ledger.read(live.ACCOUNT_MONTHS))
+    periods = ledger.read(tables.PERIODS).transform(payments.narrowing(units, "building_id"))
 
     schedule = billing.billing_schedule(periods, ledger.read(tables.CALENDAR))
     scheduled = billing.scheduled_units(units, schedule)
@@ -113,8 +114,8 @@ def _revise_reversals(ledger: Ledger, payments: Changes) -> None:
     recent = ledger.read(tables.PAYMENTS).where(
         payments.from_earliest("paid_on", REVERSAL_WITHIN_DAYS)
     )
-    related = payments.narrow(
-        recent.withColumns(size), payments.signed.withColumns(size), ["account_no", "size"]
+    related = recent.withColumns(size).transform(
+        payments.narrowing(payments.signed.withColumns(size), "account_no", "size")
     )
     _remove_withdrawn(ledger, live.REVERSALS, payments)
     ledger.upsert(live.REVERSALS, pair_reversals(related).where(payments.from_earliest("paid_on")))
@@ -129,9 +130,9 @@ def _revise_statement(
     )
     add_to_totals(ledger, live.BUILDING_INCOME, differences)
     touched = differences.select("building_id").unionByName(reports.added.select("building_id"))
-    periods, income, posted = (
-        reports.narrow(rows, touched, ["building_id"])
-        for rows in (ledger.read(live.REPORTED_PERIODS), ledger.read(live.BUILDING_INCOME), postings)
+    periods, income, posted = map(
+        reports.narrowing(touched, "building_id"),
+        (ledger.read(live.REPORTED_PERIODS), ledger.read(live.BUILDING_INCOME), postings),
     )
     revised = statement.financial_statement(add_to_periods(periods, posted), income)
     ledger.upsert(tables.STATEMENT, revised)
@@ -147,7 +148,7 @@ def _monthly_differences(payments: Changes) -> DataFrame:
 
 def _remove_withdrawn(ledger: Ledger, table: Table, payments: Changes) -> None:
     if not payments.whole:
-        gone = ledger.read(table).join(payments.withdrawn, "payment_id", "left_semi")
+        gone = ledger.read(table).transform(payments.narrowing(payments.withdrawn, "payment_id"))
         ledger.upsert(table, gone, removed=F.lit(True))
 
 

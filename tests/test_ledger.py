@@ -44,13 +44,15 @@ def test_patches_replace_delete_and_revive_keys(ledger, notes):
     assert rows_of(reopened(ledger).read(NOTES)) == [(1, "A"), (2, "again"), (4, "d")]
 
 
-def test_many_patches_are_folded_into_one_part(ledger, notes):
-    ledger.append(NOTES, notes((0, "kept"), (1, "first")))
-    for number in range(MAX_PATCHES + 1):
-        ledger.upsert(NOTES, notes((1, str(number))))
-    assert rows_of(ledger.read(NOTES)) == [(0, "kept"), (1, str(MAX_PATCHES))]
+@pytest.mark.parametrize(("size", "patches"), [(100, MAX_PATCHES + 1), (2, 3)])
+def test_many_or_large_patches_are_folded_into_one_part(ledger, notes, size, patches):
+    kept = [(key, "kept") for key in range(1, size)]
+    ledger.append(NOTES, notes((0, "first"), *kept))
+    for number in range(1, patches + 1):
+        ledger.upsert(NOTES, notes((0, str(number))))
+    assert rows_of(ledger.read(NOTES)) == [(0, str(patches)), *kept]
     assert len({Path(file).parent for file in ledger.read(NOTES).inputFiles()}) == 1
-    assert len(ledger.superseded_folders()) == MAX_PATCHES + 2
+    assert len(ledger.superseded_folders()) == patches + 1
 
 
 @pytest.mark.parametrize("rewrite", [False, True])
