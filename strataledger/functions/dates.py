@@ -28,6 +28,7 @@ MONTH_NAMES = (
 # The years that a period may have. They bound every list of periods at 13,200 entries.
 FIRST_YEAR, LAST_YEAR = 1900, 2999
 
+_MONTH_LIST = f"array{MONTH_NAMES}"
 _DAY_MONTH_YEAR = "[0-9]{1,2}/[0-9]{1,2}/(?:19|[2-9][0-9])[0-9]{2}"
 _SECONDS_PER_DAY = 86_400
 
@@ -49,7 +50,7 @@ def parse_period(month: str, year: int) -> date:
 
 def named_period(month: str = "month_name", year: str = "period_year") -> Column:
     """Read the period from the columns of a month name and a year; null if either is bad."""
-    number = F.array_position(F.lit(list(MONTH_NAMES)), F.lower(F.trim(month)))
+    number = F.array_position(F.expr(_MONTH_LIST), F.lower(F.trim(month)))
     is_valid = (number > 0) & F.col(year).between(FIRST_YEAR, LAST_YEAR)
     return F.when(is_valid, F.make_date(year, number, F.lit(1)))
 
@@ -61,7 +62,7 @@ def period_of(day: Column | str) -> Column:
 
 def month_name(period: Column | str) -> Column:
     """Return the name of a period's month."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(period))
+    return F.element_at(F.expr(_MONTH_LIST), F.month(period))
 
 
 def month_index(period: Column | str) -> Column:

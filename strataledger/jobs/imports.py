@@ -65,8 +65,9 @@ def import_unit_accounts(ledger: Ledger, source: Source) -> LoadReport:
         followed = ledger.read(tables.ACCOUNT_MARKS).select(
             "unit_id", F.struct(*FILE_ORDER).alias("followed")
         )
+        holding = stored_units.withColumn("held", F.col("account_no"))
         newer = materialize(
-            accounts.with_latest_account(stored_units.selectExpr("*", "account_no AS held"), screened)
+            accounts.with_latest_account(holding, screened)
             .where("account_no IS NOT NULL")
             .join(followed, "unit_id", "left")
             .where(F.isnull("followed") | (F.struct(*FILE_ORDER) > F.col("followed")))

@@ -29,6 +29,9 @@ STYLES = {
 }
 # The weight of paying exactly what a partly paid bill still lacks.
 REMAINDER_WEIGHT = 0.5
+# The day on which a unit pays follows a bell curve, which is wide until its own payments are seen.
+# No day is ever ruled out.
+PRIOR_DAY, PRIOR_DAY_VARIANCE, ANY_DAY_WEIGHT = 15, 80, 0.003
 # The weight of a payment that fits a bill by chance. Round amounts do so far more often.
 CHANCE_WEIGHT, ROUND_CHANCE_WEIGHT = 0.0002, 0.01
 # An account speaks for a unit if its payments' confidence in it averages at least this.
@@ -84,6 +87,7 @@ def _expected_amounts(bills: DataFrame) -> DataFrame:
         f"CAST({amount} AS {MONEY}), double(({style} + {prior}) / (months_paid + 1))"
         for style, (amount, prior) in STYLES.items()
     ] + [f"outstanding, if(paid > 0, {REMAINDER_WEIGHT}D, 0D)"]
+    doubt = f"{PRIOR_DAY_VARIANCE} / (months_paid + 1)"
     return (
         bills.withColumns(used | habits)
         .where("outstanding > 0")
@@ -92,8 +96,8 @@ def _expected_amounts(bills: DataFrame) -> DataFrame:
             "building_id",
             "period",
             "(months_paid + 1) / (months_billed + 1) AS reliability",
-            "coalesce(usual_day, 15) AS usual_day",
-            "sqrt(coalesce(day_variance, 0) + 80 / (months_paid + 1)) AS day_spread",
+            f"coalesce(usual_day, {PRIOR_DAY}) AS usual_day",
+            f"sqrt(coalesce(day_variance, 0) + {doubt}) AS day_spread",
             f"stack({len(expected)}, {', '.join(expected)}) AS (pesos, habit)",
         )
         .where("pesos > 0 AND habit > 0")
@@ -106,7 +110,8 @@ def _best_bills(strays: DataFrame, bills: DataFrame) -> DataFrame:
     Equal payments are weighed once, so an expected amount meets at most 31 days however many
     strangers paid it, and no candidate has to be left out.
     """
-    day_fit = "(0.003 + 0.4 * exp(-pow((day(paid_on) - usual_day) / day_spread, 2) / 2) / day_spread)"
+    bell = "exp(-pow((day(paid_on) - usual_day) / day_spread, 2) / 2) / day_spread / sqrt(2 * pi())"
+    day_fit = f"({ANY_DAY_WEIGHT} + {bell})"
     chance = f"if(pesos % 100 = 0, {ROUND_CHANCE_WEIGHT}D, {CHANCE_WEIGHT}D)"
     return (
         strays.select(*_OCCASION)

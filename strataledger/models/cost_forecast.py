@@ -43,9 +43,10 @@ def forecast_costs(cost_lines: DataFrame, cutoff: date, months: int = MONTHS_AHE
     # One row per slot and period, which the calendar bounds.
     path = F.broadcast(materialize(_price_path(past, cutoff, months)))
 
+    newest_first = Window.partitionBy(*series).orderBy(F.desc("period"))
     levels = (
         past.join(path, ["slot", "period"])
-        .withColumn("age", F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("period"))))
+        .withColumn("age", F.row_number().over(newest_first))
         .where(f"age <= {LEVEL_LINES}")
         .groupBy(*series)
         .agg(

@@ -26,6 +26,7 @@ _RECORD = {
     "recent_misses": f"count(if(status = 'unpaid', 1, NULL)) {_LATELY}",
 }
 
+# Each feature is rounded to one decimal place.
 FEATURES = {
     "missed_last_month": "from_status <=> 'unpaid'",
     "paid_ahead_last_month": "from_status <=> 'nothing_due'",
@@ -57,7 +58,7 @@ def score_bills(settled: DataFrame, units: DataFrame, cutoff: date) -> DataFrame
             "unit_id",
             "period",
             "status = 'unpaid' AS missed",
-            *(f"double({feature}) AS {name}" for name, feature in FEATURES.items()),
+            *(f"rint(10 * double({feature})) / 10 AS {name}" for name, feature in FEATURES.items()),
         )
     )
     probability = _fit(examples.where(F.col("period") < cutoff))
@@ -67,15 +68,19 @@ def score_bills(settled: DataFrame, units: DataFrame, cutoff: date) -> DataFrame
 
 
 def _fit(examples: DataFrame) -> Column:
-    """Return the fitted chance as a plain expression; a smoothed share if one outcome is absent."""
-    bills, misses = examples.agg(F.count("*"), F.count_if("missed")).first()
+    """Return the fitted chance as a plain expression; a smoothed share if one outcome is absent.
+
+    Features take few values, so equal examples are merged into weighted ones. The bills are then
+    read once, and not once per iteration.
+    """
+    merged = materialize(examples.groupBy("missed", *FEATURES).count())
+    bills, misses = merged.selectExpr("sum(count)", "sum(if(missed, count, 0))").fillna(0).first()
     if misses in (0, bills):
         return F.lit((misses + 1) / (bills + 2))
-    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(
-        examples.select(
-            F.expr("double(missed) AS label"), array_to_vector(F.array(*FEATURES)).alias("features")
-        )
+    vectors = merged.withColumns(
+        {"label": F.expr("double(missed)"), "features": array_to_vector(F.array(*FEATURES))}
     )
+    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4, weightCol="count").fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -104,15 +104,11 @@ def roll_forward(
         {opening} AS opening,
         coalesce(CAST(receipts[month.month_before].amount AS {MONEY}), {_ZERO}) AS received,
         receipts[month.period] AS receipt))"""
+    each_step = "arrays_zip(steps, slice(totals, 1, size(steps)), slice(totals, 2, size(steps)))"
     bills = (
         units.selectExpr("unit_id", "building_id", f"{steps} AS steps")
         .selectExpr("*", f"{_TOTALS} AS totals")
-        .selectExpr(
-            "unit_id",
-            "building_id",
-            "inline(arrays_zip(steps, slice(totals, 1, size(steps)), slice(totals, 2, size(steps))))"
-            " AS (step, last_total, total)",
-        )
+        .selectExpr("unit_id", "building_id", f"inline({each_step}) AS (step, last_total, total)")
         .selectExpr("*", "step.*", "if(step.follows, last_total, step.opening) AS previous_balance")
         .selectExpr(
             "*",

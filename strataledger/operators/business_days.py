@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataledger.functions.dates import named_period
@@ -26,13 +26,15 @@ def named_runs(billing_runs: DataFrame) -> DataFrame:
     return billing_runs.withColumn("period", named_period())
 
 
-def billing_calendar(billing_runs: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Fix each period's issue date and due dates; of several runs for a period the first counts."""
-    runs = named_runs(billing_runs).where("period IS NOT NULL").drop("month_name", "period_year")
-    return _with_days_off(first_per_key(runs, ["period"], ["run_id"]), holidays).selectExpr(
+def billing_calendar(
+    runs: DataFrame, holidays: DataFrame, issue_day: int = ISSUE_BUSINESS_DAY
+) -> DataFrame:
+    """Fix the issue and due dates of each period from the first of its ``named_runs``."""
+    first_runs = first_per_key(runs.where("period IS NOT NULL"), ["period"], ["run_id"])
+    return _with_days_off(first_runs, holidays).selectExpr(
         "period",
         "run_id",
-        f"{_nth_business_day('period', ISSUE_BUSINESS_DAY)} AS issued_on",
+        f"{_nth_business_day('period', issue_day)} AS issued_on",
         f"{_nth_business_day('first_due', 1)} AS first_due",
         f"{_nth_business_day('second_due', 1)} AS second_due",
     )
@@ -40,7 +42,7 @@ def billing_calendar(billing_runs: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def with_business_day(rows: DataFrame, day: str, holidays: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the first business day on or after ``day``; null stays null."""
-    reopenings = _with_days_off(_weekday_holidays(holidays), holidays).selectExpr(
+    reopenings = _with_days_off(_weekday_holidays(holidays).distinct(), holidays).selectExpr(
         f"holiday_on AS {name}", f"{_nth_business_day('holiday_on', 1)} AS _reopens_on"
     )
     past_weekend = F.expr(f"if(weekday({day}) < 5, {day}, next_day({day}, 'Monday'))")
@@ -52,16 +54,13 @@ def with_business_day(rows: DataFrame, day: str, holidays: DataFrame, name: str)
 
 
 def _weekday_holidays(holidays: DataFrame) -> DataFrame:
-    return holidays.where("weekday(holiday_on) < 5").select("holiday_on").distinct()
+    return holidays.where("weekday(holiday_on) < 5").select("holiday_on")
 
 
 def _with_days_off(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``_days_off``: the sorted weekday numbers of all holidays."""
-    days_off: Column = (
-        holidays.where("weekday(holiday_on) < 5")
-        .selectExpr(f"sort_array(collect_set({_weekday_number('holiday_on')}))")
-        .scalar()
-    )
+    numbers = f"sort_array(collect_set({_weekday_number('holiday_on')}))"
+    days_off = _weekday_holidays(holidays).selectExpr(numbers).scalar()
     return rows.select("*", days_off.alias("_days_off"))
 
 

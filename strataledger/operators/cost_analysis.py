@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strataledger.functions.dates import month_index
 from strataledger.functions.numbers import PAYMENT, money, or_zero, ratio
 from strataledger.operators.costs import BUILDING_PERIOD, NO_COMPANY
-from strataledger.operators.keyed import lookup
+from strataledger.operators.keyed import fenced, lookup
 from strataledger.operators.ordered import with_running_totals
 from strataledger.session import materialize
 
@@ -38,7 +38,10 @@ def cost_breakdown(cost_lines: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def supplier_spend(cost_lines: DataFrame, postings: DataFrame) -> DataFrame:
-    """Rank companies by what all buildings together spent on them in each year."""
+    """Rank companies by what all buildings together spent on them in each year.
+
+    Only the totals of the years are broadcast; no task holds a year's companies.
+    """
     spend = materialize(
         _all_lines(cost_lines, postings, "company")
         .where(F.col("company") != NO_COMPANY)
@@ -67,9 +70,11 @@ def cost_per_m2_benchmark(periods: DataFrame, buildings: DataFrame) -> DataFrame
     """Place each building's ordinary cost per square metre among all buildings of the month.
 
     The exact median is read off the same positions as the shares, so no task holds a month.
+    What is broadcast has one row per period.
     """
     costs = materialize(
-        periods.where("line_count > 0")
+        periods.select(*BUILDING_PERIOD, fenced("ordinary"))
+        .where("ordinary > 0")
         .join(buildings.select("building_id", "total_m2"), "building_id")
         .selectExpr(*BUILDING_PERIOD, "CAST(ordinary / total_m2 AS decimal(18,4)) AS cost_per_m2")
     )
@@ -159,7 +164,7 @@ def _all_lines(cost_lines: DataFrame, postings: DataFrame, label: str) -> DataFr
 
 
 def _value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Give each distinct value of a group the number of ``rows_below`` and its ``last_position``."""
+    """Give each distinct value of a group its ``rows_below`` and its ``last_position``."""
     counted = rows.groupBy(group, value).count()
     placed = with_running_totals(counted, [group], [value], last_position=F.col("count"))
     return placed.selectExpr(group, value, "last_position", "last_position - count AS rows_below")

@@ -20,21 +20,20 @@ from strataledger.operators.screening import FILE_ORDER, typed, valid_lines, wit
 class Slot(NamedTuple):
     """One amount of the cost file, and how it is booked."""
 
-    number: int
     column: str
     cost_type: str
     subtype: str = ""
 
 
-# The seven amounts of a monthly report, with the cost type and subtype of their lines.
+# The amounts of a monthly report, from slot 1 to slot 7, with the type and subtype of their lines.
 SLOTS = (
-    Slot(1, "bank_fees", "bancario"),
-    Slot(2, "cleaning", "limpieza"),
-    Slot(3, "administration", "administracion"),
-    Slot(4, "insurance", "seguros"),
-    Slot(5, "general_costs", "generales"),
-    Slot(6, "water", "servicios publicos", "agua"),
-    Slot(7, "electricity", "servicios publicos", "luz"),
+    Slot("bank_fees", "bancario"),
+    Slot("cleaning", "limpieza"),
+    Slot("administration", "administracion"),
+    Slot("insurance", "seguros"),
+    Slot("general_costs", "generales"),
+    Slot("water", "servicios publicos", "agua"),
+    Slot("electricity", "servicios publicos", "luz"),
 )
 NO_COMPANY = "-"
 
@@ -53,19 +52,24 @@ def screen_costs(cost_file: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def accept_reports(screened: DataFrame) -> DataFrame:
-    """Keep each building's first report of a period, with its ``line_count`` and ``ordinary`` sum.
+    """Keep each building's first report of a period, and read its amounts.
 
-    The slots' columns hold the amounts as read, and ``written`` holds their text. Only amounts
-    above zero become lines.
+    ``written`` holds the text of the seven slots. ``lines`` holds the slots whose amount is above
+    zero, ``line_count`` counts them and ``ordinary`` is their sum.
     """
-    columns = [slot.column for slot in SLOTS]
-    written = screened.selectExpr("*", f"struct(raw.{', raw.'.join(columns)}) AS written")
-    line_count = " + ".join(f"if({column} > 0, 1L, 0L)" for column in columns)
-    ordinary = " + ".join(f"greatest({column}, 0.00)" for column in columns)
+    written = F.array(*(f"raw.{slot.column}" for slot in SLOTS))
+    valid = valid_lines(screened.withColumn("written", written))
+    slots = "transform(amounts, (value, index) -> struct(index + 1 AS slot, value AS amount))"
+    add_line = f"(so_far, line) -> CAST(so_far + line.amount AS {MONEY})"
     return (
-        first_per_key(valid_lines(written), BUILDING_PERIOD, FILE_ORDER)
-        .withColumns({column: cost_amount(f"written.{column}") for column in columns})
-        .selectExpr("*", f"{line_count} AS line_count", f"CAST({ordinary} AS {MONEY}) AS ordinary")
+        first_per_key(valid, BUILDING_PERIOD, FILE_ORDER)
+        .withColumn("amounts", F.transform("written", cost_amount))
+        .selectExpr("* EXCEPT (amounts)", f"filter({slots}, line -> line.amount > 0) AS lines")
+        .selectExpr(
+            "*",
+            "bigint(size(lines)) AS line_count",
+            f"aggregate(lines, CAST(0 AS {MONEY}), {add_line}) AS ordinary",
+        )
     )
 
 
@@ -80,24 +84,25 @@ def invoiced_cost_lines(reports: DataFrame, last_invoice_no: Column | int = 0) -
     Whole reports are counted off before they are split, which sorts a seventh of the rows.
     """
     counted = with_running_totals(
-        reports, [], ["name_key", "period"], lines_so_far=F.col("line_count")
-    )
-    invoice_no = F.expr("lines_so_far - line_count + line_in_report") + last_invoice_no
+        reports.select(*BUILDING_PERIOD, "name_key", "lines"),
+        [],
+        ["name_key", "period"],
+        lines_so_far=F.size("lines"),
+    ).withColumn("lines_before", F.expr("lines_so_far - size(lines)"))
+    invoice_no = F.expr("lines_before + position + 1") + last_invoice_no
     return _lines(counted, invoice_no.alias("invoice_no"))
 
 
 def _lines(reports: DataFrame, *more: Column) -> DataFrame:
-    def line(slot: Slot) -> str:
-        position = " + ".join(f"if({seen.column} > 0, 1, 0)" for seen in SLOTS[: slot.number])
-        return (
-            f"struct({slot.number} AS slot, '{slot.cost_type}' AS cost_type,"
-            f" '{slot.subtype}' AS subtype, {slot.column} AS amount, {position} AS line_in_report)"
-        )
-
-    lines = reports.selectExpr("*", f"inline(array({', '.join(map(line, SLOTS))}))")
-    company = F.lit(NO_COMPANY).alias("company")
-    return lines.where("amount > 0").select(
-        *BUILDING_PERIOD, "slot", "cost_type", "subtype", company, "amount", *more
+    bookings = ", ".join(
+        f"struct('{slot.cost_type}' AS cost_type, '{slot.subtype}' AS subtype)" for slot in SLOTS
+    )
+    # A plain explode would have Spark read all amounts once more, just to skip empty reports.
+    return (
+        reports.selectExpr("*", "posexplode_outer(lines) AS (position, line)")
+        .where("position IS NOT NULL")
+        .selectExpr("*", f"array({bookings})[line.slot - 1] AS kind", f"'{NO_COMPANY}' AS company")
+        .select(*BUILDING_PERIOD, "line.slot", "kind.*", "company", "line.amount", *more)
     )
 
 

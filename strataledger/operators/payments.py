@@ -20,12 +20,11 @@ def screen_payments(payment_file: DataFrame) -> DataFrame:
     lines = typed(
         payment_file,
         payment_id=whole_number("payment_id"),
-        paid_on=bank_date("paid_on"),
         account_no=account_number("account_no"),
         amount=bank_amount("amount"),
     )
     return with_reason(
-        lines,
+        lines.withColumn("paid_on", bank_date("raw.paid_on")),
         bad_id="payment_id IS NULL",
         bad_account="account_no IS NULL",
         bad_amount="amount IS NULL",
@@ -61,9 +60,10 @@ def daily_totals(payments: DataFrame, payer: str) -> DataFrame:
     )
     # Shuffling by the payer alone also serves the join on the payer that follows. Spark sorts rows
     # to collect them, which is much faster by a leading hash than by accounts that begin alike.
-    months = days.repartition(payer).groupBy(F.xxhash64(payer, "period").alias("_"), payer, "period")
+    sort_key = F.xxhash64(payer, "period").alias("_sort_key")
+    months = days.repartition(payer).groupBy(sort_key, payer, "period")
     return months.agg(
         F.sum("payments").alias("payments"),
         payment_sum("amount").alias("amount"),
         F.expr("sort_array(collect_list(struct(paid_on, amount))) AS days"),
-    ).drop("_")
+    ).drop("_sort_key")

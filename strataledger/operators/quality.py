@@ -8,10 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.functions.numbers import MONEY, money
+from strataledger.functions.numbers import MONEY, cost_amount, money
 from strataledger.operators.billing import share_of
-from strataledger.operators.costs import BUILDING_PERIOD, SLOTS, accept_reports
-from strataledger.operators.keyed import union_all
+from strataledger.operators.costs import BUILDING_PERIOD, accept_reports
+from strataledger.operators.keyed import fenced, union_all
 
 # By how much rounding to two places can move one unit's share.
 SHARE_TOLERANCE = Decimal("0.005")
@@ -58,23 +58,23 @@ def _cells(source: str, rows: DataFrame) -> DataFrame:
 
 def doubtful_amounts(screened_costs: DataFrame) -> DataFrame:
     """List the amounts of accepted cost reports that give no line, or may be read too small."""
-    written = {f"{slot.column}_text": F.trim(f"raw.{slot.column}") for slot in SLOTS}
-    amounts = ", ".join(f"{slot.number}, {slot.column}_text, {slot.column}" for slot in SLOTS)
     finding = (
         F.when(F.expr("raw_amount != '' AND amount IS NULL"), "unreadable")
         .when(F.expr("amount < 0"), "negative")
         .when(F.col("raw_amount").rlike(AMBIGUOUS_AMOUNT), "ambiguous")
     )
     return (
-        accept_reports(screened_costs.withColumns(written))
-        .selectExpr(*BUILDING_PERIOD, f"stack({len(SLOTS)}, {amounts}) AS (slot, raw_amount, amount)")
+        accept_reports(screened_costs)
+        .selectExpr(*BUILDING_PERIOD, "posexplode(written) AS (position, text)")
+        .selectExpr(*BUILDING_PERIOD, "position + 1 AS slot", "trim(text) AS raw_amount")
+        .select("*", fenced(cost_amount("raw_amount").alias("amount")))
         .withColumn("finding", finding)
         .where("finding IS NOT NULL")
     )
 
 
 def share_audit(buildings: DataFrame, units: DataFrame) -> DataFrame:
-    """Set each building's units against its declared count and area, and their shares against 100."""
+    """Check each building's units against its declared count and area, and their shares' sum."""
     loaded = units.groupBy("building_id").agg(
         F.count("*").alias("units"),
         F.count_if("active").alias("active_units"),

@@ -38,9 +38,9 @@ def reconcile_payments(
         .agg(*tally)
         .join(account_holders(units).drop("unit_id"), "account_no", "left")
     )
+    moved_out_of_repeats = f"stack(2, {outcome}, lines, amount, 'repeat', -lines, -amount)"
     accepted = join_where(totals, targets, ["account_no"], TAKEN, "left").selectExpr(
-        "received_month",
-        f"stack(2, {outcome}, lines, amount, 'repeat', -lines, -amount) AS (outcome, lines, amount)",
+        "received_month", f"{moved_out_of_repeats} AS (outcome, lines, amount)"
     )
     return (
         delivered.unionByName(accepted)
@@ -89,9 +89,10 @@ def former_account_payments(payments: DataFrame, history: DataFrame) -> DataFram
     of an account are bounded by the calendar.
     """
     held_now = history.where("valid_to IS NULL").select("account_no").distinct()
+    days = (utc_day("valid_from").alias("since"), utc_day("valid_to").alias("until"))
     spans = (
         history.where("valid_to IS NOT NULL")
-        .groupBy("account_no", utc_day("valid_from").alias("since"), utc_day("valid_to").alias("until"))
+        .groupBy("account_no", *days)
         .agg(F.min("unit_id").alias("unit_id"), F.count("*").alias("units"))
         .join(held_now, "account_no", "left_anti")
     )

@@ -1,4 +1,4 @@
-"""Bills as they stood at a closing, set against the same bills with the payments that came later."""
+"""Bills as they stood at a closing, set against the same bills with all payments counted."""
 
 from __future__ import annotations
 

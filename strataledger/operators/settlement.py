@@ -120,7 +120,8 @@ def bill_notices(
     listed = cost_lines.groupBy(*BUILDING_PERIOD).agg(
         F.sort_array(F.collect_list(line))["line"].alias("cost_lines")
     )
-    addressed = latest_bills(bills, "first_due", "debt", "total").join(recipients, "unit_id", "left")
+    latest = latest_bills(bills, "first_due", "debt", "total")
+    addressed = latest.join(recipients, "unit_id", "left")
     return lookup(addressed, listed, BUILDING_PERIOD, "left").selectExpr(
         "unit_id",
         *BUILDING_PERIOD,

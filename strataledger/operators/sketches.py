@@ -69,7 +69,7 @@ def heavy_accounts(payment_file: DataFrame) -> DataFrame:
         payment_file.select("received_at", fenced(account_number("account_no").alias("account_no")))
         .where("account_no IS NOT NULL")
         .groupBy(period_of(utc_day("received_at")).alias("received_month"))
-        .agg(F.expr(f"{most} AS most"), F.count("*").alias("month_lines"))
-        .selectExpr("received_month", "inline(most) AS (account_no, estimated_lines)", "month_lines")
+        .agg(F.expr(f"{most} AS top"), F.count("*").alias("month_lines"))
+        .selectExpr("received_month", "inline(top) AS (account_no, estimated_lines)", "month_lines")
         .where(f"estimated_lines >= {HEAVY_SHARE} * month_lines")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import cached_property, partial
 
@@ -33,6 +34,8 @@ from strataledger.sources.ledger import Ledger
 from strataledger.sources.readers import locate, read_feed
 from strataledger.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 class RawBooks:
     """The ledger's tables as plans over a folder of raw feeds.
@@ -164,7 +167,8 @@ class RawBooks:
 
     @cached_property
     def periods(self) -> DataFrame:
-        posted = extra_costs.add_to_periods(self.opened_periods, valid_lines(self.screened_postings))
+        postings = valid_lines(self.screened_postings)
+        posted = extra_costs.add_to_periods(self.opened_periods, postings)
         return posted.select(*tables.PERIODS.columns)
 
     @cached_property
@@ -177,7 +181,7 @@ class RawBooks:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return business_days.billing_calendar(self.raw(feeds.BILLING_RUNS), self.raw(feeds.HOLIDAYS))
+        return business_days.billing_calendar(self.runs, self.raw(feeds.HOLIDAYS))
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -228,7 +232,12 @@ class RawBooks:
 
 
 def _stored(table: Table) -> cached_property:
-    return cached_property(lambda books: books.ledger.read(table))
+    def read(books: StoredBooks) -> DataFrame:
+        if books.ledger.is_empty(table):
+            log.warning("The ledger's table %s is empty; has its job been run?", table.name)
+        return books.ledger.read(table)
+
+    return cached_property(read)
 
 
 class StoredBooks:
@@ -257,6 +266,9 @@ class StoredBooks:
     bills = _stored(tables.BILLS)
     charges = _stored(tables.BILLS)
 
+    def keep(self, *names: str) -> None:
+        """Do nothing, since stored tables are cheap to read again."""
+
     @cached_property
     def scheduled_units(self) -> DataFrame:
         schedule = billing.billing_schedule(self.periods, self.calendar)

@@ -7,7 +7,8 @@ WITH trimmed AS (
 ), typed AS (
     SELECT line_no, received_at,
         try_cast(regexp_extract(id, '^[+-]?[0-9]{1,18}$') AS BIGINT) AS payment_id,
-        CASE WHEN regexp_full_match(day, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND right(day, 4) >= '1900'
+        CASE WHEN regexp_full_match(day, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+            AND right(day, 4) >= '1900'
             THEN try_strptime(day, '%d/%m/%Y')::DATE END AS paid_on,
         if(regexp_full_match(account, '[0-9]+'), account, NULL) AS account_no,
         CASE WHEN regexp_full_match(number, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')

@@ -50,5 +50,6 @@ def segment_payers(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_unidentified_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Propose the unit behind each payment from a stranger's account, with a confidence."""
     books = open_books(spark, folder)
+    books.keep("units", "schedule", "payments")
     bills = books.paid_bills(daily_totals)
     return attribution.attribute_payments(books.payments, books.units, bills)

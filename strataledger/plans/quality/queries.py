@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataledger.operators import quality, typos
+from strataledger.operators import book_checks, quality, typos
 from strataledger.operators.matching import periods_with_run
 from strataledger.plans.books import RawBooks, open_books
 from strataledger.sources import feeds
@@ -46,3 +46,25 @@ def allocation_residue(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much of each period's costs was billed to nobody, and how much is rounding."""
     books = open_books(spark, folder)
     return quality.allocation_residue(periods_with_run(books.periods, books.runs), books.bare_units)
+
+
+def billing_obstacles(spark: SparkSession, folder: str) -> DataFrame:
+    """List what to mend before a billing run: units without share, account, owner or e-mail."""
+    books = open_books(spark, folder)
+    books.keep("units", "persons")
+    return book_checks.billing_obstacles(books.buildings, books.units, books.links, books.persons)
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """List the accounts that serve several units, and by how much each inflates reported income."""
+    books = open_books(spark, folder)
+    return book_checks.shared_accounts(books.payments, books.units)
+
+
+def income_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain why a building's statement shows more income than its bills received."""
+    books = open_books(spark, folder)
+    books.keep("units", "periods", "payments")
+    return book_checks.income_reconciliation(
+        books.periods, books.payments, books.units, books.receipts()
+    )

@@ -37,6 +37,7 @@ def debt_aging(spark: SparkSession, folder: str) -> DataFrame:
 def allocate_payments_oldest_first(spark: SparkSession, folder: str) -> DataFrame:
     """Trace which months' charges each payment paid off, oldest charge first."""
     books = open_books(spark, folder)
+    books.keep("units", "schedule", "payments")
     return unit_statements.allocate_oldest_first(books.bills, books.matched_payments)
 
 

@@ -32,6 +32,10 @@ class LedgerError(RuntimeError):
     """The ledger is not in a state that allows what was asked; it has not been changed."""
 
 
+class LedgerConflict(LedgerError):
+    """Another job committed while this one ran. Running this one again is safe."""
+
+
 class Ledger:
     """The tables stored under ``path``, for one writer at a time and any number of readers.
 
@@ -223,26 +227,23 @@ class Ledger:
         self._uncommitted.append(name)
 
         seen = Observation()
+        counts = (F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted"))
+        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items())
         stored = (
-            rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted"))
+            rows.observe(seen, *counts)
             .withColumn("_removed", F.lit(False) if removed is None else removed)
-            .selectExpr(
-                *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()),
-                f"{len(parts)} AS _part",
-                "_removed",
-            )
+            .selectExpr(*typed, f"{len(parts)} AS _part", "_removed")
         )
         if table.clustered_by:
             stored = stored.sortWithinPartitions(*table.clustered_by)
         stored.write.parquet(self.folder.path_of(name))
 
-        counts = seen.get
-        if counts["rows"]:
-            self._set_parts(table, [*parts, {"folder": name, "patch": patch, "rows": counts["rows"]}])
+        if written := seen.get["rows"]:
+            self._set_parts(table, [*parts, {"folder": name, "patch": patch, "rows": written}])
         else:
             self._uncommitted.remove(name)
             self.folder.discard(name)
-        return counts["counted"]
+        return seen.get["counted"]
 
     def _load(self) -> None:
         latest = self._commits.last_name("[0-9]*.json")
@@ -256,7 +257,7 @@ class Ledger:
         try:
             self._commits.publish_text(f"{self.version + 1:010}.json", json.dumps(state, indent=1))
         except FileExistsError as error:
-            raise LedgerError("Another job changed the ledger meanwhile; run again.") from error
+            raise LedgerConflict("Another job changed the ledger meanwhile; run again.") from error
         self.version, self._state = self.version + 1, state
 
 

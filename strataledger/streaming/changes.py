@@ -41,7 +41,7 @@ class Changes:
         )
 
     def narrowing(self, touched: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
-        """Return a filter that skips the rows whose keys ``touched`` lacks, as they cannot change."""
+        """Return a filter that skips the rows that cannot change: those of untouched keys."""
         if self.whole:
             return lambda rows: rows
         wanted = key_set(touched, keys)

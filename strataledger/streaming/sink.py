@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from strataledger.sources.ledger import Ledger
+from strataledger.sources.ledger import Ledger, LedgerConflict
+
+RETRIES = 4
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,11 @@ def start_into_ledger(
 
     Spark repeats a batch that was stopped before its checkpoint. The batch's number is committed
     with its changes, so a repeat is recognised and changes nothing. The checkpoint lies in the
-    ledger's folder, so that the two cannot be separated.
+    ledger's folder, so that the two cannot be separated. If another job or stream commits in the
+    meantime, the batch is merged again on top of that; give each its own ``Ledger`` object.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def merge_once(batch: DataFrame, batch_id: int) -> None:
         with ledger.transaction():
             merged = ledger.properties.setdefault("merged_batches", {})
             if batch_id > merged.get(name, -1):
@@ -46,6 +50,12 @@ def start_into_ledger(
                 # Spark's own state, if the stream has any, advances only when the batch is read.
                 batch.write.format("noop").mode("append").save()
 
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(RETRIES):
+            with suppress(LedgerConflict):
+                return merge_once(batch, batch_id)
+        return merge_once(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")

@@ -63,7 +63,7 @@ def _revise_weekly_income(ledger: Ledger, payments: Changes) -> None:
 
 
 def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
-    """First and last dates cannot be taken back, so a touched bill's payments are totalled again."""
+    """First and last dates cannot be taken back, so touched bills are totalled again."""
     touched = dated(payments.signed)
     recent = ledger.read(tables.PAYMENTS).where(
         payments.from_earliest("paid_on", _LONGEST_MONTH_DAYS)
@@ -90,7 +90,8 @@ def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
     ledger.upsert(live.BILL_RECEIPTS, receipts, removed=F.expr("payments = 0"))
 
     _remove_withdrawn(ledger, live.SUSPENSE, payments)
-    ledger.append(live.SUSPENSE, matching.with_bill(payments.added, targets).where("unit_id IS NULL"))
+    unmatched = matching.with_bill(payments.added, targets).where("unit_id IS NULL")
+    ledger.append(live.SUSPENSE, unmatched)
 
 
 def _revise_unit_balances(ledger: Ledger, payments: Changes) -> None:

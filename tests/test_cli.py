@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -43,3 +44,11 @@ def test_a_refusal_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main(["job", "bill_month", str(tmp_path), "mar.", "2025"])
     assert stopped.value.code == 1 and "not a month" in capsys.readouterr().err
+
+
+def test_compaction_leaves_the_old_folder_to_the_operator(unbilled, capsys):
+    (old_folder,) = Path(unbilled.folder.path, "units").iterdir()
+    cli.main(["job", "compact_table", unbilled.folder.path, "units"])
+    cli.main(["job", "list_superseded_folders", unbilled.folder.path])
+    assert capsys.readouterr().out.split() == [str(old_folder)]
+    assert old_folder.exists()

@@ -37,7 +37,8 @@ def paid_within(payments: list[tuple], period: date, months: int) -> list[tuple]
     return [
         (account, amount)
         for account, day, amount in payments
-        if day and amount > 0 and 0 <= (period.year - day.year) * 12 + period.month - day.month < months
+        if day and amount > 0
+        if 0 <= (period.year - day.year) * 12 + period.month - day.month < months
     ]
 
 
@@ -67,7 +68,8 @@ def test_heavy_accounts_stand_out_from_many_light_ones(spark):
     accounts = [*Counter(counts).elements(), *["not an account"] * 900, None]
     random.Random(4).shuffle(accounts)
     received = datetime(2025, 1, 31, 23, tzinfo=UTC)
-    lines = frame(spark, "account_no string, received_at timestamp", [(a, received) for a in accounts])
+    sent = [(account, received) for account in accounts]
+    lines = frame(spark, "account_no string, received_at timestamp", sent)
 
     rows = rows_of(sketches.heavy_accounts(lines))
     assert [(month, account, total) for month, account, _, total in rows] == [
@@ -105,4 +107,5 @@ def test_the_sample_stands_for_all_matched_payments(spark, awkward_tables):
     for group, rows in drawn.items():
         population = len(groups[group])
         assert len({row.payment_id for row in rows} & groups[group]) == min(population, SAMPLE_SIZE)
-        assert {(row.population, row.weight) for row in rows} == {(population, population / len(rows))}
+        assert {row.population for row in rows} == {population}
+        assert {row.weight for row in rows} == {population / len(rows)}

@@ -76,7 +76,7 @@ def test_weeks_start_on_sunday_and_on_new_year(spark):
 
 
 def test_days_are_those_of_utc(spark):
-    moments = [datetime(2025, 1, 31, 23, 59, 59, 9, UTC), datetime(1969, 12, 31, 23, 59, 59, 9, UTC)]
+    moments = [datetime(year, 12, 31, 23, 59, 59, 9, UTC) for year in (1969, 2025)]
     rows = frame(spark, "at timestamp", [(moment,) for moment in moments])
     assert [day for (day,) in rows.select(dates.utc_day("at")).collect()] == [
         moment.date() for moment in moments

@@ -101,7 +101,8 @@ def test_few_different_habits_use_as_many_segments_as_they_can(spark, different)
 
 
 def test_payments_moved_to_strangers_accounts_are_traced_back(spark, medium_tables):
-    truth = {row["payment_id"]: row["unit_id"] for row in defined_rows("match_payments", medium_tables)}
+    matches = defined_rows("match_payments", medium_tables)
+    truth = {row["payment_id"]: row["unit_id"] for row in matches}
     books = RawBooks(spark, medium_tables)
     pooled = books.payments.agg(F.mode("account_no")).first()[0]
     # Made-up strangers: some pay once, and others pay a whole year for the same unit.

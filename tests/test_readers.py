@@ -35,7 +35,8 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     session.conf.set("spark.sql.files.openCostInBytes", "10")
-    later = lines(feeds.PAYMENT_FILE, *[(n,) for n in range(901, 2001)], at=DELIVERED + timedelta(1))
+    next_day = DELIVERED + timedelta(days=1)
+    later = lines(feeds.PAYMENT_FILE, *[(n,) for n in range(901, 2001)], at=next_day)
     earlier = lines(feeds.PAYMENT_FILE, *[(n,) for n in range(1, 901)])
     folder = write_delivered(tmp_path, {feeds.PAYMENT_FILE: later + earlier})
     read = read_feed(session, feeds.PAYMENT_FILE, f"{folder}/payment_file")

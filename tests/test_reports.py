@@ -43,11 +43,11 @@ def test_dollars_are_zero_without_a_rate(spark, tmp_path):
 @pytest.mark.parametrize("report", [reports.crosstab_document, reports.economic_report_document])
 def test_documents_are_written_as_xml_files(spark, office_tables, tmp_path, report):
     (row,) = report(spark, office_tables, building=2, output=str(tmp_path / "out")).collect()
-    (written,) = [
-        document for path in tmp_path.glob("out/*.xml") for document in ElementTree.parse(path).getroot()
-    ]
+    files = [ElementTree.parse(path).getroot() for path in tmp_path.glob("out/*.xml")]
+    (written,) = [document for file in files for document in file]
     assert written.get("building_id") == "2"
-    assert ElementTree.canonicalize(ElementTree.tostring(written[0]), strip_text=True) == row.document
+    text = ElementTree.canonicalize(ElementTree.tostring(written[0]), strip_text=True)
+    assert text == row.document
 
 
 def test_an_output_folder_is_never_overwritten(spark, office_tables, tmp_path):
@@ -58,8 +58,9 @@ def test_an_output_folder_is_never_overwritten(spark, office_tables, tmp_path):
 
 
 def test_the_written_pivot_has_a_column_per_period_found(spark, office_tables, tmp_path):
-    reports.income_source_pivot(spark, office_tables, "Febrero", "junio", 2, 2025, f"{tmp_path}/out")
-    sheets = [list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob("out/*.csv")]
+    output = tmp_path / "out"
+    reports.income_source_pivot(spark, office_tables, "Febrero", "junio", 2, 2025, str(output))
+    sheets = [list(csv.reader(path.read_text().splitlines())) for path in output.glob("*.csv")]
     assert sheets[0][0] == ["building_id", "income_source", "2025-febrero", "2025-abril"]
     assert sorted(row for sheet in sheets for row in sheet[1:]) == [
         ["2", "1_ExpensasOrdinarias", "50.00", "50.00"],
@@ -108,8 +109,9 @@ def test_date_bounds_apply_before_predecessors_are_found(spark, office_tables):
 
 
 def test_notices_are_written_as_nested_records(spark, office_tables, tmp_path):
-    bill_notices(spark, office_tables, output=str(tmp_path / "out"))
-    lines = [line for path in tmp_path.glob("out/*.json") for line in path.read_bytes().splitlines()]
+    output = tmp_path / "out"
+    bill_notices(spark, office_tables, output=str(output))
+    lines = [line for path in output.glob("*.json") for line in path.read_bytes().splitlines()]
     notices = {notice["unit_id"]: notice for notice in map(json.loads, lines)}
     assert notices[1]["recipients"] == ["josé@mail.example"] and notices[3]["recipients"] == []
     assert [line["company"] for line in notices[1]["cost_lines"]] == ["-", "Brillo"]

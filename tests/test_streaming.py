@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strataledger.jobs.imports import import_payments
+from strataledger.jobs.imports import import_fx_quotes, import_payments
 from strataledger.plans.books import RawBooks
 from strataledger.plans.streams import queries as streams
 from strataledger.sources import feeds, tables
@@ -86,7 +86,8 @@ def test_unmatched_payments_and_invalid_lines_are_set_aside(followed, awkward_ta
         (row["payment_id"], row["amount"]) for row in payments if row["unit_id"] is None
     )
     screened = defined_rows("screened_payments", awkward_tables)
-    assert rows_of(followed.read(tables.quarantine(feeds.PAYMENT_FILE)), "line_no", "reason") == sorted(
+    quarantined = followed.read(tables.quarantine(feeds.PAYMENT_FILE))
+    assert rows_of(quarantined, "line_no", "reason") == sorted(
         (row["line_no"], row["fault"]) for row in screened if row["fault"]
     )
 
@@ -132,10 +133,25 @@ def test_csv_deliveries_with_a_failed_batch_and_a_load_in_between(ledger, tmp_pa
     commands.payments(ledger, source, "weekly_income")
 
     assert rows_of(ledger.read(live.WEEKLY_INCOME), "payments", "amount") == [(3, 3240)]
-    assert rows_of(ledger.read(tables.PAYMENTS), "payment_id", "line_no") == [(1, 4), (2, 2), (3, 3)]
+    stored = ledger.read(tables.PAYMENTS)
+    assert rows_of(stored, "payment_id", "line_no") == [(1, 4), (2, 2), (3, 3)]
+
+
+def test_a_batch_is_merged_again_if_another_job_commits_first(spark, ledger, office_tables):
+    attempts = []
+
+    def interfere(*_) -> None:
+        rival = Ledger(spark, ledger.folder.path)
+        attempts.append(import_fx_quotes(rival, f"{office_tables}/fx_quotes.parquet"))
+
+    source = f"{office_tables}/payment_file.parquet"
+    follow_payments(ledger, source, [View("interfering", interfere, ())]).awaitTermination()
+    assert attempts == [1, 0]
+    assert [ledger.read(table).count() for table in (tables.PAYMENTS, tables.FX_RATES)] == [6, 1]
 
 
 def test_units_have_balances_before_any_file_arrives(unbilled, tmp_path):
     (tmp_path / "bank").mkdir()
     commands.payments(unbilled, str(tmp_path / "bank"), "unit_balances")
-    assert rows_of(unbilled.read(live.UNIT_BALANCES), "unit_id", "payments") == [(1, 2), (2, 2), (3, 1)]
+    balances = unbilled.read(live.UNIT_BALANCES)
+    assert rows_of(balances, "unit_id", "payments") == [(1, 2), (2, 2), (3, 1)]
