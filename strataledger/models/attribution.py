@@ -32,10 +32,12 @@ REMAINDER_WEIGHT = 0.5
 # The day on which a unit pays follows a bell curve, which is wide until its own payments are seen.
 # No day is ever ruled out.
 PRIOR_DAY, PRIOR_DAY_VARIANCE, ANY_DAY_WEIGHT = 15, 80, 0.003
-# The weight of a payment that fits a bill by chance. Round amounts do so far more often.
-CHANCE_WEIGHT, ROUND_CHANCE_WEIGHT = 0.0002, 0.01
-# An account speaks for a unit if its payments' confidence in it averages at least this.
-MIN_ACCOUNT_SUPPORT = 0.04
+# How often a month an amount is paid for no bill at all, beyond what other strangers' payments
+# show. Round amounts are far more often.
+BY_CHANCE, ROUND_BY_CHANCE = 0.006, 1.0
+# An account speaks for a unit if its payments' confidence in it averages at least this. Some votes
+# are always left for a unit that no payment has pointed to.
+MIN_ACCOUNT_SUPPORT, UNSEEN_UNIT_VOTES = 0.04, 0.25
 
 _OCCASION = ["period", "pesos", "paid_on"]
 
@@ -112,35 +114,39 @@ def _best_bills(strays: DataFrame, bills: DataFrame) -> DataFrame:
     """
     bell = "exp(-pow((day(paid_on) - usual_day) / day_spread, 2) / 2) / day_spread / sqrt(2 * pi())"
     day_fit = f"({ANY_DAY_WEIGHT} + {bell})"
-    chance = f"if(pesos % 100 = 0, {ROUND_CHANCE_WEIGHT}D, {CHANCE_WEIGHT}D)"
+    others = "sum(count) OVER (PARTITION BY period, pesos) - 1"
+    chance = f"({others} + if(pesos % 100 = 0, {ROUND_BY_CHANCE}D, {BY_CHANCE}D)) / 31"
+    occasions = strays.groupBy(*_OCCASION).count().withColumn("chance", F.expr(chance))
     return (
-        strays.select(*_OCCASION)
-        .distinct()
-        .join(_expected_amounts(bills), ["period", "pesos"])
-        .groupBy(*_OCCASION, "unit_id", "building_id")
+        lookup(_expected_amounts(bills), occasions, ["period", "pesos"])
+        .groupBy(*_OCCASION, "chance", "unit_id", "building_id")
         .agg(F.expr(f"round(sum(habit * reliability * {day_fit}), 12) AS weight"))
-        .groupBy(*_OCCASION)
+        .groupBy(*_OCCASION, "chance")
         .agg(
             F.expr("min_by(struct(unit_id, building_id), struct(-weight, unit_id)) AS best"),
-            F.expr(f"round(max(weight) / (sum(weight) + {chance}), 6) AS confidence"),
+            F.expr("round(max(weight) / (sum(weight) + chance), 6) AS confidence"),
         )
         .select(*_OCCASION, F.struct("best.*", "confidence").alias("by_amount"))
     )
 
 
 def _favourite_units(proposals: DataFrame) -> DataFrame:
-    """Find the accounts whose proposals mostly name one unit. A pooled account has no such unit."""
+    """Find the accounts whose proposals keep naming one unit; a pooled account has no such unit.
+
+    A unit's best proposal is no vote, since a single payment cannot confirm itself.
+    """
+    votes = "sum(by_amount.confidence) - max(by_amount.confidence)"
     return (
         proposals.groupBy("account_no", "by_amount.unit_id", "by_amount.building_id")
         .agg(
             F.count("*").alias("payments"),
-            F.expr("round(coalesce(sum(by_amount.confidence), 0), 6) AS votes"),
+            F.expr(f"round(coalesce({votes}, 0), 6) AS votes"),
         )
         .groupBy("account_no")
         .agg(
             F.expr("min_by(struct(unit_id, building_id), struct(-votes, unit_id)) AS best"),
             F.expr("max(votes) / sum(payments) AS support"),
-            F.expr("round(max(votes) / (sum(votes) + 0.25), 6) AS confidence"),
+            F.expr(f"round(max(votes) / (sum(votes) + {UNSEEN_UNIT_VOTES}), 6) AS confidence"),
         )
         .where(f"support >= {MIN_ACCOUNT_SUPPORT} AND confidence > 0.5")
         .select("account_no", F.struct("best.*", "confidence").alias("by_account"))

@@ -10,6 +10,7 @@ from strataledger.operators.costs import BUILDING_PERIOD
 from strataledger.operators.keyed import last_per_key, lookup
 from strataledger.operators.ordered import with_running_totals
 from strataledger.operators.residents import ownerships
+from strataledger.session import materialize
 
 STATUSES = ("unpaid", "partial", "late", "grace", "on_time", "nothing_due")
 
@@ -116,11 +117,13 @@ def bill_notices(
         .groupBy("unit_id")
         .agg(F.sort_array(F.collect_set("email")).alias("recipients"))
     )
+    latest = materialize(latest_bills(bills, "first_due", "debt", "total"))
     line = F.struct("slot", F.struct("cost_type", "subtype", "company", "amount").alias("line"))
-    listed = cost_lines.groupBy(*BUILDING_PERIOD).agg(
-        F.sort_array(F.collect_list(line))["line"].alias("cost_lines")
+    listed = (
+        cost_lines.join(latest.select(*BUILDING_PERIOD).distinct(), [*BUILDING_PERIOD], "left_semi")
+        .groupBy(*BUILDING_PERIOD)
+        .agg(F.sort_array(F.collect_list(line))["line"].alias("cost_lines"))
     )
-    latest = latest_bills(bills, "first_due", "debt", "total")
     addressed = latest.join(recipients, "unit_id", "left")
     return lookup(addressed, listed, BUILDING_PERIOD, "left").selectExpr(
         "unit_id",

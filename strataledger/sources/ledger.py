@@ -86,8 +86,7 @@ class Ledger:
             return self._initial[table.name]
         parts = self._parts(table)
         if not parts:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return table.empty(self.spark)
         rows = self._scan(table, parts)
         if patches := [part for part in parts if part["patch"]]:
             same_key = " AND ".join(f"stored.{name} = patch.{name}" for name in table.key)

@@ -41,7 +41,7 @@ def read_feed(spark: SparkSession, feed: Feed, path: str, year: int | None = Non
     """
     rows = _load(spark, spark.read, feed, path, year)
     if _needs_numbers(feed, rows):
-        rows, _ = _number_lines(rows, known_files=None)
+        rows, _ = _number_lines(rows, tables.deliveries(feed).empty(spark))
     return _spread(feed, rows.select(*feed.columns))
 
 
@@ -123,7 +123,7 @@ def _needs_numbers(feed: Feed, rows: DataFrame) -> bool:
     return "line_no" in feed.stamps and "line_no" not in rows.columns
 
 
-def _number_lines(rows: DataFrame, known_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _number_lines(rows: DataFrame, known_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add ``line_no``, and return with it the files that ``known_files`` lacks.
 
     No line is sorted: each task counts off the file blocks that it reads, and the blocks' sizes
@@ -133,19 +133,18 @@ def _number_lines(rows: DataFrame, known_files: DataFrame | None) -> tuple[DataF
     blocks = rows.groupBy(*_FILE, "block").agg(
         F.count("*").alias("block_lines"), F.max("counter").alias("last_counter")
     )
-    new_files = blocks.groupBy(*_FILE).agg(F.sum("block_lines").alias("lines"))
-    last_line = F.sum("lines").over(Window.orderBy("received_at", "file"))
-    if known_files is None:
-        files = new_files = new_files.withColumn("last_line", last_line)
-    else:
-        used = or_zero(known_files.agg(F.max("last_line")).scalar())
-        new_files = new_files.join(known_files, _FILE, "left_anti")
-        new_files = new_files.select("*", (last_line + used).alias("last_line"))
-        files = known_files.unionByName(new_files)
+    new_files = (
+        blocks.groupBy(*_FILE)
+        .agg(F.sum("block_lines").alias("lines"))
+        .join(known_files, _FILE, "left_anti")
+    )
+    used = or_zero(known_files.agg(F.max("last_line")).scalar())
+    last_line = used + F.sum("lines").over(Window.orderBy("received_at", "file"))
+    new_files = materialize(new_files.select("*", last_line.alias("last_line")))
 
     later = Window.partitionBy(*_FILE).orderBy(F.desc("block"))
     lines_after = F.sum("block_lines").over(later) - F.col("block_lines")
-    offsets = blocks.join(files, _FILE).select(
+    offsets = blocks.join(known_files.unionByName(new_files), _FILE).select(
         *_FILE, "block", (F.expr("last_line - last_counter") - lines_after).alias("offset")
     )
     numbered = rows.join(offsets, [*_FILE, "block"])

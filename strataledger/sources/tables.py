@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 from strataledger.functions.numbers import COEFFICIENT, COST, MONEY, PAYMENT
 from strataledger.sources.feeds import Feed, strings
 
@@ -22,6 +24,11 @@ class Table:
     personal: tuple[str, ...] = ()
     clustered_by: tuple[str, ...] = ()
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """Return the table without rows, in a form that lets Spark drop any join with it."""
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
 
 def bigints(*names: str) -> dict[str, str]:
     """Declare columns of ids and counts."""
