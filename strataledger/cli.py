@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from strataledger.jobs import billing, close, costs, imports, protection, upkeep
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         subject = Ledger(spark, options.pop("ledger")) if "ledger" in options else spark
         result = function(subject, **options)
-    except (ValueError, FileNotFoundError, LedgerError) as error:
+    except (ValueError, FileNotFoundError, LedgerError, AnalysisException) as error:
         parser.exit(1, f"error: {error}\n")
     if save_to:
         result.write.parquet(save_to)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strataledger.functions.text import matches
+from strataledger.functions.text import if_matching
 
 # The month names that the office's files and reports use, from January to December.
 MONTH_NAMES = (
@@ -72,8 +72,7 @@ def month_index(period: Column | str) -> Column:
 
 def bank_date(text: Column | str) -> Column:
     """Read day/month/year from 1900 on; null for other text and for impossible dates."""
-    written = F.trim(text)
-    return F.try_to_date(F.when(matches(written, _DAY_MONTH_YEAR), written), "d/M/yyyy")
+    return F.try_to_date(if_matching(F.trim(text), _DAY_MONTH_YEAR), "d/M/yyyy")
 
 
 def utc_day(timestamp: Column | str) -> Column:

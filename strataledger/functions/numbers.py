@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strataledger.functions.text import matches, replace_each
+from strataledger.functions.text import if_matching, replace_each
 
 MONEY = "decimal(18,2)"
 COST = "decimal(12,2)"
@@ -22,14 +22,12 @@ _PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 def whole_number(text: Column | str) -> Column:
     """Read an optional sign and up to 18 digits."""
-    digits = F.trim(text)
-    return F.when(matches(digits, _WHOLE_NUMBER), digits).cast("bigint")
+    return if_matching(F.trim(text), _WHOLE_NUMBER).cast("bigint")
 
 
 def plain_decimal(text: Column | str, decimal_type: str) -> Column:
     """Read digits with at most one point; null if the rounded value does not fit the type."""
-    digits = F.trim(text)
-    return F.when(matches(digits, _PLAIN_DECIMAL), digits).try_cast(decimal_type)
+    return if_matching(F.trim(text), _PLAIN_DECIMAL).try_cast(decimal_type)
 
 
 def coefficient(text: Column | str) -> Column:

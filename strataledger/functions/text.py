@@ -36,15 +36,14 @@ def replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
     return text
 
 
-def matches(text: Column | str, pattern: str) -> Column:
-    """Tell whether the whole text matches; unlike ``$``, a final line break does not pass."""
-    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
+def if_matching(text: Column | str, pattern: str) -> Column:
+    """Give the text if all of it matches, else null. Not even a line break may follow."""
+    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def account_number(text: Column | str) -> Column:
     """Read a bank account, ignoring remarks after it; null unless it is all digits."""
-    account = F.substring(F.trim(text), 1, ACCOUNT_LENGTH)
-    return F.when(matches(account, "[0-9]++"), account)
+    return if_matching(F.substring(F.trim(text), 1, ACCOUNT_LENGTH), "[0-9]++")
 
 
 def person_name(text: Column | str) -> Column:

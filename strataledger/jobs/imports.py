@@ -19,7 +19,6 @@ from strataledger.operators import (
     suppliers,
     units,
 )
-from strataledger.operators.keyed import in_range_of
 from strataledger.operators.matching import unassigned
 from strataledger.operators.screening import FILE_ORDER, invalid_lines, unused_lines
 from strataledger.session import materialize
@@ -95,12 +94,11 @@ def import_payments(ledger: Ledger, source: Source) -> LoadReport:
     with ledger.transaction():
         raw = receive(ledger, feeds.PAYMENT_FILE, source)
         screened = payments.screen_payments(raw)
-        known = in_range_of(
-            ledger.read(tables.PAYMENTS), "payment_id", raw, whole_number("payment_id")
-        )
+        ids = raw.select(whole_number("payment_id").alias("payment_id"))
+        known = ledger.read_range(tables.PAYMENTS, ids)
         new = payments.accept_payments(screened).join(known, "payment_id", "left_anti")
         stored = ledger.append(tables.PAYMENTS, unassigned(new))
-        kept = in_range_of(ledger.read(tables.PAYMENTS), "line_no", raw, "line_no")
+        kept = ledger.read_range(tables.PAYMENTS, raw.select("line_no"))
         refused = unused_lines(screened, kept)
         return finish_load(ledger, feeds.PAYMENT_FILE, stored, refused)
 

@@ -31,15 +31,6 @@ def restrict(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
-def in_range_of(rows: DataFrame, column: str, others: DataFrame, value: Column | str) -> DataFrame:
-    """Keep the rows whose ``column`` lies between the lowest and highest ``value`` of ``others``.
-
-    Ids rise with time, so before a join with a new delivery this skips most stored files unread.
-    """
-    lowest, highest = (others.agg(end(value)).scalar() for end in (F.min, F.max))
-    return rows.where(F.col(column).between(lowest, highest))
-
-
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compute the distinct keys of ``rows``, to pick rows from large tables by a semi-join.
 

@@ -11,6 +11,7 @@ from strataledger.functions.text import account_number
 from strataledger.operators.accounts import account_holders, unheld
 from strataledger.operators.keyed import join_where, salted_lookup
 from strataledger.operators.matching import TAKEN
+from strataledger.session import materialize
 
 
 def reconcile_payments(
@@ -85,25 +86,29 @@ def with_listed_flag(accounts: DataFrame, account_file: DataFrame) -> DataFrame:
 def former_account_payments(payments: DataFrame, history: DataFrame) -> DataFrame:
     """Trace payments from accounts that nobody holds now to the units that held them that day.
 
-    Versions are merged per span of days and payments per day before the two meet, so both sides
-    of an account are bounded by the calendar.
+    The few payments of such accounts are picked out first. Versions are merged per span of days
+    and payments per day before the two meet, so the calendar bounds both sides of an account.
     """
     held_now = history.where("valid_to IS NULL").select("account_no").distinct()
     days = (utc_day("valid_from").alias("since"), utc_day("valid_to").alias("until"))
-    spans = (
+    spans = materialize(
         history.where("valid_to IS NOT NULL")
         .groupBy("account_no", *days)
         .agg(F.min("unit_id").alias("unit_id"), F.count("*").alias("units"))
         .join(held_now, "account_no", "left_anti")
     )
+    fields = ("payment_id", "account_no", "paid_on", "amount")
+    former = spans.select("account_no").distinct()
+    paid = materialize(
+        salted_lookup(payments.select(*fields), former, ["account_no"], "payment_id", "left_semi")
+    )
     covered_days = (
-        payments.select("account_no", "paid_on")
+        paid.select("account_no", "paid_on")
         .distinct()
         .join(spans, "account_no")
         .where("since <= paid_on AND paid_on < until")
         .groupBy("account_no", "paid_on")
         .agg(F.min("unit_id").alias("unit_id"), F.sum("units").alias("candidates"))
     )
-    paid = payments.select("payment_id", "account_no", "paid_on", "amount")
     traced = salted_lookup(paid, covered_days, ["account_no", "paid_on"], "payment_id")
-    return traced.select(*paid.columns, "unit_id", "candidates")
+    return traced.select(*fields, "unit_id", "candidates")

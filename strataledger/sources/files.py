@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from strataledger.session import shared_folder
 
+# A glob pattern for the ending that ``Folder.new_name`` gives a name.
+UNIQUE_SUFFIX = "[0-9a-f]" * 32
+
 
 class Folder:
     """A folder on the file system that its path names."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strataledger.sources.feeds import ddl
-from strataledger.sources.files import Folder
+from strataledger.sources.files import UNIQUE_SUFFIX, Folder
 from strataledger.sources.tables import Table
 
 # Reading has to look past every patch, so a table is written anew once it has more patches than
@@ -63,17 +63,16 @@ class Ledger:
             return
         self._load()
         before = copy.deepcopy(self._state)
-        self._uncommitted = []
+        written = self._uncommitted = []
         try:
             yield
         except BaseException:
-            for name in self._uncommitted:
-                self.folder.discard(name)
+            self._discard(written)
             raise
         finally:
             after, self._state, self._uncommitted = self._state, before, None
         if after != before:
-            self._commit(after)
+            self._commit(after, written)
 
     @property
     def properties(self) -> dict:
@@ -98,6 +97,18 @@ class Ledger:
             )
         return rows.drop("_part", "_removed")
 
+    def read_range(self, table: Table, values: DataFrame) -> DataFrame:
+        """Read the rows between the lowest and highest of ``values``, a column of the table.
+
+        Ids rise with time, so before a join with a new delivery this skips the older files unread.
+        The bounds are fetched first, because only literals reach the Parquet reader.
+        """
+        if self.is_empty(table):
+            return self.read(table)
+        (column,) = values.columns
+        lowest, highest = values.agg(F.min(column), F.max(column)).first()
+        return self.read(table).where(F.col(column).between(lowest, highest))
+
     def stored_table(self, name: str) -> Table:
         """Describe a table as it is stored."""
         if name not in self._state["tables"]:
@@ -178,16 +189,18 @@ class Ledger:
             self.replace(table, self.read(table))
 
     def superseded_folders(self) -> list[str]:
-        """List the parts that no longer count.
+        """List the parts that no longer count, or that a killed job left behind.
 
         They are kept for readers of earlier commits; removing them is left to the operator.
         """
-        superseded = []
-        for name, stored in self._state["tables"].items():
-            live = {part["folder"] for part in stored["parts"]}
-            found = (f"{name}/{part}" for part in self.folder.names(f"{name}/part-*"))
-            superseded += [self.folder.path_of(part) for part in found if part not in live]
-        return superseded
+        tables = self._state["tables"].values()
+        live = {part["folder"] for stored in tables for part in stored["parts"]}
+        found = (
+            f"{table}/{part}"
+            for table in self.folder.names("*")
+            for part in self.folder.names(f"{table}/part-{UNIQUE_SUFFIX}")
+        )
+        return [self.folder.path_of(part) for part in found if part not in live]
 
     def _is_initial(self, table: Table) -> bool:
         return table.name in self._initial and table.name not in self._state["tables"]
@@ -252,13 +265,18 @@ class Ledger:
             self.version = int(latest.removesuffix(".json"))
             self._state = json.loads(self._commits.read_text(latest))
 
-    def _commit(self, state: dict) -> None:
+    def _commit(self, state: dict, written: list[str]) -> None:
         try:
             self._commits.publish_text(f"{self.version + 1:010}.json", json.dumps(state, indent=1))
         except FileExistsError as error:
+            self._discard(written)
             raise LedgerConflict("Another job changed the ledger meanwhile; run again.") from error
         self.version, self._state = self.version + 1, state
 
+    def _discard(self, parts: list[str]) -> None:
+        for name in parts:
+            self.folder.discard(name)
+
 
 def _is_due_for_compaction(parts: list[dict]) -> bool:
     patches = [part["rows"] for part in parts if part["patch"]]

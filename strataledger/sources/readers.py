@@ -2,7 +2,8 @@
 
 A feed comes in one of two forms. *Landed*, it is Parquet that already holds ``line_no`` and
 ``received_at``. *Delivered*, it is the CSV or JSON files themselves: a file's modification time
-is then its ``received_at``, and its lines are numbered here.
+is then its ``received_at``, and its lines are numbered here. A path counts as landed if it ends
+in ``.parquet`` or holds such files.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.operators.keyed import in_range_of, key_set
+from strataledger.operators.keyed import key_set
 from strataledger.operators.screening import FILE_ORDER
 from strataledger.session import materialize
 from strataledger.sources.ledger import Ledger
@@ -64,7 +64,7 @@ def merge_first_lines(ledger: Ledger, table: Table, arrived: DataFrame) -> Chang
     key = list(table.key)
     arrived = materialize(arrived.select(*table.columns))
     rivals = (
-        in_range_of(ledger.read(table), key[0], arrived, key[0])
+        ledger.read_range(table, arrived.select(key[0]))
         .join(key_set(arrived, key), key, "left_semi")
         .select(*key, F.struct(*table.columns).alias("rival"))
     )

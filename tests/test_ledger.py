@@ -65,6 +65,15 @@ def test_update_touches_only_the_chosen_rows(ledger, notes, rewrite):
     assert rows_of(ledger.read(NOTES)) == [(1, "A"), (2, "B"), (3, "x"), (4, None)]
 
 
+def test_a_range_read_reaches_the_scan(ledger, notes, capsys):
+    ledger.append(NOTES, notes((1, "a"), (5, "b"), (9, "c")))
+    near = ledger.read_range(NOTES, notes((4, None), (None, None), (7, None)).select("id"))
+    near.explain(mode="formatted")
+    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,7)" in capsys.readouterr().out
+    assert rows_of(near) == [(5, "b")]
+    assert ledger.read_range(NOTES, notes().select("id")).isEmpty()
+
+
 def test_a_failed_transaction_leaves_no_trace(ledger, notes):
     ledger.append(NOTES, notes((1, "a")))
     with pytest.raises(Exception, match="stopped"), ledger.transaction():
@@ -83,9 +92,18 @@ def test_the_slower_of_two_writers_is_refused(ledger, notes):
         ledger.append(NOTES, notes((1, "slow")))
         reopened(ledger).append(NOTES, notes((1, "fast")))
     assert rows_of(reopened(ledger).read(NOTES)) == [(1, "fast")]
+    assert reopened(ledger).superseded_folders() == []
 
 
 def test_an_initial_table_is_stored_with_its_first_change(spark, tmp_path, notes):
     ledger = Ledger(spark, str(tmp_path), {NOTES: notes((1, "a"))})
     ledger.insert_absent(NOTES, notes((1, "x"), (2, "b")))
     assert rows_of(reopened(ledger).read(NOTES)) == [(1, "a"), (2, "b")]
+
+
+def test_leftovers_of_a_killed_job_are_listed_and_foreign_files_are_not(ledger, notes):
+    leftover = ledger.folder.path_of("notes/part-" + "0" * 32)
+    for folder in (leftover, ledger.folder.path_of("my_report")):
+        notes((1, "a")).write.parquet(folder)
+    assert reopened(ledger).read(NOTES).isEmpty()
+    assert reopened(ledger).superseded_folders() == [leftover]
