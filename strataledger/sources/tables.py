@@ -27,7 +27,7 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """Return the table without rows, in a form that lets Spark drop any join with it."""
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.range(1).selectExpr(*nulls).where("false")
 
 
 def bigints(*names: str) -> dict[str, str]:

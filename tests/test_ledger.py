@@ -29,6 +29,11 @@ def test_a_table_never_written_is_empty(ledger):
     assert ledger.read(NOTES).isEmpty()
 
 
+def test_a_first_load_pays_for_no_join(ledger, notes, capsys):
+    notes((1, "a")).subtract(ledger.read(NOTES)).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_inserting_again_commits_nothing(ledger, notes):
     assert ledger.insert_absent(NOTES, notes((1, "a"), (None, "no key"))) == 2
     version = ledger.version
