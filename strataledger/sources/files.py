@@ -51,12 +51,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all; refuse a name that is taken."""
         draft, final = self.new_name(".draft"), self._entry(name)
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(self._entry(draft), final):

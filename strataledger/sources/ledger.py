@@ -267,7 +267,8 @@ class Ledger:
 
     def _commit(self, state: dict, written: list[str]) -> None:
         try:
-            self._commits.publish_text(f"{self.version + 1:010}.json", json.dumps(state, indent=1))
+            content = json.dumps(state, indent=1).encode()
+            self._commits.publish(f"{self.version + 1:010}.json", content)
         except FileExistsError as error:
             self._discard(written)
             raise LedgerConflict("Another job changed the ledger meanwhile; run again.") from error
