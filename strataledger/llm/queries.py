@@ -2,28 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataledger.llm.bpe import encode_documents, read_ranks
 from strataledger.llm.documents import text
 from strataledger.llm.exact_dedup import find_exact_duplicates
 from strataledger.llm.html_extraction import extract_main_text
+from strataledger.llm.jaccard_join import jaccard_components
+from strataledger.llm.license_scan import scan_licenses
 from strataledger.llm.mixing import Mix, plan_mix
+from strataledger.llm.sentence_svm import SentenceSvm
 from strataledger.llm.sharding import write_shards
+from strataledger.llm.substring_dedup import remove_repeats
 from strataledger.llm.top_k import quantize, top_k_search
+from strataledger.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from strataledger.sources.files import scratch_folder
 
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def definition(name: str) -> str:
+    """Return the DuckDB statement that computes a query's result by brute force, for tests."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """Plan one and a half times the corpus, with sources weighing 5, 2, 1 and two epochs at most."""
     return plan_mix(docs, weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
+def standard_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """Read the multilingual vocabulary, by default from the folder that ``TOKENIZER_DIR`` names."""
+    return read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def is_held_out() -> Column:
+    """Set a third of the documents aside, so that a model can be measured on unseen labels."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> SentenceSvm:
+    """Fit the toxicity model to the folder's labelled documents that are not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles have a Jaccard index of 0.75 or more."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_main_text(read_table(spark, sf_dir, "pages"))
@@ -39,6 +76,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, sf_dir, "documents")).shares()
 
 
+def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report the licences that every document names."""
+    return scan_licenses(read_table(spark, sf_dir, "documents")).drop("detections")
+
+
 def document_shards(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards, by default to a scratch folder, and list where each one is."""
     output = output or scratch_folder(spark, "shards")
@@ -57,3 +99,28 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the 20 highest inner products for every embedding whose id is divisible by 20."""
     vectors = quantize(read_table(spark, sf_dir, "embeddings"), scale=64)
     return top_k_search(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scores = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(), "score", predicted)
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give digests of its tokens and of their text."""
+    docs = read_table(spark, sf_dir, "documents")
+    return encode_documents(docs, standard_ranks(tokenizer_dir), decode_again=True).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove all later copies of runs of 20 words, and give a digest of what every document keeps."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), min_words=20).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
+    )

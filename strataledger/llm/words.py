@@ -61,11 +61,11 @@ class Words:
     def _rolling(self) -> tuple[np.ndarray, np.ndarray]:
         """Prefix sums of a polynomial in the words, and the factors that move a run to the front."""
         powers, shifts = (
-            np.cumprod(np.full(len(self), base, np.uint64))
+            np.cumprod(np.full(len(self) + 1, base, np.uint64))
             for base in (_BASE, pow(_BASE, -1, 1 << 64))
         )
         sums = np.zeros(len(self) + 1, np.uint64)
-        np.cumsum(self._word_hashes() * powers, out=sums[1:])
+        np.cumsum(self._word_hashes() * powers[:-1], out=sums[1:])
         return sums, shifts
 
     def _word_hashes(self) -> np.ndarray:
