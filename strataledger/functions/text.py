@@ -48,7 +48,13 @@ def account_number(text: Column | str) -> Column:
 
 def person_name(text: Column | str) -> Column:
     """Repair garbled letters and capitalise each space-separated word."""
-    return F.initcap(replace_each(clean(text), GARBLED_LETTERS))
+
+    def capitalised(word: Column) -> Column:
+        first = F.substring(word, 1, 1)
+        return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
+
+    words = F.split(replace_each(clean(text), GARBLED_LETTERS), " ")
+    return F.array_join(F.transform(words, capitalised), " ")
 
 
 def email_address(text: Column | str) -> Column:

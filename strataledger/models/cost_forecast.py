@@ -2,8 +2,8 @@
 
 One building's few noisy months say little about inflation and seasons, but all buildings
 together show both clearly. Each slot's price path is continued with the changes that the same
-calendar months had before. A building's level is the median of its recent amounts relative to
-that path, which spikes do not move. A building on a flat budget keeps its amount for the year.
+calendar months had before. A building's level is the median of all its amounts relative to that
+path, weighted by age, which spikes do not move. A flat budget keeps its amount for the year.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from strataledger.session import materialize
 
 MONTHS_AHEAD = 6
 MIN_LINES = 6
-LEVEL_LINES = 12
+# A line weighs half as much as one that is so many lines newer.
+HALF_LIFE_LINES = 6
 FLAT_BUDGET_LINES = 3
 # A change by this factor within a month is a spike or a misread amount, not a price change.
 OUTLIER_FACTOR = 3
@@ -47,13 +48,13 @@ def forecast_costs(cost_lines: DataFrame, cutoff: date, months: int = MONTHS_AHE
     levels = (
         past.join(path, ["slot", "period"])
         .withColumn("age", F.row_number().over(newest_first))
-        .where(f"age <= {LEVEL_LINES}")
+        .withColumn("weight", F.expr(f"ceil(1000 * pow(0.5, age / {HALF_LIFE_LINES}))"))
         .groupBy(*series)
         .agg(
             F.count("*").alias("lines"),
             F.max("period").alias("last_period"),
             F.max_by("amount", "period").alias("last_amount"),
-            F.expr("median(ln(amount) - log_price) AS level"),
+            F.expr("percentile(ln(amount) - log_price, 0.5, weight) AS level"),
             F.expr(f"stddev_pop(amount) FILTER (WHERE age <= {FLAT_BUDGET_LINES}) = 0 AS is_flat"),
         )
         .where(f"lines >= {MIN_LINES}")

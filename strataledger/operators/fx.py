@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataledger.functions.dates import FIRST_YEAR, utc_day
+from strataledger.functions.dates import FIRST_YEAR, period_of, utc_day
 from strataledger.functions.numbers import MONEY, in_dollars, money
 from strataledger.operators.keyed import last_per_key
 
@@ -27,7 +27,7 @@ def parse_rates(quotes: DataFrame) -> DataFrame:
         wrapped, f"array<struct<{RATE_KEY}: variant, _intact: boolean>>", _STRICT_JSON
     )
     rate = F.expr(
-        f"""CASE WHEN get(parsed, 1)._intact
+        f"""CASE WHEN size(parsed) = 2 AND get(parsed, 1)._intact
             AND schema_of_variant(get(parsed, 0).{RATE_KEY}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
             THEN greatest(try_cast(get(parsed, 0).{RATE_KEY} AS {MONEY}), 0) END"""
     )
@@ -50,32 +50,34 @@ def _latest(rates: DataFrame, column: str) -> Column:
     return rates.agg(F.max_by(column, F.struct(*_RECENCY))).scalar()
 
 
-def daily_rates(rates: DataFrame) -> DataFrame:
-    """Give the usable quote in force on each day, from the first quote's day to the last one's.
-
-    There is one row per calendar day, which bounds the window here and any broadcast.
-    """
-    day = F.greatest(utc_day("fetched_at"), F.lit(date(FIRST_YEAR, 1, 1)))
-    closing = last_per_key(rates.where("rate > 0").withColumn("day", day), ["day"], _RECENCY)
-    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
-    return closing.withColumn("until", until).select(
-        F.explode(F.sequence("day", "until")).alias("day"), "quote_id", "rate"
-    )
-
-
 def convert_payments(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Convert each payment at the last usable rate known on its day; never at a later one.
 
-    Spelling the rates out by day turns this as-of join into an equi-join without a shuffle.
+    Each day's last quote is spelled out by days to the end of its month, and by months from there
+    to the next quote. That turns the as-of join into two equi-joins without a shuffle. The calendar
+    bounds both broadcasts, and a quote with a far-off date adds only twelve rows a year.
     """
-    last_day = rates.where("rate > 0").agg(utc_day(F.max("fetched_at"))).scalar()
-    day = F.when(
-        F.isnotnull("paid_on"),
-        F.least("paid_on", F.greatest(last_day, F.lit(date(FIRST_YEAR, 1, 1)))),
+    day = F.greatest(utc_day("fetched_at"), F.lit(date(FIRST_YEAR, 1, 1)))
+    usable = rates.where("rate > 0").withColumn("day", day).where("year(day) <= 9999")
+    closing = last_per_key(usable, ["day"], _RECENCY).select(
+        "day",
+        F.lead("day").over(Window.orderBy("day")).alias("next_day"),
+        F.struct("quote_id", "rate").alias("quote"),
+    )
+    by_day = closing.selectExpr(
+        "explode(sequence(day, least(next_day - 1, last_day(day)))) AS paid_on", "quote AS of_day"
+    )
+    months = "sequence(trunc(day, 'month'), trunc(coalesce(next_day, day), 'month'), INTERVAL 1 MONTH)"
+    by_month = closing.selectExpr(
+        f"explode(filter({months}, month -> month > day)) AS month", "quote AS of_month"
     )
+    last = closing.agg(F.max(F.struct("day", "quote"))).scalar()
+    quote = F.coalesce("of_day", "of_month", F.when(F.col("paid_on") > last.day, last.quote))
     return (
-        payments.select("*", day.alias("day"))
-        .join(F.broadcast(daily_rates(rates)), "day", "left")
+        payments.select("payment_id", "paid_on", "amount", period_of("paid_on").alias("month"))
+        .join(F.broadcast(by_day), "paid_on", "left")
+        .join(F.broadcast(by_month), "month", "left")
+        .withColumn("quote", quote)
+        .select("payment_id", "paid_on", "amount", "quote.*")
         .withColumn("usd", in_dollars("amount", "rate"))
-        .select("payment_id", "paid_on", "amount", "quote_id", "rate", "usd")
     )

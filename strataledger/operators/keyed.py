@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.session import materialize
+from strataledger.session import materialize, shuffle_partitions
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_048
@@ -89,10 +89,12 @@ def join_where(
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Find the values of ``key`` that are too many for one task, and the ``_salts`` each needs."""
+    return _salts(rows.groupBy(key).count(), key)
+
+
+def _salts(counts: DataFrame, key: str) -> DataFrame:
     return (
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
+        counts.where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
         .selectExpr(key, f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
@@ -114,11 +116,31 @@ def salted_lookup(
     of ``table`` are copied to each salt. Several joins on one key can share their ``hot`` keys.
     """
     key = keys[0]
-    hot = F.broadcast(hot_keys(rows, key) if hot is None else hot)
-    dealt = rows.join(hot, key, "left").selectExpr(
+    hot = hot_keys(rows, key) if hot is None else hot
+    dealt, copied = _dealt(rows, hot, key, row_id), _copied(table, hot, key)
+    return join_where(dealt, copied, [*keys, "_salt"], condition, how).drop("_salt")
+
+
+def many_to_many(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Join on a key that both sides may repeat, salting it by the number of rows that it yields.
+
+    Adaptive execution looks only at a join's input, so it neither splits such a key nor may merge
+    the partitions that it is dealt to. Both sides are read twice.
+    """
+    sides = rows.select(key, F.lit(True).alias("own")).union(table.select(key, F.lit(False)))
+    pairs = sides.groupBy(key).agg(F.expr("double(count_if(own)) * count_if(NOT own) AS count"))
+    hot = _salts(pairs, key)
+    dealt = _dealt(rows, hot, key, row_id).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+    return dealt.join(_copied(table, hot, key).hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, key: str, row_id: str) -> DataFrame:
+    return rows.join(F.broadcast(hot), key, "left").selectExpr(
         "* EXCEPT (_salts)", f"pmod(xxhash64({row_id}), coalesce(_salts, 1)) AS _salt"
     )
-    copied = table.join(hot, key, "left").selectExpr(
+
+
+def _copied(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    return table.join(F.broadcast(hot), key, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    return join_where(dealt, copied, [*keys, "_salt"], condition, how).drop("_salt")

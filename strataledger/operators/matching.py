@@ -97,10 +97,13 @@ def with_bill(payments: DataFrame, targets: DataFrame, hot: DataFrame | None = N
 def credit_to_bills(account_totals: DataFrame, targets: DataFrame) -> DataFrame:
     """Turn totals per account and period into receipts.
 
-    Targets are few beside the totals, so hashing them spares a slow sort of the long accounts.
+    Leading with a hash of the account spares a slow sort of long accounts that all begin alike.
     """
-    taken = account_totals.join(targets.hint("shuffle_hash"), "account_no").where(TAKEN)
-    return taken.drop("account_no", "periods")
+    totals, targets = (
+        rows.withColumn("account_hash", F.xxhash64("account_no")) for rows in (account_totals, targets)
+    )
+    taken = totals.join(targets, ["account_hash", "account_no"]).where(TAKEN)
+    return taken.drop("account_hash", "account_no", "periods")
 
 
 def stored_receipts(payments: DataFrame, totals: Totals = monthly_totals) -> DataFrame:

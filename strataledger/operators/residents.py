@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from strataledger.functions.numbers import whole_number
 from strataledger.functions.text import account_number, clean, email_address, person_name
-from strataledger.operators.keyed import first_per_key, lookup
+from strataledger.operators.keyed import first_per_key, lookup, many_to_many
 from strataledger.operators.screening import FILE_ORDER, typed, valid_lines, with_reason
+from strataledger.session import materialize
 
 # The roles that a person can have in a unit.
 OWNER, TENANT = "propietario", "inquilino"
 
+CONTACT = {
+    "first_name": person_name,
+    "last_name": person_name,
+    "email": email_address,
+    "phone": clean,
+}
+
 
 def screen_residents(resident_file: DataFrame) -> DataFrame:
     """Type the resident file. A line needs only a readable identity number."""
@@ -27,17 +35,18 @@ def screen_residents(resident_file: DataFrame) -> DataFrame:
 
 def accept_persons(screened: DataFrame) -> DataFrame:
     """Keep each identity number's first line, tidied; its position is the person's id."""
-    contact = [f"raw.{name}" for name in ("first_name", "last_name", "email", "phone")]
-    first = first_per_key(valid_lines(screened.select("*", *contact)), ["dni"], FILE_ORDER)
-    return first.select(
-        F.col("line_no").alias("person_id"),
-        "dni",
-        person_name("first_name").alias("first_name"),
-        person_name("last_name").alias("last_name"),
-        email_address("email").alias("email"),
-        clean("phone").alias("phone"),
-        "account_no",
-    )
+    first = first_per_key(contact_lines(screened), ["dni"], FILE_ORDER)
+    return with_tidy_contact(first).selectExpr("line_no AS person_id", "dni", *CONTACT, "account_no")
+
+
+def contact_lines(screened: DataFrame) -> DataFrame:
+    """Give the valid lines with their names and contacts as written."""
+    return valid_lines(screened.select("*", *(f"raw.{name}" for name in CONTACT)))
+
+
+def with_tidy_contact(lines: DataFrame) -> DataFrame:
+    """Repair and tidy the names and contacts."""
+    return lines.withColumns({name: tidy(name) for name, tidy in CONTACT.items()})
 
 
 def link_residents(screened: DataFrame, persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -54,8 +63,8 @@ def link_residents(screened: DataFrame, persons: DataFrame, units: DataFrame) ->
     )
     earliest = claims.groupBy("account_no", "role").agg(F.min("linked_at").alias("linked_at"))
     granted = lookup(claims, earliest, ["account_no", "role", "linked_at"])
-    holders = lookup(granted, persons.select("dni", "person_id"), ["dni"])
-    links = lookup(holders, units.select("account_no", "unit_id"), ["account_no"])
+    holders = materialize(lookup(granted, persons.select("dni", "person_id"), ["dni"]))
+    links = many_to_many(holders, units.select("account_no", "unit_id"), "account_no", "person_id")
     return links.select("person_id", "unit_id", "role", "linked_at")
 
 

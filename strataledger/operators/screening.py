@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.operators.keyed import fenced
+from strataledger.operators.keyed import fenced, join_where
 
 FILE_ORDER = ("received_at", "line_no")
 
@@ -44,5 +44,6 @@ def unused_lines(screened: DataFrame, kept: DataFrame, line_no: str = "line_no")
 
     The join is on the line number, so no number of copies of one key can skew it.
     """
-    unused = screened.join(kept.selectExpr(f"{line_no} AS line_no"), "line_no", "left_anti")
+    used = kept.selectExpr(f"{line_no} AS line_no")
+    unused = join_where(screened, used, ["line_no"], "reason IS NULL", "left_anti")
     return unused.selectExpr("raw.*", "coalesce(reason, 'repeat') AS reason")

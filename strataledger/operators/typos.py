@@ -2,14 +2,15 @@
 
 Two texts differ in one place exactly if they are equal once that place is masked. Each text is
 masked at each of its places, and an equi-join on the masks finds every such pair. Texts that
-share a mask differ in a single character, so the alphabet bounds their number.
+share a mask differ in a single character, so the alphabet bounds their number. A long name is
+masked in pieces of several characters, which keeps the work in proportion to its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataledger.functions.numbers import or_zero
@@ -19,6 +20,8 @@ from strataledger.operators.buildings import building_directory
 from strataledger.operators.keyed import union_all
 from strataledger.session import materialize
 
+NAME_PIECES = 48
+
 
 def suggest_accounts(unknown: DataFrame, units: DataFrame) -> DataFrame:
     """Pair each unknown account with every held account that differs from it in one digit."""
@@ -50,8 +53,8 @@ def suggest_buildings(files: Iterable[DataFrame], buildings: DataFrame) -> DataF
         .selectExpr("name_key AS unknown_name", "count AS lines", "xxhash64(name_key) AS name_hash")
     )
     near = (
-        _masked_names(unknown, "unknown_name", "name_hash")
-        .join(_masked_names(known, "name_key", "building_id"), "mask")
+        _masked_names(unknown, "unknown_name", "name_hash", leeway=1)
+        .join(_masked_names(known, "name_key", "building_id", leeway=0), "mask")
         .select("name_hash", "building_id")
         .distinct()
         .join(unknown, "name_hash")
@@ -65,11 +68,17 @@ def suggest_buildings(files: Iterable[DataFrame], buildings: DataFrame) -> DataF
     )
 
 
-def _masked_names(rows: DataFrame, name: str, identity: str) -> DataFrame:
-    """Mask each character, for one replaced or too many, and each gap, for one left out."""
-
-    def mask(width: int) -> Column:
-        return F.expr(f"xxhash64(left({name}, kept), substring({name}, kept + {width} + 1))")
+def _masked_names(rows: DataFrame, name: str, identity: str, leeway: int) -> DataFrame:
+    """Hash what lies before and after each piece of a name that is up to ``leeway`` longer or shorter.
 
-    places = rows.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(name))))
-    return places.select(identity, F.explode(F.array(mask(0), mask(1))).alias("mask"))
+    One edit falls into one piece of the right name, and leaves both its ends as they are.
+    """
+    sizes = f"sequence(greatest(length({name}) - {leeway}, 1), length({name}) + {leeway})"
+    before = f"left({name}, piece * size div pieces)"
+    after = f"right({name}, size - (piece + 1) * size div pieces)"
+    return (
+        rows.selectExpr("*", f"explode({sizes}) AS size")
+        .selectExpr("*", f"least(size, {NAME_PIECES}) AS pieces")
+        .selectExpr("*", "explode(sequence(0L, pieces - 1)) AS piece")
+        .selectExpr(identity, f"xxhash64(size, piece, {before}, {after}) AS mask")
+    )

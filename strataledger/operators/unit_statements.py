@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strataledger.functions.dates import FIRST_YEAR, LAST_YEAR
 from strataledger.functions.numbers import PAYMENT, PAYMENT_SUM
 from strataledger.operators.arrears import unit_history
 from strataledger.operators.keyed import salted_lookup
@@ -65,7 +66,8 @@ def allocate_oldest_first(bills: DataFrame, matched: DataFrame) -> DataFrame:
     """Trace which months' charges each payment paid off, the oldest open charge first.
 
     A unit's payments, laid end to end, cover a stretch of pesos, and so do its charges. What a
-    payment applies to a charge is the overlap of their two pieces, so no loop is needed.
+    payment applies to a charge is the overlap of their two pieces, so no loop is needed. Each
+    payment finds its first and last charge by bisection, and meets no others.
     """
     charges = (
         bills.selectExpr("unit_id", "period", "ordinary + extra + interest AS worth")
@@ -74,10 +76,10 @@ def allocate_oldest_first(bills: DataFrame, matched: DataFrame) -> DataFrame:
         .groupBy("unit_id")
         .agg(
             F.expr(
-                f"""collect_list(struct(
+                f"""sort_array(collect_list(struct(
                     period AS charge_period,
                     CAST(charged - worth AS {PAYMENT_SUM}) AS charged_before,
-                    CAST(charged AS {PAYMENT_SUM}) AS charged_after)) AS charges"""
+                    CAST(charged AS {PAYMENT_SUM}) AS charged_after))) AS charges"""
             )
         )
     )
@@ -97,8 +99,10 @@ def allocate_oldest_first(bills: DataFrame, matched: DataFrame) -> DataFrame:
     overlap = "least(paid_after, charged_after) - greatest(paid_before, charged_before)"
     return (
         salted_lookup(payments, charges, ["unit_id"], "payment_id")
-        .selectExpr("* EXCEPT (charges)", "inline(charges)")
-        .where("charged_after > paid_before AND charged_before < paid_after")
+        .transform(_count_charges, "settled", "charged_after <= paid_before")
+        .transform(_count_charges, "reached", "charged_before < paid_after")
+        .selectExpr("* EXCEPT (charges)", "inline_outer(slice(charges, settled + 1, reached - settled))")
+        .where("charge_period IS NOT NULL")
         .selectExpr(
             "payment_id",
             "charge_period",
@@ -107,3 +111,13 @@ def allocate_oldest_first(bills: DataFrame, matched: DataFrame) -> DataFrame:
             f"CAST({overlap} AS {PAYMENT}) AS applied",
         )
     )
+
+
+def _count_charges(rows: DataFrame, name: str, condition: str) -> DataFrame:
+    """Count the leading ``charges`` whose field meets a condition, by bisection."""
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range((12 * (LAST_YEAR - FIRST_YEAR + 1)).bit_length())):
+        further = f"{name} + {2**power}"
+        step = f"if(get(charges, {further} - 1).{condition}, {further}, {name})"
+        rows = rows.withColumn(name, F.expr(step))
+    return rows

@@ -78,6 +78,14 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_all_rows(shuffling):
     assert max(per_task)[0] < size / 5
 
 
+def test_a_key_that_both_sides_repeat_is_spread_although_its_input_is_small(spark):
+    rows = spark.range(1_100).selectExpr("id", "if(id < 1000, 0, id) AS key")
+    table = rows.withColumnRenamed("id", "other")
+    joined = keyed.many_to_many(rows, table, "key", "id")
+    per_task = [count for count, in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 1_000_100 and max(per_task) < 300_000
+
+
 def test_lookup_lets_spark_split_a_hot_key(shuffling):
     shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
