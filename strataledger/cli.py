@@ -16,13 +16,25 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from strataledger.jobs import billing, close, costs, imports, protection, upkeep
+from strataledger.jobs import (
+    billing,
+    close,
+    costs,
+    folders,
+    imports,
+    month_end,
+    protection,
+    publishing,
+    upkeep,
+)
 from strataledger.plans.catalog import QUERIES, public_functions
 from strataledger.session import get_session
 from strataledger.sources.ledger import Ledger, LedgerError
 from strataledger.streaming import commands as stream_commands
 
-JOBS = public_functions(imports, costs, billing, protection, close, upkeep)
+JOBS = public_functions(
+    imports, folders, costs, billing, protection, close, month_end, publishing, upkeep
+)
 STREAMS = public_functions(stream_commands)
 
 _READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}

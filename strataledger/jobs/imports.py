@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strataledger.functions.numbers import or_zero, whole_number
+from strataledger.functions.numbers import whole_number
+from strataledger.jobs import payment_ids
 from strataledger.jobs.loading import LoadReport, finish_load
+from strataledger.jobs.periods import store_reports
 from strataledger.operators import (
     accounts,
     buildings,
@@ -19,8 +21,9 @@ from strataledger.operators import (
     suppliers,
     units,
 )
+from strataledger.operators.keyed import key_set, last_per_key
 from strataledger.operators.matching import unassigned
-from strataledger.operators.screening import FILE_ORDER, invalid_lines, unused_lines
+from strataledger.operators.screening import FILE_ORDER, invalid_lines, unused_lines, valid_lines
 from strataledger.session import materialize
 from strataledger.sources import feeds, tables
 from strataledger.sources.ledger import Ledger
@@ -77,6 +80,15 @@ def import_unit_accounts(ledger: Ledger, source: Source) -> LoadReport:
         return finish_load(ledger, feeds.ACCOUNT_FILE, changed, refused)
 
 
+def import_accounts_with_history(ledger: Ledger, source: Source) -> LoadReport:
+    """Merge account deliveries into the units, and into their history."""
+    with ledger.transaction():
+        lines = receive(ledger, feeds.ACCOUNT_FILE, source)
+        report = import_unit_accounts(ledger, lines)
+        update_account_history(ledger, lines)
+        return report
+
+
 def import_residents(ledger: Ledger, source: Source) -> LoadReport:
     """Load new persons together with their links; a unit's role that is filled stays filled."""
     with ledger.transaction():
@@ -94,11 +106,17 @@ def import_payments(ledger: Ledger, source: Source) -> LoadReport:
     with ledger.transaction():
         raw = receive(ledger, feeds.PAYMENT_FILE, source)
         screened = payments.screen_payments(raw)
-        ids = raw.select(whole_number("payment_id").alias("payment_id"))
-        known = ledger.read_range(tables.PAYMENTS, ids)
-        new = payments.accept_payments(screened).join(known, "payment_id", "left_anti")
-        stored = ledger.append(tables.PAYMENTS, unassigned(new))
-        kept = ledger.read_range(tables.PAYMENTS, raw.select("line_no"))
+        accepted = unassigned(payments.accept_payments(screened))
+        if ledger.is_empty(tables.PAYMENTS):
+            stored = ledger.append(tables.PAYMENTS, accepted)
+            kept = ledger.read(tables.PAYMENTS)
+        else:
+            ids = key_set(raw.select(whole_number("payment_id").alias("payment_id")), ["payment_id"])
+            known = payment_ids.stored_among(ledger, ids)
+            new = materialize(accepted.join(known, "payment_id", "left_anti"))
+            stored = ledger.append(tables.PAYMENTS, new)
+            ledger.append(tables.PAYMENT_IDS, new)
+            kept = known.select("line_no").union(new.select("line_no"))
         refused = unused_lines(screened, kept)
         return finish_load(ledger, feeds.PAYMENT_FILE, stored, refused)
 
@@ -106,7 +124,7 @@ def import_payments(ledger: Ledger, source: Source) -> LoadReport:
 def import_monthly_costs(ledger: Ledger, source: Source, year: int | None = None) -> LoadReport:
     """Open the periods of the monthly cost JSON and store their numbered cost lines.
 
-    The files give no year: it is ``year``, or else the one in each file's name. A period that is
+    The files give no year: it is ``year``, or else the one in each file's path. A period that is
     already stored stays as it is, and invoice numbers go on from the last one stored.
     """
     with ledger.transaction():
@@ -116,11 +134,8 @@ def import_monthly_costs(ledger: Ledger, source: Source, year: int | None = None
         reports = materialize(
             costs.accept_reports(screened).join(known, list(costs.BUILDING_PERIOD), "left_anti")
         )
-        opened = ledger.append(tables.PERIODS, costs.opened_periods(reports))
-        last_invoice_no = ledger.read(tables.COST_LINES).agg(F.max("invoice_no")).scalar()
-        lines = costs.invoiced_cost_lines(reports, or_zero(last_invoice_no))
-        ledger.append(tables.COST_LINES, lines.withColumn("supplier_id", F.lit(None)))
-        refused = unused_lines(screened, ledger.read(tables.PERIODS))
+        opened = store_reports(ledger, reports)
+        refused = unused_lines(screened, known.select("line_no").union(reports.select("line_no")))
         return finish_load(ledger, feeds.COST_FILE, opened, refused)
 
 
@@ -137,13 +152,19 @@ def import_fx_quotes(ledger: Ledger, source: Source) -> int:
     """Store the rate of each new answer of the exchange-rate service; a bad one gives 0.00."""
     with ledger.transaction():
         rates = fx.parse_rates(receive(ledger, feeds.FX_QUOTES, source))
-        return ledger.insert_absent(tables.FX_RATES, rates)
+        return ledger.insert_absent(tables.FX_RATES, last_per_key(rates, ["quote_id"], ["rate"]))
 
 
-def rebuild_account_history(ledger: Ledger, source: Source) -> int:
-    """Write each unit's account versions anew from all account deliveries."""
+def update_account_history(ledger: Ledger, source: Source) -> int:
+    """Take account deliveries into the units' history, in any order; return its number of rows."""
     with ledger.transaction():
         raw = receive(ledger, feeds.ACCOUNT_FILE, source)
         screened = accounts.screen_accounts(raw, ledger.read(tables.BUILDINGS))
-        versions = accounts.account_versions(ledger.read(tables.UNITS), screened)
+        ledger.insert_absent(tables.ACCOUNT_LINES, valid_lines(screened))
+        sources = [ledger.revision(table) for table in (tables.ACCOUNT_LINES, tables.UNITS)]
+        if ledger.properties.get("account_history") == sources:
+            return ledger.read(tables.ACCOUNT_HISTORY).count()
+        ledger.properties["account_history"] = sources
+        lines = ledger.read(tables.ACCOUNT_LINES)
+        versions = accounts.account_versions(ledger.read(tables.UNITS), lines)
         return ledger.replace(tables.ACCOUNT_HISTORY, versions)

@@ -20,8 +20,15 @@ class LoadReport(NamedTuple):
     refused: int
 
 
+def quarantine(ledger: Ledger, feed: feeds.Feed, refused: DataFrame) -> int:
+    """Store refused lines, each once. Those of a landed feed have no file."""
+    table = tables.quarantine(feed)
+    complete = refused.unionByName(table.empty(ledger.spark), allowMissingColumns=True)
+    return ledger.insert_absent(table, complete)
+
+
 def finish_load(ledger: Ledger, feed: feeds.Feed, stored: int, refused: DataFrame) -> LoadReport:
-    """Quarantine a load's refused lines, each once, and report on the load."""
-    report = LoadReport(stored, ledger.insert_absent(tables.quarantine(feed), refused))
+    """Quarantine a load's refused lines, and report on the load."""
+    report = LoadReport(stored, quarantine(ledger, feed, refused))
     log.info("%s: %d rows stored, %d lines quarantined", feed.name, *report)
     return report

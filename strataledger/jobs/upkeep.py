@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strataledger.sources.ledger import Ledger
+from strataledger.sources.ledger import Ledger, LedgerError
 
 
 def show_table(ledger: Ledger, table: str) -> DataFrame:
     """Give any stored table by its name, such as bills or quarantine_payment_file."""
-    return ledger.read(ledger.stored_table(table))
-
-
-def compact_table(ledger: Ledger, table: str) -> None:
-    """Write a table anew as one part, which speeds up reading after many small changes."""
-    ledger.compact(ledger.stored_table(table))
+    if table not in ledger.tables:
+        raise LedgerError(f"There is no table {table}, only {', '.join(ledger.tables)}.")
+    return ledger.read(ledger.tables[table])
 
 
 def list_superseded_folders(ledger: Ledger) -> list[str]:

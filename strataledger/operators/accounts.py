@@ -69,12 +69,12 @@ def unheld(rows: DataFrame, units: DataFrame) -> DataFrame:
     return lookup(rows, account_holders(units).select("account_no"), ["account_no"], "left_anti")
 
 
-def account_versions(units: DataFrame, screened: DataFrame) -> DataFrame:
+def account_versions(units: DataFrame, valid: DataFrame) -> DataFrame:
     """Give each unit's accounts as numbered versions, valid from one change to the next.
 
     The windows see one row per place and delivery, however often a line was sent.
     """
-    delivered = last_per_key(valid_lines(screened), [*PLACE, "received_at"], ["line_no"])
+    delivered = last_per_key(valid, [*PLACE, "received_at"], ["line_no"])
     in_time = Window.partitionBy(*PLACE).orderBy("received_at")
     changes = delivered.withColumn("before", F.lag("account_no").over(in_time)).where(
         "account_no IS DISTINCT FROM before"

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataledger.functions.numbers import PAYMENT_SUM, payment_sum
+from strataledger.functions.numbers import PAYMENT_SUM, or_zero, payment_sum
 from strataledger.operators.costs import BUILDING_PERIOD
+from strataledger.operators.crosstabs import DOOR_COLUMNS
 from strataledger.operators.keyed import lookup
 from strataledger.operators.payments import monthly_totals
 from strataledger.operators.residents import OWNER
 from strataledger.operators.statement import building_income
+from strataledger.session import materialize
 
 # What keeps an active unit from being charged, from paying, or from being reached.
 OBSTACLES = {
@@ -48,22 +50,39 @@ def billing_obstacles(
     )
 
 
-def shared_accounts(payments: DataFrame, units: DataFrame) -> DataFrame:
-    """List the accounts that several units hold, with the money that income reports count again."""
-    shared = (
+def shared_accounts(payments: DataFrame, units: DataFrame, periods: DataFrame) -> DataFrame:
+    """List the accounts that several units hold, with the money that each report counts again.
+
+    The statement counts a payment once for each holder whose building has that month's period, and
+    the cross-table once for each holder behind a door that it shows. All but the first are excess.
+    """
+    holders = materialize(
         units.where("account_no IS NOT NULL")
-        .groupBy("account_no")
-        .agg(F.count("*").alias("units"), F.count_distinct("building_id").alias("buildings"))
+        .groupBy("account_no", "building_id")
+        .agg(F.count("*").alias("units"), F.count_if(F.col("door").isin(*DOOR_COLUMNS)).alias("shown"))
+    )
+    shared = (
+        holders.groupBy("account_no")
+        .agg(*map(F.expr, ["sum(units) AS units", "count(*) AS buildings", "sum(shown) AS shown"]))
         .where("units > 1")
     )
-    paid = (
-        payments.where("paid_on IS NOT NULL")
-        .groupBy("account_no")
-        .agg(F.count("*").alias("payments"), payment_sum("amount").alias("amount"))
+    stated = (
+        lookup(holders, shared.select("account_no"), ["account_no"])
+        .join(periods.select(*BUILDING_PERIOD), "building_id")
+        .groupBy("account_no", "period")
+        .agg(F.sum("units").alias("stated"))
+    )
+    paid = monthly_totals(payments, "account_no").join(stated, ["account_no", "period"], "left")
+    return (
+        shared.join(paid, "account_no", "left")
+        .groupBy("account_no", "units", "buildings")
+        .agg(
+            or_zero(F.sum("payments")).alias("payments"),
+            payment_sum("amount").alias("amount"),
+            payment_sum(F.expr("amount * greatest(stated - 1, 0)")).alias("statement_excess"),
+            payment_sum(F.expr("amount * greatest(shown - 1, 0)")).alias("crosstab_excess"),
+        )
     )
-    counted_again = F.expr(f"CAST(amount * (units - 1) AS {PAYMENT_SUM})")
-    accounts = shared.join(paid, "account_no", "left").fillna(0)
-    return accounts.withColumn("counted_again", counted_again)
 
 
 def income_reconciliation(

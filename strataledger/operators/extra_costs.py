@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataledger.functions.dates import named_period
-from strataledger.functions.numbers import money, or_zero
+from strataledger.functions.numbers import money
 from strataledger.functions.text import clean, fold_case
 from strataledger.operators.buildings import with_building
 from strataledger.operators.costs import BUILDING_PERIOD
@@ -57,9 +57,10 @@ def with_invoice_numbers(
     return numbered.withColumn("invoice_no", F.col("invoice_no") + last_invoice_no)
 
 
-def add_to_periods(periods: DataFrame, postings: DataFrame) -> DataFrame:
-    """Raise each period's ``extra`` and ``total`` by ``posted``, which is null without postings."""
+def with_extra_costs(periods: DataFrame, postings: DataFrame) -> DataFrame:
+    """Set each period's ``extra`` and ``total`` by all its postings; ``changed`` marks the news."""
     posted = postings.groupBy(*BUILDING_PERIOD).agg(F.sum("amount").alias("posted"))
+    extra = money("posted")
     return periods.join(posted, list(BUILDING_PERIOD), "left").withColumns(
-        {name: money(F.col(name) + or_zero("posted")) for name in ("extra", "total")}
+        {"changed": extra != F.col("extra"), "extra": extra, "total": money(extra + F.col("ordinary"))}
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataledger.functions.dates import within
 from strataledger.operators import (
     accounts,
     billing,
@@ -23,6 +25,7 @@ from strataledger.operators import (
     suppliers,
     units,
 )
+from strataledger.operators.keyed import restrict
 from strataledger.operators.matching import Totals
 from strataledger.operators.payments import daily_totals, monthly_totals
 from strataledger.operators.screening import valid_lines
@@ -105,7 +108,7 @@ class RawBooks:
 
     @cached_property
     def account_history(self) -> DataFrame:
-        return accounts.account_versions(self.bare_units, self.screened_accounts)
+        return accounts.account_versions(self.bare_units, valid_lines(self.screened_accounts))
 
     @cached_property
     def screened_residents(self) -> DataFrame:
@@ -168,7 +171,7 @@ class RawBooks:
     @cached_property
     def periods(self) -> DataFrame:
         postings = valid_lines(self.screened_postings)
-        posted = extra_costs.add_to_periods(self.opened_periods, postings)
+        posted = extra_costs.with_extra_costs(self.opened_periods, postings)
         return posted.select(*tables.PERIODS.columns)
 
     @cached_property
@@ -230,6 +233,10 @@ class RawBooks:
         """Return the bills, each with its receipts and what is outstanding."""
         return billing.roll_forward(self.scheduled_units, self.receipts(totals))
 
+    def collections(self, building: int | None, start: date | None, end: date | None) -> DataFrame:
+        """Return a building's bills with daily receipts. Each takes all earlier ones to derive."""
+        return restrict(self.paid_bills(daily_totals), building_id=building)
+
 
 def _stored(table: Table) -> cached_property:
     def read(books: StoredBooks) -> DataFrame:
@@ -282,6 +289,17 @@ class StoredBooks:
         """Return the bills, each with its receipts and what is outstanding."""
         return billing.with_receipts(self.bills, self.receipts(totals))
 
+    def collections(self, building: int | None, start: date | None, end: date | None) -> DataFrame:
+        """Return a building's bills with their daily receipts, reading only the given days."""
+        first, last = str((start or date.min).replace(day=1)), str(end or date.max)
+        months = [name for name in self.ledger.partitions(tables.BILLS) if first <= name <= last]
+        bills, paid = (
+            restrict(self.ledger.read(table, months), building_id=building)
+            for table in (tables.BILLS, tables.PAYMENTS)
+        )
+        receipts = matching.stored_receipts(paid.where(within("paid_on", start, end)), daily_totals)
+        return billing.with_receipts(bills, receipts)
+
 
 Books = RawBooks | StoredBooks
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataledger.jobs import imports
+from strataledger.jobs.loading import quarantine
 from strataledger.operators.accounts import refused_accounts
 from strataledger.operators.fx import with_current_mark
 from strataledger.operators.keyed import union_all
@@ -55,7 +56,7 @@ def account_history(spark: SparkSession, folder: str) -> DataFrame:
     ledger = books.scratch_ledger(
         {tables.BUILDINGS: books.buildings, tables.UNITS: books.bare_units}
     )
-    imports.rebuild_account_history(ledger, books.path(feeds.ACCOUNT_FILE))
+    imports.update_account_history(ledger, books.path(feeds.ACCOUNT_FILE))
     return ledger.read(tables.ACCOUNT_HISTORY)
 
 
@@ -101,7 +102,10 @@ def import_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_fx_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the exchange-rate service's answers into rates, and mark the one that reports use."""
-    return with_current_mark(open_books(spark, folder).rates)
+    books = RawBooks(spark, folder)
+    ledger = books.scratch_ledger()
+    imports.import_fx_quotes(ledger, books.path(feeds.FX_QUOTES))
+    return with_current_mark(ledger.read(tables.FX_RATES))
 
 
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +121,7 @@ def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
         feeds.SUPPLIER_SHEET: invalid_lines(books.screened_suppliers),
     }
     ledger = books.scratch_ledger()
-    writes = [partial(ledger.append, tables.quarantine(feed), refused[feed]) for feed in refused]
+    writes = [partial(quarantine, ledger, feed, lines) for feed, lines in refused.items()]
     with ledger.transaction():
         concurrently(spark, writes)
     return union_all(

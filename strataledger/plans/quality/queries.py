@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataledger.operators import book_checks, quality, typos
+from strataledger.operators import book_checks, corrections, quality, typos
 from strataledger.operators.matching import periods_with_run
 from strataledger.plans.books import RawBooks, open_books
 from strataledger.sources import feeds
@@ -36,6 +36,19 @@ def doubtful_cost_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.doubtful_amounts(RawBooks(spark, folder).screened_costs)
 
 
+def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """List the changed values that the imports ignore, because an earlier line has the same key."""
+    books = RawBooks(spark, folder)
+    books.keep("buildings")
+    return corrections.ignored_corrections(
+        books.screened_buildings,
+        books.screened_units,
+        books.screened_residents,
+        books.screened_payments,
+        books.screened_costs,
+    )
+
+
 def building_share_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check each building's units against its declared count and area, and their shares."""
     books = open_books(spark, folder)
@@ -58,7 +71,7 @@ def billing_obstacles(spark: SparkSession, folder: str) -> DataFrame:
 def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """List the accounts that serve several units, and by how much each inflates reported income."""
     books = open_books(spark, folder)
-    return book_checks.shared_accounts(books.payments, books.units)
+    return book_checks.shared_accounts(books.payments, books.units, books.opened_periods)
 
 
 def income_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataledger.functions.dates import MONTH_NAMES, month_number, within, within_year
+from strataledger.jobs import close, publishing
 from strataledger.operators import cash_flow, crosstabs, documents, rankings
 from strataledger.operators.keyed import restrict
-from strataledger.operators.payments import daily_totals
-from strataledger.plans.books import Books, open_books
+from strataledger.plans.books import Books, RawBooks, open_books
 from strataledger.session import materialize
+from strataledger.sources.files import scratch_folder
 from strataledger.sources.publish import write_sheet, write_xml
 
 
@@ -24,8 +26,8 @@ def weekly_cash_flow(
     end: date | None = None,
 ) -> DataFrame:
     """Report weekly collections, ordinary and extraordinary, with average and running total."""
-    bills = open_books(spark, folder).paid_bills(daily_totals)
-    return cash_flow.weekly_cash_flow(restrict(bills, building_id=building), start, end)
+    bills = open_books(spark, folder).collections(building, start, end)
+    return cash_flow.weekly_cash_flow(bills, start, end)
 
 
 def monthly_crosstab(
@@ -145,6 +147,7 @@ def top_debtors(
 ) -> DataFrame:
     """Name the three owners with the largest summed debt, with their contact details."""
     books = open_books(spark, folder)
+    books.keep("units", "schedule", "screened_residents")
     bills = restrict(books.bills, building_id=building)
     if floor is not None:
         bills = bills.join(_units(books, building, floor), "unit_id", "left_semi")
@@ -166,6 +169,19 @@ def payment_intervals(
     return cash_flow.payment_intervals(matched, charges, books.units, books.buildings)
 
 
+def publish_reports(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    month: str = "enero",
+    year: int = 2026,
+) -> DataFrame:
+    """Load and close the books, publish every building's reports, and give their control totals."""
+    ledger = RawBooks(spark, folder).scratch_ledger()
+    close.full_load_and_close(ledger, folder, secrets.token_urlsafe(), month, year)
+    return publishing.publish_reports(ledger, output or scratch_folder(spark, "reports"))
+
+
 def _units(books: Books, building: int | None, floor: str | None = None) -> DataFrame:
     floor_code = None if floor is None else str(floor).strip(" ").upper()
     return restrict(books.units, building_id=building, floor_code=floor_code)

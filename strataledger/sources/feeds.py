@@ -24,6 +24,10 @@ class Feed:
     ``fields`` are written in the delivered files. ``stamps`` describe the delivery: a row's
     position, its file's arrival and the year given with the file. A feed that has been landed
     as Parquet holds both as columns.
+
+    ``marks`` are date fields whose presence counts, whatever is written in them. A line that is cut
+    off is kept if its ``salvaged`` fields can still be read. A file with the content of an earlier
+    one is a copy, unless the feed ``counts_when_resent`` at another time.
     """
 
     name: str
@@ -34,6 +38,9 @@ class Feed:
     json_keys: dict[str, str] = field(default_factory=dict)
     code_page: str | None = None
     is_bulky: bool = False
+    marks: tuple[str, ...] = ()
+    salvaged: tuple[str, ...] = ()
+    counts_when_resent: bool = False
 
     @property
     def columns(self) -> dict[str, str]:
@@ -53,6 +60,7 @@ BUILDING_SHEET = Feed(
     _NUMBERED,
     "csv",
     _SPREADSHEET,
+    marks=("closed_on",),
 )
 
 UNIT_FILE = Feed(
@@ -63,6 +71,7 @@ UNIT_FILE = Feed(
     _NUMBERED,
     "csv",
     _CSV | {"sep": "\t", "encoding": "UTF-8"},
+    marks=("closed_on",),
 )
 
 ACCOUNT_FILE = Feed(
@@ -71,6 +80,7 @@ ACCOUNT_FILE = Feed(
     _DELIVERED,
     "csv",
     _CSV | {"sep": "|"},
+    counts_when_resent=True,
 )
 
 RESIDENT_FILE = Feed(
@@ -155,7 +165,8 @@ FX_QUOTES = Feed(
     {"quote_id": "bigint", "fetched_at": "timestamp", "body": "string"},
     {},
     "json",
-    {"mode": "DROPMALFORMED"},
+    {"mode": "PERMISSIVE"},
+    salvaged=("quote_id", "fetched_at"),
 )
 
 # The feeds that arrive as lines of text and are checked line by line.

@@ -29,10 +29,19 @@ class Folder:
         """Return the full path of an entry."""
         return f"{self.path}/{name}"
 
-    def last_name(self, pattern: str) -> str | None:
-        """Return the name that sorts last among the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._entry(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def has(self, pattern: str) -> bool:
+        """Tell whether any entry matches a glob pattern."""
+        return bool(self._fs.globStatus(self._entry(pattern)))
+
+    def last_number(self, template: str, known: int = 0) -> int:
+        """Return the last of the entries that are numbered from 1 without gaps, listing none."""
+        step = 1
+        while step:
+            if self._fs.exists(self._entry(template.format(known + step))):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        return known
 
     def names(self, pattern: str) -> list[str]:
         """Return the sorted names of the entries that match a glob pattern."""
@@ -53,12 +62,17 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all; refuse a name that is taken."""
-        draft, final = self.new_name(".draft"), self._entry(name)
+        draft = self.new_name(".draft")
         stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give its final name to what was written under ``new_name``; refuse one that is taken."""
+        final = self._entry(name)
         if self._fs.exists(final) or not self._fs.rename(self._entry(draft), final):
             self.discard(draft)
             raise FileExistsError(self.path_of(name))
@@ -69,10 +83,11 @@ class Folder:
         self._own_names.add(name)
         return name
 
-    def discard(self, name: str) -> None:
-        """Remove what was written under a name from ``new_name``."""
-        self._own_names.remove(name)
-        self._fs.delete(self._entry(name), True)
+    def discard(self, *names: str) -> None:
+        """Remove what was written under names from ``new_name``."""
+        for name in names:
+            self._own_names.remove(name)
+            self._fs.delete(self._entry(name), True)
 
     def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))

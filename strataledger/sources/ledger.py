@@ -1,31 +1,29 @@
-"""The stored ledger: plain Parquet folders, and a commit file that says which ones count.
+"""The stored ledger: partitioned Parquet folders, and a commit file that says which ones count.
 
-Jobs must change several tables all or not at all, and Parquet alone cannot promise that. So
-every write goes to a new folder, called a part, and a transaction ends by publishing one small
-file that lists each table's parts. A job that stops earlier has changed nothing.
-
-A part either adds rows or is a *patch*, whose rows replace those of the same key in earlier
-parts. A small change to a large table thus writes only the changed rows.
+Jobs must change several tables all or not at all, and Parquet alone cannot promise that. So every
+write goes to a new folder, and a transaction ends by publishing one small file that lists the
+folders of each partition. A change swaps the partitions that it touches and leaves the others.
 """
 
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strataledger.operators.keyed import key_set
+from strataledger.session import materialize
 from strataledger.sources.feeds import ddl
 from strataledger.sources.files import UNIQUE_SUFFIX, Folder
-from strataledger.sources.tables import Table
+from strataledger.sources.tables import Partitioning, Table
 
-# Reading has to look past every patch, so a table is written anew once it has more patches than
-# this, or once they hold more than this share of its stored rows.
-MAX_PATCHES = 16
-MAX_PATCHED_SHARE = 0.5
+# A partition that has been appended to so often is written anew with the next rows.
+MAX_FOLDERS = 64
 
 
 class LedgerError(RuntimeError):
@@ -45,10 +43,10 @@ class Ledger:
     def __init__(
         self, spark: SparkSession, path: str, initial: Mapping[Table, DataFrame] | None = None
     ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        self.spark, self.folder, self.version = spark, Folder(spark, path), 0
         self._commits = Folder(spark, self.folder.path_of("_commits"))
         self._initial = {table.name: rows for table, rows in (initial or {}).items()}
+        self._state = {"tables": {}, "properties": {}}
         self._uncommitted: list[str] | None = None
         self._load()
 
@@ -67,7 +65,7 @@ class Ledger:
         try:
             yield
         except BaseException:
-            self._discard(written)
+            self.folder.discard(*written)
             raise
         finally:
             after, self._state, self._uncommitted = self._state, before, None
@@ -79,67 +77,60 @@ class Ledger:
         """Small JSON values; changes made inside a transaction are committed with the tables."""
         return self._state["properties"]
 
-    def read(self, table: Table) -> DataFrame:
-        """Return the table as it is now, including the changes of the open transaction."""
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables as they are stored, by name."""
+        return {
+            name: Table(name, tuple(table["key"]), table["columns"], Partitioning(*table["by"]))
+            for name, table in self._state["tables"].items()
+        }
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the table, or the named partitions, with the changes of the open transaction."""
+        by = table.partitioning
         if self._is_initial(table):
-            return self._initial[table.name]
-        parts = self._parts(table)
-        if not parts:
+            rows = self._initial[table.name]
+            return rows if partitions is None else rows.where(by.holds(partitions))
+        if not (folders := self._folders(table, partitions)):
             return table.empty(self.spark)
-        rows = self._scan(table, parts)
-        if patches := [part for part in parts if part["patch"]]:
-            same_key = " AND ".join(f"stored.{name} = patch.{name}" for name in table.key)
-            superseded = F.expr(f"{same_key} AND stored._part < patch._part")
-            rows = (
-                rows.alias("stored")
-                .join(self._scan(table, patches).alias("patch"), superseded, "left_anti")
-                .where("NOT _removed")
-            )
-        return rows.drop("_part", "_removed")
+        reader = self.spark.read.schema(ddl(table.stored_columns | {"write": "string"}))
+        paths = map(self.folder.path_of, folders)
+        rows = reader.option("basePath", self.folder.path_of(table.name)).parquet(*paths)
+        if partitions is not None:
+            rows = rows.where(by.holds(partitions, stored=True))
+        return rows.select(*table.columns)
 
-    def read_range(self, table: Table, values: DataFrame) -> DataFrame:
-        """Read the rows between the lowest and highest of ``values``, a column of the table.
-
-        Ids rise with time, so before a join with a new delivery this skips the older files unread.
-        The bounds are fetched first, because only literals reach the Parquet reader.
-        """
-        if self.is_empty(table):
-            return self.read(table)
-        (column,) = values.columns
-        lowest, highest = values.agg(F.min(column), F.max(column)).first()
-        return self.read(table).where(F.col(column).between(lowest, highest))
-
-    def stored_table(self, name: str) -> Table:
-        """Describe a table as it is stored."""
-        if name not in self._state["tables"]:
-            raise LedgerError(f"There is no table {name}, only {', '.join(self._state['tables'])}.")
-        stored = self._state["tables"][name]
-        return Table(name, tuple(stored["key"]), stored["columns"])
+    def partitions(self, table: Table) -> list[str] | None:
+        """Name the partitions that hold rows; None if the table is still only an initial one."""
+        return None if self._is_initial(table) else list(self._layout(table))
 
     def is_empty(self, table: Table) -> bool:
-        """Tell, without reading any data, whether the table has never been given a row."""
-        return not self._is_initial(table) and not self._parts(table)
+        """Tell, without reading any data, whether the table has no rows."""
+        return self.partitions(table) == []
 
-    def revision(self, table: Table) -> str | None:
-        """Return a token that changes whenever the table does."""
-        parts = self._parts(table)
-        return parts[-1]["folder"] if parts else None
-
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
-        with self.transaction():
-            self.clear(table)
-            return self._add_part(table, rows)
+    def revision(self, table: Table, partitions: Collection[str] | None = None) -> str:
+        """Return a token that changes whenever the table, or one of the named partitions, does."""
+        return hashlib.sha256(str(self._folders(table, partitions)).encode()).hexdigest()[:16]
 
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         with self.transaction():
-            self._set_parts(table, [])
+            self._set_layout(table, {})
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and return their number."""
+        with self.transaction():
+            return self._write(table, rows, {})
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows whose keys are new, and return their number."""
         with self.transaction():
-            return self._add_part(table, rows)
+            if self._is_initial(table):
+                self.replace(table, self.read(table))
+            count = self._write(table, rows, self._layout(table))
+            if full := [name for name, own in self._layout(table).items() if len(own) > MAX_FOLDERS]:
+                self._write(table, self.read(table, full), self._layout(table, without=full))
+            return count
 
     def insert_absent(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> int:
         """Add the rows whose ``key`` (by default the table's) is not stored; return how many."""
@@ -148,138 +139,125 @@ class Ledger:
         same_key = F.expr(" AND ".join(f"{name} <=> _stored_{name}" for name in key))
         return self.append(table, rows.join(stored, same_key, "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> int:
-        """Insert or replace rows by key, and return their number.
+    def upsert(self, table: Table, rows: DataFrame, removed: str = "false") -> int:
+        """Insert or replace rows by key, in their own partitions only; return their number.
 
-        A row for which ``removed`` holds deletes its key instead.
+        A row that meets the SQL condition ``removed`` deletes its key instead. To move a key to
+        another partition, give its old row as removed beside the new one.
         """
         with self.transaction():
             if self.is_empty(table):
-                return self._add_part(table, rows if removed is None else rows.where(~removed))
-            count = self._add_part(table, rows, patch=True, removed=removed)
-            if _is_due_for_compaction(self._parts(table)):
-                self.compact(table)
-            return count
+                return self.append(table, rows.where(f"NOT ({removed})"))
+            rows = materialize(table.conform(rows, f"{removed} AS _removed"))
+            counts = table.partitioning.counts(rows)
+            if counts:
+                touched = None if self._is_initial(table) else list(counts)
+                stored = self.read(table, touched)
+                kept = stored.join(key_set(rows, table.key), list(table.key), "left_anti")
+                merged = kept.unionByName(rows.where("NOT _removed").select(*table.columns))
+                self._write(table, merged, self._layout(table, without=counts))
+            return sum(counts.values())
 
     def update(
         self,
         table: Table,
         revise: Callable[[DataFrame], DataFrame],
         where: str = "true",
+        partitions: Collection[str] | None = None,
         rewrite: bool = False,
     ) -> int:
-        """Pass the rows that meet ``where`` through ``revise``; return how many it changed.
+        """Pass the partitions' rows that meet ``where`` through ``revise``; count what it changes.
 
         ``revise`` keeps all its rows and marks those that differ in a column ``changed``. Only
-        these are written, unless ``rewrite`` says that most of the table is expected to change.
+        partitions with such rows are written, unless ``rewrite`` says that all will have some.
         """
         with self.transaction():
-            rows = self.read(table)
-            revised = revise(rows.where(where))
             if not rewrite and not self._is_initial(table):
+                revised = revise(self.read(table, partitions).where(where))
                 return self.upsert(table, revised.where("changed"))
+            rows = self.read(table)
             others = rows.where(f"({where}) IS NOT TRUE")
-            self.clear(table)
-            whole = revised.unionByName(others, allowMissingColumns=True)
-            return self._add_part(table, whole, counted="changed")
+            whole = revise(rows.where(where)).unionByName(others, allowMissingColumns=True)
+            return self._write(table, whole, {}, counted="changed")
 
-    def compact(self, table: Table) -> None:
-        """Write the table anew as a single part."""
-        with self.transaction():
-            self.replace(table, self.read(table))
+    def folders(self, table: Table) -> list[str]:
+        """List the folders that make up a table."""
+        return [self.folder.path_of(name) for name in self._folders(table)]
 
     def superseded_folders(self) -> list[str]:
-        """List the parts that no longer count, or that a killed job left behind.
+        """List the folders that no longer count, or that a killed job left behind.
 
         They are kept for readers of earlier commits; removing them is left to the operator.
         """
-        tables = self._state["tables"].values()
-        live = {part["folder"] for stored in tables for part in stored["parts"]}
-        found = (
-            f"{table}/{part}"
-            for table in self.folder.names("*")
-            for part in self.folder.names(f"{table}/part-{UNIQUE_SUFFIX}")
-        )
-        return [self.folder.path_of(part) for part in found if part not in live]
+        live = {name for table in self.tables.values() for name in self._folders(table)}
+        partly_live = {name.rpartition("/")[0] for name in live}
+        found = []
+        for table in self.folder.names("*"):
+            for write in self.folder.names(f"{table}/write=id-{UNIQUE_SUFFIX}"):
+                write = f"{table}/{write}"
+                inner = self.folder.names(f"{write}/*=*") if write in partly_live else []
+                found += [f"{write}/{name}" for name in inner] or [write]
+        return [self.folder.path_of(name) for name in found if name not in live]
 
     def _is_initial(self, table: Table) -> bool:
         return table.name in self._initial and table.name not in self._state["tables"]
 
-    def _parts(self, table: Table) -> list[dict]:
-        stored = self._state["tables"].get(table.name, {"columns": table.columns, "parts": []})
+    def _layout(self, table: Table, without: Collection[str] = ()) -> dict[str, list[str]]:
+        """Return the folders of each partition."""
+        stored = self._state["tables"].get(table.name, {"columns": table.columns, "layout": {}})
         if stored["columns"] != table.columns:
             raise LedgerError(
                 f"Table {table.name} is stored with the columns {', '.join(stored['columns'])}."
                 " If these are encrypted, decrypt the ledger first."
             )
-        return stored["parts"]
+        return {name: own for name, own in stored["layout"].items() if name not in without}
 
-    def _set_parts(self, table: Table, parts: list[dict]) -> None:
-        stored = {"key": list(table.key), "columns": table.columns, "parts": parts}
-        self._state["tables"][table.name] = stored
+    def _set_layout(self, table: Table, layout: dict[str, list[str]]) -> None:
+        shape = {"key": list(table.key), "columns": table.columns, "by": list(table.partitioning)}
+        self._state["tables"][table.name] = shape | {"layout": dict(sorted(layout.items()))}
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        schema = ddl(table.columns | {"_part": "int", "_removed": "boolean"})
-        folders = (self.folder.path_of(part["folder"]) for part in parts)
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        layout = self._layout(table)
+        wanted = layout if partitions is None else partitions
+        return [folder for name in wanted for folder in layout.get(name, [])]
 
-    def _add_part(
-        self,
-        table: Table,
-        rows: DataFrame,
-        patch: bool = False,
-        removed: Column | None = None,
-        counted: str = "true",
+    def _write(
+        self, table: Table, rows: DataFrame, layout: dict[str, list[str]], counted: str = "true"
     ) -> int:
-        """Write ``rows`` as the table's next part; count those that meet ``counted`` on the way."""
-        if self._is_initial(table):
-            self.compact(table)
-        parts = self._parts(table)
-        name = self.folder.new_name(f"{table.name}/part")
-        self._uncommitted.append(name)
-
+        """Make the table of ``layout`` and ``rows``; count those that meet ``counted`` on the way."""
+        write, by = self.folder.new_name(f"{table.name}/write=id"), table.partitioning.name
+        self._uncommitted.append(write)
         seen = Observation()
-        counts = (F.expr("count(*) AS rows"), F.expr(f"count_if({counted}) AS counted"))
-        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items())
-        stored = (
-            rows.observe(seen, *counts)
-            .withColumn("_removed", F.lit(False) if removed is None else removed)
-            .selectExpr(*typed, f"{len(parts)} AS _part", "_removed")
-        )
-        if table.clustered_by:
-            stored = stored.sortWithinPartitions(*table.clustered_by)
-        stored.write.parquet(self.folder.path_of(name))
-
-        if written := seen.get["rows"]:
-            self._set_parts(table, [*parts, {"folder": name, "patch": patch, "rows": written}])
+        counts = (F.expr("count(*) AS rows"), F.expr("count_if(_counted) AS counted"))
+        rows = table.conform(rows, f"{counted} AS _counted")
+        if by:
+            rows = rows.hint("rebalance", by).sortWithinPartitions(by, *table.clustered_by)
+        writer = rows.observe(seen, *counts).drop("_counted").write
+        writer.parquet(self.folder.path_of(write), partitionBy=by or None)
+
+        if not seen.get["rows"]:
+            self._uncommitted.remove(write)
+            self.folder.discard(write)
+        elif by:
+            for folder in self.folder.names(f"{write}/{by}=*"):
+                name = folder.partition("=")[2]
+                layout[name] = [*layout.get(name, []), f"{write}/{folder}"]
         else:
-            self._uncommitted.remove(name)
-            self.folder.discard(name)
+            layout[""] = [*layout.get("", []), write]
+        if layout or table.name in self._state["tables"] or table.name in self._initial:
+            self._set_layout(table, layout)
         return seen.get["counted"]
 
     def _load(self) -> None:
-        latest = self._commits.last_name("[0-9]*.json")
-        if latest is None:
-            self.version, self._state = 0, {"tables": {}, "properties": {}}
-        else:
-            self.version = int(latest.removesuffix(".json"))
-            self._state = json.loads(self._commits.read_text(latest))
+        self.version = self._commits.last_number("{:010}.json", self.version)
+        if self.version:
+            self._state = json.loads(self._commits.read_text(f"{self.version:010}.json"))
 
     def _commit(self, state: dict, written: list[str]) -> None:
         try:
             content = json.dumps(state, indent=1).encode()
             self._commits.publish(f"{self.version + 1:010}.json", content)
         except FileExistsError as error:
-            self._discard(written)
+            self.folder.discard(*written)
             raise LedgerConflict("Another job changed the ledger meanwhile; run again.") from error
         self.version, self._state = self.version + 1, state
-
-    def _discard(self, parts: list[str]) -> None:
-        for name in parts:
-            self.folder.discard(name)
-
-
-def _is_due_for_compaction(parts: list[dict]) -> bool:
-    patches = [part["rows"] for part in parts if part["patch"]]
-    stored_rows = sum(part["rows"] for part in parts)
-    return len(patches) > MAX_PATCHES or sum(patches) > MAX_PATCHED_SHARE * stored_rows

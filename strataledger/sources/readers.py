@@ -1,64 +1,95 @@
 """Reading raw feeds, as a batch or as a stream, always with their declared schema.
 
 A feed comes in one of two forms. *Landed*, it is Parquet that already holds ``line_no`` and
-``received_at``. *Delivered*, it is the CSV or JSON files themselves: a file's modification time
-is then its ``received_at``, and its lines are numbered here. A path counts as landed if it ends
-in ``.parquet`` or holds such files.
+``received_at``. *Delivered*, it is the CSV or JSON files themselves, in any subfolders, whose lines
+are numbered here. A file was received at the time in its path, such as ``20250131T080000Z``, or
+else when it was last modified. A path counts as landed if it ends in ``.parquet`` or holds such
+files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from strataledger.functions.numbers import or_zero
+from strataledger.functions.dates import bank_date, utc_day
+from strataledger.functions.text import clean
 from strataledger.session import materialize
 from strataledger.sources import tables
-from strataledger.sources.feeds import Feed, ddl
+from strataledger.sources.deliveries import number_lines
+from strataledger.sources.feeds import Feed, ddl, strings
 from strataledger.sources.files import Folder
 from strataledger.sources.ledger import Ledger
 
+log = logging.getLogger(__name__)
+
 # A path, or rows that were already read from one.
 Source = str | DataFrame
 
-_FILE = ["file", "received_at"]
-_YEAR_IN_FILE_NAME = "(?<![0-9])((?:19|2[0-9])[0-9]{2})(?![0-9])"
+_YEAR_IN_FILE_NAME = "(?<![0-9=])((?:19|2[0-9])[0-9]{2})(?![0-9])"
+_YEAR_IN_PATH = "year=(-?[0-9]+)"
+_TIME_IN_PATH = r".*(?<![0-9])([0-9]{8}T[0-9]{6}(?:\.[0-9]{6})?Z)"
+
+
+def find(spark: SparkSession, folder: str, feed: Feed) -> str | None:
+    """Return a path or pattern for all files and subfolders whose names begin with the feed's."""
+    inputs, pattern = Folder(spark, folder), f"{feed.name}{{,[!a-zA-Z]*}}"
+    names = inputs.names(pattern)
+    if len(names) < 2:
+        return inputs.path_of(names[0]) if names else None
+    landed = [name.endswith(".parquet") for name in names]
+    if any(landed) != all(landed):
+        raise ValueError(f"{folder} holds {feed.name} both as Parquet and as delivered files.")
+    return inputs.path_of(f"{pattern}.parquet" if all(landed) else pattern)
 
 
 def locate(spark: SparkSession, folder: str, feed: Feed) -> str:
-    """Find a feed in an input folder: the file or subfolder of its name, with any extension."""
-    inputs = Folder(spark, folder)
-    name = inputs.last_name(f"{feed.name}.parquet") or inputs.last_name(f"{feed.name}{{,.*}}")
-    if name is None:
+    """Like ``find``, for a feed that must be there."""
+    path = find(spark, folder, feed)
+    if path is None:
         raise FileNotFoundError(f"{folder} holds no {feed.name}.")
-    return inputs.path_of(name)
+    return path
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str, year: int | None = None) -> DataFrame:
     """Read a file or a folder of files; delivered lines are numbered from 1 in file order.
 
-    Delivered cost files take ``year``, or else the year in their name.
+    Delivered cost files take ``year``, or else the year in their path. There is no quarantine here,
+    so input that cannot be read at all is an error.
     """
     rows = _load(spark, spark.read, feed, path, year)
+    if _may_be_damaged(feed, rows):
+        rows = materialize(rows)
+        if damaged := rows.where("damaged IS NOT NULL").select("file").first():
+            raise ValueError(f"{damaged.file} is not well-formed JSON.")
     if _needs_numbers(feed, rows):
-        rows, _ = _number_lines(rows, tables.deliveries(feed).empty(spark))
+        rows, _ = number_lines(feed, rows, tables.deliveries(feed).empty(spark))
     return _spread(feed, rows.select(*feed.columns))
 
 
 def receive(ledger: Ledger, feed: Feed, source: Source, year: int | None = None) -> DataFrame:
-    """Read a feed for a job, inside its transaction.
+    """Read a feed for a job, inside its transaction; numbered lines come with their ``file``.
 
     Line numbers become ids, so the ledger remembers them: a new file continues where the last
-    one ended, and a file that is read again gets the numbers that it had.
+    one ended, and a file that is read again gets the numbers that it had. A copy of another file
+    gives no lines. Input that cannot be read at all is set aside with its text.
     """
     spark = ledger.spark
     rows = source if isinstance(source, DataFrame) else _load(spark, spark.read, feed, source, year)
+    if _may_be_damaged(feed, rows):
+        rows = materialize(rows)
+        _set_aside_damaged(ledger, feed, rows)
     if _needs_numbers(feed, rows):
         deliveries = tables.deliveries(feed)
-        rows, new_files = _number_lines(rows, ledger.read(deliveries))
+        rows, new_files = number_lines(feed, rows, ledger.read(deliveries))
         ledger.append(deliveries, new_files)
-    return _spread(feed, rows.select(*feed.columns))
+    if "damaged" in rows.columns:
+        rows = rows.where("damaged IS NULL")
+    origin = ["file"] if {"file", "line_no"} <= set(rows.columns) else []
+    return _spread(feed, rows.select(*feed.columns, *origin))
 
 
 def stream_feed(
@@ -84,22 +115,74 @@ def _load(
     year: int | None,
 ) -> DataFrame:
     path = str(path).rstrip("/")
-    if path.endswith(".parquet") or Folder(spark, path).last_name("*.parquet"):
+    if path.endswith(".parquet") or Folder(spark, path).has("*.parquet"):
         return reader.schema(ddl(feed.columns)).parquet(path)
 
     in_file = {name: feed.json_keys.get(name, name) for name in feed.fields}
-    schema = ddl({in_file[name]: kind for name, kind in feed.fields.items()})
-    rows = reader.format(feed.file_format).options(**feed.options).schema(schema).load(path)
-
+    schema = {in_file[name]: kind for name, kind in feed.fields.items()} | strings(*feed.marks)
+    reader = reader.format(feed.file_format).options(**feed.options, recursiveFileLookup=True)
     columns = {name: _decoded(F.col(f"`{key}`"), feed.code_page) for name, key in in_file.items()}
-    if "line_no" in feed.stamps:
-        columns["file"] = F.col("_metadata.file_path")
-        columns["block"] = F.col("_metadata.file_block_start")
-        columns["received_at"] = F.col("_metadata.file_modification_time")
+    columns |= _stamps(feed, year) | {"damaged": F.lit(None).cast("string")}
+    if feed.file_format == "json":
+        reader = reader.option("columnNameOfCorruptRecord", "damaged")
+        schema["damaged"], columns["damaged"] = "string", F.col("damaged")
+    rows = reader.schema(ddl(schema)).load(path)
+    rows = rows.select(*(column.alias(name) for name, column in columns.items()))
+    return _salvage(feed, rows.withColumns({name: _mark(name) for name in feed.marks}))
+
+
+def _stamps(feed: Feed, year: int | None) -> dict[str, Column]:
+    """Describe the file that a row comes from."""
+    file = F.col("_metadata.file_path")
+    stated_at = F.try_to_timestamp(
+        F.regexp_extract(file, f"^{_TIME_IN_PATH}", 1), F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X")
+    )
+    stated_at = F.when(file.contains("Z"), stated_at)
+    stamps = {
+        "file": file,
+        "block": F.col("_metadata.file_block_start"),
+        "states_time": stated_at.isNotNull(),
+        "received_at": F.coalesce(stated_at, "_metadata.file_modification_time"),
+    }
     if "period_year" in feed.stamps:
-        in_name = F.regexp_extract("_metadata.file_name", _YEAR_IN_FILE_NAME, 1)
-        columns["period_year"] = in_name.try_cast("int") if year is None else F.lit(year)
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+        stamps["period_year"] = F.coalesce(
+            F.lit(year),
+            F.regexp_extract(file, _YEAR_IN_PATH, 1).try_cast("int"),
+            F.regexp_extract("_metadata.file_name", _YEAR_IN_FILE_NAME, 1).try_cast("int"),
+        )
+    return stamps
+
+
+def _mark(name: str) -> Column:
+    """Read a mark's date. If it is unreadable, the mark was set by the day of delivery."""
+    day = F.coalesce(clean(name).try_cast("date"), bank_date(name), utc_day("received_at"))
+    return F.when(clean(name).isNotNull(), day)
+
+
+def _salvage(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Pick the essential fields out of broken JSON. A row that has them all is not damaged."""
+    if not feed.salvaged:
+        return rows
+    for name in feed.salvaged:
+        written = F.regexp_extract("damaged", rf'"{name}"\s*:\s*"?([^",}}]+)[",}}]', 1)
+        rows = rows.withColumn(name, F.coalesce(name, written.try_cast(feed.fields[name])))
+    lacking = F.expr(" OR ".join(f"{name} IS NULL" for name in feed.salvaged))
+    text = F.coalesce("damaged", F.to_json(F.struct(*feed.fields)))
+    return rows.withColumn("damaged", F.when(lacking, text))
+
+
+def _may_be_damaged(feed: Feed, rows: DataFrame) -> bool:
+    is_lenient = feed.file_format == "json" and feed.options["mode"] == "PERMISSIVE"
+    return is_lenient and "damaged" in rows.columns
+
+
+def _set_aside_damaged(ledger: Ledger, feed: Feed, rows: DataFrame) -> None:
+    damaged = rows.where("damaged IS NOT NULL").selectExpr(
+        "file", "damaged AS text", "'malformed_json' AS reason"
+    )
+    table = tables.damaged(feed)
+    if count := ledger.insert_absent(table, damaged.distinct()):
+        log.warning("%d damaged files or lines were set aside in %s", count, table.name)
 
 
 def _decoded(text: Column, code_page: str | None) -> Column:
@@ -122,31 +205,3 @@ def _spread(feed: Feed, rows: DataFrame) -> DataFrame:
 
 def _needs_numbers(feed: Feed, rows: DataFrame) -> bool:
     return "line_no" in feed.stamps and "line_no" not in rows.columns
-
-
-def _number_lines(rows: DataFrame, known_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``line_no``, and return with it the files that ``known_files`` lacks.
-
-    No line is sorted: each task counts off the file blocks that it reads, and the blocks' sizes
-    give their offsets. The windows see one row per file or block, as Spark's file listing does.
-    """
-    rows = materialize(rows.withColumn("counter", F.monotonically_increasing_id()))
-    blocks = rows.groupBy(*_FILE, "block").agg(
-        F.count("*").alias("block_lines"), F.max("counter").alias("last_counter")
-    )
-    new_files = (
-        blocks.groupBy(*_FILE)
-        .agg(F.sum("block_lines").alias("lines"))
-        .join(known_files, _FILE, "left_anti")
-    )
-    used = or_zero(known_files.agg(F.max("last_line")).scalar())
-    last_line = used + F.sum("lines").over(Window.orderBy("received_at", "file"))
-    new_files = materialize(new_files.select("*", last_line.alias("last_line")))
-
-    later = Window.partitionBy(*_FILE).orderBy(F.desc("block"))
-    lines_after = F.sum("block_lines").over(later) - F.col("block_lines")
-    offsets = blocks.join(known_files.unionByName(new_files), _FILE).select(
-        *_FILE, "block", (F.expr("last_line - last_counter") - lines_after).alias("offset")
-    )
-    numbered = rows.join(offsets, [*_FILE, "block"])
-    return numbered.withColumn("line_no", F.col("counter") + F.col("offset")), new_files

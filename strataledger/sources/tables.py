@@ -2,28 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strataledger.functions.numbers import COEFFICIENT, COST, MONEY, PAYMENT
+from strataledger.functions.numbers import COEFFICIENT, COST, MONEY, PAYMENT, PAYMENT_SUM
 from strataledger.sources.feeds import Feed, strings
 
+# The name that Spark gives the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Partitioning(NamedTuple):
+    """A partition column: its name, its type, and the SQL that gives it from a table's columns.
+
+    A partition is named by its value as text. Without a column there is one, of the empty name.
+    """
+
+    name: str = ""
+    kind: str = "string"
+    expression: str = "''"
+
+    def counts(self, rows: DataFrame) -> dict[str, int]:
+        """Count rows by their partition. The calendar or a modulus bounds the number of those."""
+        name = F.expr(f"coalesce(string({self.expression}), '{NULL_PARTITION}')")
+        return dict(rows.groupBy(name).count().collect())
+
+    def holds(self, partitions: Collection[str], stored: bool = False) -> Column:
+        """Tell whether a row lies in one of the partitions; a ``stored`` row has their column."""
+        value = F.expr(self.name if stored and self.name else self.expression)
+        named = [F.lit(name).cast(self.kind) for name in partitions if name != NULL_PARTITION]
+        return value.isin(named) | (value.isNull() & F.lit(NULL_PARTITION in partitions))
+
+
+BY_PERIOD = Partitioning("period", "date", "period")
+BY_PAID_MONTH = Partitioning("paid_month", "date", "trunc(paid_on, 'month')")
+
+
+def by_range(column: str) -> Partitioning:
+    """Keep neighbouring ids together, in at most 256 partitions however scattered they are."""
+    return Partitioning("id_range", "int", f"int(pmod(shiftright({column}, 22), 256))")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A ledger table.
 
-    ``personal`` names the columns that are encrypted on request. Each file is sorted by
-    ``clustered_by``, so that a filter on those columns, such as one month, skips most of it.
+    ``personal`` names the columns that are encrypted on request. Within a partition, each file is
+    sorted by ``clustered_by``, so that a filter on those columns skips most of it.
     """
 
     name: str
     key: tuple[str, ...]
     columns: dict[str, str]
+    partitioning: Partitioning = Partitioning()
     personal: tuple[str, ...] = ()
     clustered_by: tuple[str, ...] = ()
 
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The columns, with that of the partitions."""
+        by = self.partitioning
+        return self.columns | ({by.name: by.kind} if by.name else {})
+
+    def conform(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Select the stored columns in their types, and ``more`` SQL expressions."""
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        rows, by = rows.selectExpr(*typed, *more), self.partitioning
+        return rows.withColumn(by.name, F.expr(by.expression)) if by.name else rows
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """Return the table without rows, in a form that lets Spark drop any join with it."""
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
@@ -72,6 +122,13 @@ UNITS = Table(
 # The latest account line of each unit, kept so that an older one can never overwrite it.
 ACCOUNT_MARKS = Table("account_marks", ("unit_id",), bigints("unit_id") | ORIGIN)
 
+# Every valid account line, from which the history is worked out whatever their order of arrival.
+ACCOUNT_LINES = Table(
+    "account_lines",
+    ("line_no",),
+    bigints("building_id") | strings("floor_code", "door", "account_no") | ORIGIN,
+)
+
 ACCOUNT_HISTORY = Table(
     "account_history",
     ("unit_id", "version"),
@@ -108,8 +165,18 @@ PAYMENTS = Table(
     | ORIGIN
     | {"known": "boolean", "unit_id": "bigint"}
     | _BUILDING_PERIOD,
+    BY_PAID_MONTH,
     personal=("account_no",),
-    clustered_by=("paid_on",),
+    clustered_by=("building_id",),
+)
+
+# Which payments there are, and where. A delivery is checked for repeats against this narrow table.
+PAYMENT_IDS = Table(
+    "payment_ids",
+    ("payment_id",),
+    {"payment_id": "bigint", "paid_on": "date"} | ORIGIN,
+    by_range("payment_id"),
+    clustered_by=("payment_id",),
 )
 
 SUPPLIERS = Table(
@@ -122,6 +189,7 @@ PERIODS = Table(
     "periods",
     tuple(_BUILDING_PERIOD),
     _BUILDING_PERIOD | bigints("line_count") | amounts("ordinary", "extra", "total") | ORIGIN,
+    BY_PERIOD,
 )
 
 COST_LINES = Table(
@@ -131,6 +199,7 @@ COST_LINES = Table(
     | {"slot": "int"}
     | strings("cost_type", "subtype", "company")
     | {"supplier_id": "bigint", "amount": COST, "invoice_no": "bigint"},
+    BY_PERIOD,
 )
 
 EXTRA_LINES = Table(
@@ -155,7 +224,25 @@ BILLS = Table(
     {"unit_id": "bigint", "period": "date", "building_id": "bigint"}
     | _BILL_DATES
     | amounts("previous_balance", "received", "debt", "interest", "ordinary", "extra", "total"),
-    clustered_by=("period",),
+    BY_PERIOD,
+    clustered_by=("building_id",),
+)
+
+# What billing did for each building: 'billed', or 'no_period' when it had to pass it over.
+BILLING_OUTCOMES = Table(
+    "billing_outcomes",
+    (*_BUILDING_PERIOD, "outcome"),
+    _BUILDING_PERIOD | strings("outcome") | bigints("bills_issued"),
+)
+
+CLOSINGS = Table(
+    "closings",
+    tuple(_BUILDING_PERIOD),
+    BILLING_OUTCOMES.columns
+    | amounts("billed", "billed_usd")
+    | bigints("payments_matched", "account_versions")
+    | amounts("closing_balance"),
+    BY_PERIOD,
 )
 
 RUN_LOG = Table(
@@ -174,17 +261,33 @@ STATEMENT = Table(
     | amounts("opening_balance", "income", "overdue_income", "expenses", "closing_balance"),
 )
 
+FILE_REGISTER = Table(
+    "file_register",
+    ("source", "file", "received_at"),
+    strings("source", "file")
+    | {"received_at": "timestamp", "delivery_id": "bigint", "status": "string"}
+    | bigints("lines", "refused")
+    | {"amount": PAYMENT_SUM},
+)
+
 
 def quarantine(feed: Feed) -> Table:
-    """The table of a feed's refused lines, with their raw fields and the reason."""
+    """The table of a feed's refused lines, with their raw fields, their file and the reason."""
     identity = next(iter(feed.columns))
-    return Table(f"quarantine_{feed.name}", (identity,), feed.columns | strings("reason"))
+    return Table(f"quarantine_{feed.name}", (identity,), feed.columns | strings("file", "reason"))
+
+
+def damaged(feed: Feed) -> Table:
+    """The table of what could not be read at all: a whole JSON file, or a line without its id."""
+    return Table(f"damaged_{feed.name}", ("file", "text"), strings("file", "text", "reason"))
 
 
 def deliveries(feed: Feed) -> Table:
-    """The table of a feed's delivered files, with the line numbers that each was given."""
+    """The table of a feed's delivered files: loaded, copy or damaged, and the lines' numbers."""
     return Table(
         f"deliveries_{feed.name}",
-        ("file", "received_at"),
-        {"file": "string", "received_at": "timestamp"} | bigints("lines", "last_line"),
+        ("file", "received_at", "digest"),
+        {"file": "string", "received_at": "timestamp"}
+        | strings("digest", "status")
+        | bigints("lines", "last_line"),
     )

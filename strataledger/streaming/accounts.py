@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from strataledger.jobs.imports import import_unit_accounts
+from strataledger.jobs.imports import import_accounts_with_history
 from strataledger.operators.accounts import count_applying_lines, screen_accounts
 from strataledger.sources import feeds, tables
 from strataledger.sources.ledger import Ledger
@@ -20,7 +20,7 @@ def follow_accounts(ledger: Ledger, source: str, pace: Pace = UNTIL_DRAINED) ->
 
     def merge(batch: DataFrame) -> None:
         lines = receive(ledger, feeds.ACCOUNT_FILE, batch)
-        import_unit_accounts(ledger, lines)
+        import_accounts_with_history(ledger, lines)
         screened = screen_accounts(lines, ledger.read(tables.BUILDINGS))
         counts = count_applying_lines(ledger.read(tables.UNITS), screened)
         add_to_totals(ledger, ACCOUNT_ACTIVITY, counts)

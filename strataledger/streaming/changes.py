@@ -1,20 +1,19 @@
-"""Merging a batch into a table in which each key's first line counts, in any order of arrival."""
+"""What a batch changed in a table, and how totals follow such changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataledger.operators.keyed import key_set
-from strataledger.operators.screening import FILE_ORDER
 from strataledger.session import materialize
 from strataledger.sources.ledger import Ledger
-from strataledger.sources.tables import Table
+from strataledger.sources.tables import BY_PAID_MONTH, NULL_PARTITION, Table
 
 
 @dataclass
@@ -47,36 +46,24 @@ class Changes:
         wanted = key_set(touched, keys)
         return lambda rows: rows.join(wanted, list(keys), "left_semi")
 
-    def from_earliest(self, day: str, days_before: int = 0) -> Column:
-        """Skip, in a form that reaches the scan, the days well before the earliest changed one."""
-        if self.whole:
-            return F.lit(True)
-        (earliest,) = self.signed.agg(F.min(day)).first()
-        return F.col(day) >= (earliest and earliest - timedelta(days=days_before))
-
+    @cached_property
+    def months(self) -> list[str] | None:
+        """The partitions of the changed payments; None stands for all."""
+        return None if self.whole else list(BY_PAID_MONTH.counts(self.signed))
 
-def merge_first_lines(ledger: Ledger, table: Table, arrived: DataFrame) -> Changes:
-    """Store the arrived rows whose key is new or whose line is earlier than the stored one."""
-    if ledger.is_empty(table):
-        ledger.append(table, arrived)
-        return Changes.of_whole(ledger.read(table))
+    @cached_property
+    def earliest(self) -> date:
+        """The first day on which a changed payment was made; the last of all if none has a date."""
+        return self.signed.agg(F.min("paid_on")).first()[0] or date.max
 
-    key = list(table.key)
-    arrived = materialize(arrived.select(*table.columns))
-    rivals = (
-        ledger.read_range(table, arrived.select(key[0]))
-        .join(key_set(arrived, key), key, "left_semi")
-        .select(*key, F.struct(*table.columns).alias("rival"))
-    )
-    is_earlier = F.struct(*FILE_ORDER) < F.struct(*(f"rival.{name}" for name in FILE_ORDER))
-    winners = materialize(arrived.join(rivals, key, "left").where(F.isnull("rival") | is_earlier))
-
-    displacing = winners.where("rival IS NOT NULL")
-    ledger.append(table, winners.where("rival IS NULL"))
-    displaced = displacing.select("rival.*")
-    if not ledger.upsert(table, displacing):
-        displaced = displaced.limit(0)
-    return Changes(winners.select(*table.columns), displaced)
+    def read_since(self, ledger: Ledger, table: Table, days_before: int = 0) -> DataFrame:
+        """Read a table's monthly partitions, from some days before the earliest change on."""
+        if self.whole:
+            return ledger.read(table)
+        first = (self.earliest - timedelta(days=days_before)).replace(day=1)
+        months = ledger.partitions(table)
+        recent = months and [name for name in months if str(first) <= name != NULL_PARTITION]
+        return ledger.read(table, recent).where(F.expr(table.partitioning.expression) >= first)
 
 
 def add_to_totals(ledger: Ledger, table: Table, differences: DataFrame) -> None:
@@ -86,6 +73,7 @@ def add_to_totals(ledger: Ledger, table: Table, differences: DataFrame) -> None:
         return
     key = list(table.key)
     differences = materialize(differences.select(*table.columns))
-    stored = ledger.read(table).join(key_set(differences, key), key, "left_semi")
+    touched = ledger.read(table, list(table.partitioning.counts(differences)))
+    stored = touched.join(key_set(differences, key), key, "left_semi")
     sums = (F.sum(name).alias(name) for name in table.columns if name not in key)
     ledger.upsert(table, stored.unionByName(differences).groupBy(*key).agg(*sums))

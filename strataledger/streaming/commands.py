@@ -6,11 +6,7 @@ in the files that have arrived and returns.
 
 from __future__ import annotations
 
-from strataledger.operators.extra_costs import screen_postings
-from strataledger.operators.screening import valid_lines
-from strataledger.sources import feeds, tables
 from strataledger.sources.ledger import Ledger
-from strataledger.sources.readers import read_feed
 from strataledger.streaming.accounts import follow_accounts
 from strataledger.streaming.health import follow_delivery_health
 from strataledger.streaming.payments import (
@@ -19,7 +15,7 @@ from strataledger.streaming.payments import (
     refresh_views,
 )
 from strataledger.streaming.sink import Pace
-from strataledger.streaming.views import PAYMENT_VIEWS, View, statement_view
+from strataledger.streaming.views import PAYMENT_VIEWS, STATEMENT, View
 
 
 def payments(
@@ -51,12 +47,9 @@ def statement(
 
     This includes all that the payments stream does, so the same ``views`` can be named.
     """
-    postings = screen_postings(
-        read_feed(ledger.spark, feeds.EXTRA_COSTS, extra_costs), ledger.read(tables.BUILDINGS)
-    )
-    kept = [statement_view(valid_lines(postings)), *_named_views(views)]
-    pace = Pace(interval, files_per_batch)
-    follow_payments_and_costs(ledger, payment_source, cost_source, kept, pace).awaitTermination()
+    kept, pace = [STATEMENT, *_named_views(views)], Pace(interval, files_per_batch)
+    sources = payment_source, cost_source, extra_costs
+    follow_payments_and_costs(ledger, *sources, kept, pace).awaitTermination()
     refresh_views(ledger, kept)
 
 

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strataledger.operators import costs, payments
-from strataledger.operators.matching import unassigned
-from strataledger.operators.screening import invalid_lines
 from strataledger.sources import feeds, tables
 from strataledger.sources.ledger import Ledger
-from strataledger.sources.readers import receive, stream_feed
+from strataledger.sources.readers import Source, stream_feed
 from strataledger.sources.tables import Table
-from strataledger.streaming.changes import Changes, merge_first_lines
+from strataledger.streaming.changes import Changes
+from strataledger.streaming.merges import merge_payments, merge_reports
 from strataledger.streaming.sink import UNTIL_DRAINED, Pace, start_into_ledger
-from strataledger.streaming.tables import REPORTED_PERIODS
 from strataledger.streaming.views import View
 
 
@@ -31,7 +28,7 @@ def follow_payments(
 
     def merge(lines: DataFrame) -> None:
         current = _current_views(ledger, views)
-        _revise_views(ledger, views, current, {tables.PAYMENTS: _merge_payments(ledger, lines)})
+        _revise_views(ledger, views, current, {tables.PAYMENTS: merge_payments(ledger, lines)})
 
     lines = stream_feed(ledger.spark, feeds.PAYMENT_FILE, source, pace.files_per_batch)
     return start_into_ledger(lines, ledger, "payments", merge, pace)
@@ -41,12 +38,14 @@ def follow_payments_and_costs(
     ledger: Ledger,
     payment_source: str,
     cost_source: str,
+    extra_costs: Source,
     views: Sequence[View],
     pace: Pace = UNTIL_DRAINED,
 ) -> StreamingQuery:
     """Like ``follow_payments``, with the monthly cost reports as a second feed.
 
-    Both feeds run in one query, so a batch commits its payments and its reports together.
+    Both feeds run in one query, so a batch commits its payments and its reports together. Reports
+    open billable periods, to which ``extra_costs`` are then posted.
     """
     sources = {feeds.PAYMENT_FILE: payment_source, feeds.COST_FILE: cost_source}
     payment_lines, cost_lines = (
@@ -61,10 +60,13 @@ def follow_payments_and_costs(
             batch.where(F.col("feed") == feed.name).select(f"{feed.name}.*") for feed in sources
         )
         current = _current_views(ledger, views)
+        before = ledger.revision(tables.PERIODS)
         changes = {
-            tables.PAYMENTS: _merge_payments(ledger, of_payments),
-            REPORTED_PERIODS: _merge_reports(ledger, of_costs),
+            tables.PAYMENTS: merge_payments(ledger, of_payments),
+            tables.PERIODS: merge_reports(ledger, of_costs, extra_costs),
         }
+        if ledger.revision(tables.PERIODS) != before:
+            current = [view for view in current if tables.PERIODS not in view.reads]
         _revise_views(ledger, views, current, changes)
 
     both = payment_lines.unionByName(cost_lines, allowMissingColumns=True)
@@ -78,22 +80,7 @@ def refresh_views(ledger: Ledger, views: Sequence[View]) -> None:
         _revise_views(ledger, [view for view in views if view not in current], [], {})
 
 
-def _merge_payments(ledger: Ledger, lines: DataFrame) -> Changes:
-    screened = payments.screen_payments(receive(ledger, feeds.PAYMENT_FILE, lines))
-    ledger.insert_absent(tables.quarantine(feeds.PAYMENT_FILE), invalid_lines(screened))
-    accepted = unassigned(payments.accept_payments(screened))
-    return merge_first_lines(ledger, tables.PAYMENTS, accepted)
-
-
-def _merge_reports(ledger: Ledger, lines: DataFrame) -> Changes:
-    raw = receive(ledger, feeds.COST_FILE, lines)
-    screened = costs.screen_costs(raw, ledger.read(tables.BUILDINGS))
-    ledger.insert_absent(tables.quarantine(feeds.COST_FILE), invalid_lines(screened))
-    opened = costs.opened_periods(costs.accept_reports(screened))
-    return merge_first_lines(ledger, REPORTED_PERIODS, opened)
-
-
-def _revisions(ledger: Ledger, view: View) -> list[str | None]:
+def _revisions(ledger: Ledger, view: View) -> list[str]:
     return [ledger.revision(table) for table in (*view.follows, *view.reads, *view.writes)]
 
 

@@ -3,7 +3,15 @@
 from __future__ import annotations
 
 from strataledger.functions.numbers import PAYMENT, PAYMENT_SUM
-from strataledger.sources.tables import PERIODS, Table, amounts, bigints, dates
+from strataledger.sources.tables import (
+    BY_PAID_MONTH,
+    BY_PERIOD,
+    Table,
+    amounts,
+    bigints,
+    by_range,
+    dates,
+)
 
 _TOTALS = {"payments": "bigint", "amount": PAYMENT_SUM}
 _PAYMENT = {"payment_id": "bigint", "account_no": "string", "paid_on": "date", "amount": PAYMENT}
@@ -11,7 +19,10 @@ _PAYMENT = {"payment_id": "bigint", "account_no": "string", "paid_on": "date", "
 ACCOUNT_ACTIVITY = Table("account_activity", ("unit_id",), bigints("unit_id", "rows_applied"))
 
 ACCOUNT_MONTHS = Table(
-    "account_months", ("account_no", "period"), {"account_no": "string", "period": "date"} | _TOTALS
+    "account_months",
+    ("account_no", "period"),
+    {"account_no": "string", "period": "date"} | _TOTALS,
+    BY_PERIOD,
 )
 
 BILL_RECEIPTS = Table(
@@ -20,9 +31,10 @@ BILL_RECEIPTS = Table(
     {"unit_id": "bigint", "period": "date", "building_id": "bigint"}
     | _TOTALS
     | dates("first_paid_on", "last_paid_on"),
+    BY_PERIOD,
 )
 
-SUSPENSE = Table("suspense", ("payment_id",), _PAYMENT)
+SUSPENSE = Table("suspense", ("payment_id",), _PAYMENT, BY_PAID_MONTH)
 
 WEEKLY_INCOME = Table(
     "weekly_income",
@@ -30,28 +42,39 @@ WEEKLY_INCOME = Table(
     dates("week_start") | _TOTALS | {"four_week_amount": PAYMENT_SUM, "late_payments": "bigint"},
 )
 
+# The bills as they would be with all payments so far. Issued bills never change.
+RESTATED_BILLS = Table(
+    "restated_bills",
+    ("unit_id", "period"),
+    {"unit_id": "bigint", "period": "date"}
+    | amounts("total", "outstanding", "interest")
+    | bigints("payments"),
+    BY_PERIOD,
+)
+
 UNIT_BALANCES = Table(
     "unit_balances",
     ("unit_id",),
     {"unit_id": "bigint", "period": "date"}
     | amounts("total", "outstanding", "interest_to_date")
     | bigints("payments"),
+    by_range("unit_id"),
 )
 
 REVERSALS = Table(
-    "reversals", ("payment_id",), _PAYMENT | {"original_id": "bigint", "original_paid_on": "date"}
+    "reversals",
+    ("payment_id",),
+    _PAYMENT | {"original_id": "bigint", "original_paid_on": "date"},
+    BY_PAID_MONTH,
 )
 
 BUILDING_INCOME = Table(
     "building_income",
     ("building_id", "period"),
     {"building_id": "bigint", "period": "date", "income": PAYMENT_SUM},
+    BY_PERIOD,
 )
 
-# Cost reports as the stream knows them. An earlier report that arrives late replaces a later one
-# here, but never in the periods that bills were issued from.
-REPORTED_PERIODS = Table("reported_periods", PERIODS.key, PERIODS.columns)
-
 DELIVERY_HEALTH = Table(
     "delivery_health",
     ("received_on",),

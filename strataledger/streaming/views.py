@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataledger.functions.dates import utc_day, week_start
-from strataledger.functions.numbers import payment_sum
+from strataledger.functions.numbers import or_zero, payment_sum
 from strataledger.operators import billing, matching, settlement, statement
-from strataledger.operators.extra_costs import add_to_periods
 from strataledger.operators.payment_pairs import REVERSAL_WITHIN_DAYS, pair_reversals
 from strataledger.operators.payments import LATE_AFTER_DAYS, dated
 from strataledger.session import materialize
@@ -24,6 +22,7 @@ from strataledger.streaming.changes import Changes, add_to_totals
 
 _ACCOUNT_PERIOD = ["account_no", "period"]
 _LONGEST_MONTH_DAYS = 31
+_TO_DATE = ("interest_to_date", "payments")
 
 
 @dataclass(frozen=True)
@@ -65,11 +64,9 @@ def _revise_weekly_income(ledger: Ledger, payments: Changes) -> None:
 def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
     """First and last dates cannot be taken back, so touched bills are totalled again."""
     touched = dated(payments.signed)
-    recent = ledger.read(tables.PAYMENTS).where(
-        payments.from_earliest("paid_on", _LONGEST_MONTH_DAYS)
-    )
+    recent = ledger.read(tables.PAYMENTS, payments.months)
     units = ledger.read(tables.UNITS).transform(payments.narrowing(touched, "account_no"))
-    bills = ledger.read(tables.BILLS).transform(payments.narrowing(units, "unit_id"))
+    bills = payments.narrowing(units, "unit_id")(ledger.read(tables.BILLS, payments.months))
     targets = materialize(matching.payment_targets(matching.units_billed(units, bills)))
 
     # A bill that lost its only payment stays in the totals, with a count of 0, to be removed.
@@ -87,7 +84,7 @@ def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
         )
     )
     receipts = matching.credit_to_bills(totals, targets)
-    ledger.upsert(live.BILL_RECEIPTS, receipts, removed=F.expr("payments = 0"))
+    ledger.upsert(live.BILL_RECEIPTS, receipts, removed="payments = 0")
 
     _remove_withdrawn(ledger, live.SUSPENSE, payments)
     unmatched = matching.with_bill(payments.added, targets).where("unit_id IS NULL")
@@ -95,48 +92,67 @@ def _revise_bill_receipts(ledger: Ledger, payments: Changes) -> None:
 
 
 def _revise_unit_balances(ledger: Ledger, payments: Changes) -> None:
-    """The units of a touched account are billed again from its stored monthly totals."""
+    """The units of a touched account are billed again, from the earliest touched month on."""
     add_to_totals(ledger, live.ACCOUNT_MONTHS, _monthly_differences(payments))
     of_touched_accounts = payments.narrowing(payments.signed, "account_no")
     units = of_touched_accounts(ledger.read(tables.UNITS))
-    totals = of_touched_accounts(ledger.read(live.ACCOUNT_MONTHS))
-    periods = ledger.read(tables.PERIODS).transform(payments.narrowing(units, "building_id"))
+    totals = of_touched_accounts(payments.read_since(ledger, live.ACCOUNT_MONTHS))
+    periods = payments.narrowing(units, "building_id")(payments.read_since(ledger, tables.PERIODS))
+    carried, outdated, balances = map(
+        payments.narrowing(units, "unit_id"),
+        (
+            payments.read_since(ledger, live.RESTATED_BILLS, _LONGEST_MONTH_DAYS),
+            payments.read_since(ledger, live.RESTATED_BILLS),
+            ledger.read(live.UNIT_BALANCES),
+        ),
+    )
 
     schedule = billing.billing_schedule(periods, ledger.read(tables.CALENDAR))
     scheduled = billing.scheduled_units(units, schedule)
     receipts = matching.credit_to_bills(totals, matching.payment_targets(scheduled))
-    bills = billing.roll_forward(scheduled, receipts)
-    ledger.upsert(live.UNIT_BALANCES, settlement.unit_balances(bills))
+    opening = carried.selectExpr("unit_id", "period", "outstanding AS total")
+    bills = billing.roll_forward(scheduled, receipts, opening)
+    bills = materialize(bills.select(*live.RESTATED_BILLS.columns))
+    ledger.upsert(live.RESTATED_BILLS, bills)
+    ledger.upsert(live.UNIT_BALANCES, _with_earlier_months(bills, balances, outdated))
+
+
+def _with_earlier_months(bills: DataFrame, balances: DataFrame, outdated: DataFrame) -> DataFrame:
+    """Sum up new bills, with what the stored balances hold beyond the bills that these replace."""
+    earlier = (
+        balances.select("unit_id", "interest_to_date", "payments")
+        .union(outdated.selectExpr("unit_id", "-interest", "-payments"))
+        .groupBy("unit_id")
+        .agg(F.struct(*(F.sum(name).alias(name) for name in _TO_DATE)).alias("earlier"))
+    )
+    sums = {name: F.col(name) + or_zero(f"earlier.{name}") for name in _TO_DATE}
+    return settlement.unit_balances(bills).join(earlier, "unit_id", "left").withColumns(sums)
 
 
 def _revise_reversals(ledger: Ledger, payments: Changes) -> None:
     """Reversals are paired again where a payment of their account and size came or went."""
     size = {"size": F.abs("amount")}
-    recent = ledger.read(tables.PAYMENTS).where(
-        payments.from_earliest("paid_on", REVERSAL_WITHIN_DAYS)
-    )
+    recent = payments.read_since(ledger, tables.PAYMENTS, REVERSAL_WITHIN_DAYS)
     related = recent.withColumns(size).transform(
         payments.narrowing(payments.signed.withColumns(size), "account_no", "size")
     )
     _remove_withdrawn(ledger, live.REVERSALS, payments)
-    ledger.upsert(live.REVERSALS, pair_reversals(related).where(payments.from_earliest("paid_on")))
+    is_affected = F.lit(True) if payments.whole else F.col("paid_on") >= payments.earliest
+    ledger.upsert(live.REVERSALS, pair_reversals(related).where(is_affected))
 
 
-def _revise_statement(
-    ledger: Ledger, payments: Changes, reports: Changes, postings: DataFrame
-) -> None:
+def _revise_statement(ledger: Ledger, payments: Changes, reports: Changes) -> None:
     """Income is stored for every month, so that it is there if the month's costs come later."""
     differences = materialize(
         statement.building_income(_monthly_differences(payments), ledger.read(tables.UNITS))
     )
     add_to_totals(ledger, live.BUILDING_INCOME, differences)
     touched = differences.select("building_id").unionByName(reports.added.select("building_id"))
-    periods, income, posted = map(
+    periods, income = map(
         reports.narrowing(touched, "building_id"),
-        (ledger.read(live.REPORTED_PERIODS), ledger.read(live.BUILDING_INCOME), postings),
+        (ledger.read(tables.PERIODS), ledger.read(live.BUILDING_INCOME)),
     )
-    revised = statement.financial_statement(add_to_periods(periods, posted), income)
-    ledger.upsert(tables.STATEMENT, revised)
+    ledger.upsert(tables.STATEMENT, statement.financial_statement(periods, income))
 
 
 def _monthly_differences(payments: Changes) -> DataFrame:
@@ -149,8 +165,8 @@ def _monthly_differences(payments: Changes) -> DataFrame:
 
 def _remove_withdrawn(ledger: Ledger, table: Table, payments: Changes) -> None:
     if not payments.whole:
-        gone = ledger.read(table).transform(payments.narrowing(payments.withdrawn, "payment_id"))
-        ledger.upsert(table, gone, removed=F.lit(True))
+        of_withdrawn = payments.narrowing(payments.withdrawn, "payment_id")
+        ledger.upsert(table, of_withdrawn(ledger.read(table, payments.months)), removed="true")
 
 
 WEEKLY_INCOME = View("weekly_income", _revise_weekly_income, writes=(live.WEEKLY_INCOME,))
@@ -167,16 +183,12 @@ UNIT_BALANCES = View(
     reads=(tables.UNITS, tables.PERIODS, tables.CALENDAR),
 )
 REVERSALS = View("reversals", _revise_reversals, writes=(live.REVERSALS,))
+STATEMENT = View(
+    "statement",
+    _revise_statement,
+    writes=(tables.STATEMENT, live.BUILDING_INCOME),
+    reads=(tables.UNITS,),
+    follows=(tables.PAYMENTS, tables.PERIODS),
+)
 
 PAYMENT_VIEWS = (WEEKLY_INCOME, BILL_RECEIPTS, UNIT_BALANCES, REVERSALS)
-
-
-def statement_view(postings: DataFrame) -> View:
-    """The financial statement, from payments, cost reports and the given valid extra postings."""
-    return View(
-        "statement",
-        partial(_revise_statement, postings=postings),
-        writes=(tables.STATEMENT, live.BUILDING_INCOME),
-        reads=(tables.UNITS, tables.EXTRA_LINES),
-        follows=(tables.PAYMENTS, live.REPORTED_PERIODS),
-    )

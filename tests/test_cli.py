@@ -10,6 +10,7 @@ import pytest
 from strataledger import cli
 from strataledger.jobs import keys
 from strataledger.sources.ledger import Ledger
+from strataledger.sources.tables import UNITS
 from tests.support import rows_of
 
 
@@ -46,9 +47,9 @@ def test_a_refusal_ends_with_a_message(tmp_path, capsys):
     assert stopped.value.code == 1 and "not a month" in capsys.readouterr().err
 
 
-def test_compaction_leaves_the_old_folder_to_the_operator(unbilled, capsys):
+def test_a_rewrite_leaves_the_old_folder_to_the_operator(unbilled, capsys):
     (old_folder,) = Path(unbilled.folder.path, "units").iterdir()
-    cli.main(["job", "compact_table", unbilled.folder.path, "units"])
+    unbilled.replace(UNITS, unbilled.read(UNITS))
     cli.main(["job", "list_superseded_folders", unbilled.folder.path])
     assert capsys.readouterr().out.split() == [str(old_folder)]
     assert old_folder.exists()

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
-from strataledger.sources.ledger import MAX_PATCHES, Ledger, LedgerError
-from strataledger.sources.tables import Table
+from strataledger.sources import ledger as ledger_module
+from strataledger.sources.ledger import Ledger, LedgerError
+from strataledger.sources.tables import NULL_PARTITION, Partitioning, Table
 from tests.support import frame, rows_of
 
 NOTES = Table("notes", ("id",), {"id": "bigint", "note": "string"})
 COPIES = Table("copies", ("id",), NOTES.columns)
+BY_TENS = Table("by_tens", ("id",), NOTES.columns, Partitioning("tens", "bigint", "id div 10"))
 
 
 @pytest.fixture
@@ -42,22 +42,30 @@ def test_inserting_again_commits_nothing(ledger, notes):
     assert ledger.superseded_folders() == []
 
 
-def test_patches_replace_delete_and_revive_keys(ledger, notes):
-    ledger.append(NOTES, notes((1, "a"), (2, "b"), (3, "c")))
-    ledger.upsert(NOTES, notes((1, "A"), (2, None), (3, None), (4, "d")), F.isnull("note"))
-    ledger.append(NOTES, notes((2, "again")))
-    assert rows_of(reopened(ledger).read(NOTES)) == [(1, "A"), (2, "again"), (4, "d")]
+@pytest.mark.parametrize("table", [NOTES, BY_TENS])
+def test_upserts_replace_delete_and_revive_keys(ledger, notes, table):
+    ledger.append(table, notes((1, "a"), (2, "b"), (30, "c")))
+    ledger.upsert(table, notes((1, "A"), (2, None), (30, None), (40, "d")), "note IS NULL")
+    ledger.append(table, notes((2, "again")))
+    assert rows_of(reopened(ledger).read(table)) == [(1, "A"), (2, "again"), (40, "d")]
+
+
+def test_twenty_small_updates_rewrite_no_other_partition(ledger, notes):
+    kept = [(key, "kept") for key in range(1, 40)]
+    ledger.append(BY_TENS, notes((0, "first"), *kept))
+    _, *untouched = ledger.folders(BY_TENS)
+    for number in range(1, 21):
+        ledger.upsert(BY_TENS, notes((0, str(number))))
+    assert rows_of(ledger.read(BY_TENS)) == [(0, "20"), *kept]
+    assert ledger.folders(BY_TENS)[1:] == untouched
+    assert len(ledger.superseded_folders()) == 20
 
 
-@pytest.mark.parametrize(("size", "patches"), [(100, MAX_PATCHES + 1), (2, 3)])
-def test_many_or_large_patches_are_folded_into_one_part(ledger, notes, size, patches):
-    kept = [(key, "kept") for key in range(1, size)]
-    ledger.append(NOTES, notes((0, "first"), *kept))
-    for number in range(1, patches + 1):
-        ledger.upsert(NOTES, notes((0, str(number))))
-    assert rows_of(ledger.read(NOTES)) == [(0, str(patches)), *kept]
-    assert len({Path(file).parent for file in ledger.read(NOTES).inputFiles()}) == 1
-    assert len(ledger.superseded_folders()) == patches + 1
+def test_appends_leave_a_partition_few_folders(ledger, notes, monkeypatch):
+    monkeypatch.setattr(ledger_module, "MAX_FOLDERS", 2)
+    for key in range(3):
+        ledger.append(NOTES, notes((key, "a")))
+    assert len(ledger.folders(NOTES)) == 1 and ledger.read(NOTES).count() == 3
 
 
 @pytest.mark.parametrize("rewrite", [False, True])
@@ -66,17 +74,17 @@ def test_update_touches_only_the_chosen_rows(ledger, notes, rewrite):
         return rows.selectExpr("id", "upper(note) AS note", "note != upper(note) AS changed")
 
     ledger.append(NOTES, notes((1, "a"), (2, "B"), (3, "x"), (4, None)))
-    assert ledger.update(NOTES, shout, "note != 'x'", rewrite) == 1
+    assert ledger.update(NOTES, shout, "note != 'x'", rewrite=rewrite) == 1
     assert rows_of(ledger.read(NOTES)) == [(1, "A"), (2, "B"), (3, "x"), (4, None)]
 
 
-def test_a_range_read_reaches_the_scan(ledger, notes, capsys):
-    ledger.append(NOTES, notes((1, "a"), (5, "b"), (9, "c")))
-    near = ledger.read_range(NOTES, notes((4, None), (None, None), (7, None)).select("id"))
-    near.explain(mode="formatted")
-    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,7)" in capsys.readouterr().out
-    assert rows_of(near) == [(5, "b")]
-    assert ledger.read_range(NOTES, notes().select("id")).isEmpty()
+def test_reading_some_partitions_touches_no_others(ledger, notes, capsys):
+    ledger.append(BY_TENS, notes((None, "none"), (1, "a"), (15, "b"), (29, "c")))
+    some = ledger.read(BY_TENS, ["1", "7", NULL_PARTITION])
+    some.explain(mode="formatted")
+    assert "PartitionFilters" in capsys.readouterr().out
+    assert rows_of(some) == [(None, "none"), (15, "b")] and len(some.inputFiles()) == 2
+    assert ledger.read(BY_TENS, []).isEmpty()
 
 
 def test_a_failed_transaction_leaves_no_trace(ledger, notes):
@@ -107,7 +115,7 @@ def test_an_initial_table_is_stored_with_its_first_change(spark, tmp_path, notes
 
 
 def test_leftovers_of_a_killed_job_are_listed_and_foreign_files_are_not(ledger, notes):
-    leftover = ledger.folder.path_of("notes/part-" + "0" * 32)
+    leftover = ledger.folder.path_of("notes/write=id-" + "0" * 32)
     for folder in (leftover, ledger.folder.path_of("my_report")):
         notes((1, "a")).write.parquet(folder)
     assert reopened(ledger).read(NOTES).isEmpty()

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from strataledger.jobs import billing, keys, protection
+from strataledger.jobs import billing, imports, keys, protection
 from strataledger.operators.protection import SCRYPT_COST, Cipher, encrypt_columns, sealed_table
 from strataledger.plans.protection.queries import encrypt_personal_data
 from strataledger.sources.ledger import Ledger, LedgerError
@@ -26,7 +27,7 @@ def content(ledger: Ledger) -> list:
 def test_round_trip_through_a_new_passphrase(spark, unbilled):
     before = content(unbilled)
     protection.encrypt_personal_data(unbilled, PASSPHRASE)
-    assert not set(PERSONS.personal) & set(unbilled.stored_table("persons").columns)
+    assert not set(PERSONS.personal) & set(unbilled.tables["persons"].columns)
 
     ledger = Ledger(spark, unbilled.folder.path)
     protection.rotate_passphrase(ledger, PASSPHRASE, OTHER_PASSPHRASE)
@@ -39,6 +40,18 @@ def test_round_trip_through_a_new_passphrase(spark, unbilled):
     assert b"made-up phrase" not in stored
 
 
+def test_encryption_names_exactly_the_folders_that_still_hold_clear_values(unbilled, office_tables):
+    imports.import_payments(unbilled, f"{office_tables}/payment_file.parquet")
+    protection.encrypt_personal_data(unbilled, OTHER_PASSPHRASE)
+    protection.decrypt_personal_data(unbilled, OTHER_PASSPHRASE)
+    named = tuple(protection.encrypt_personal_data(unbilled, PASSPHRASE))
+
+    assert any("quarantine_payment_file" in folder for folder in named)
+    for file in Path(unbilled.folder.path).rglob("*.parquet"):
+        is_clear = not set(PERSONS.personal).isdisjoint(pq.read_schema(file).names)
+        assert str(file).startswith(named) == is_clear, file
+
+
 def test_an_encrypted_ledger_stays_as_it_is_without_its_passphrase(unbilled):
     protection.encrypt_personal_data(unbilled, PASSPHRASE)
     version = unbilled.version

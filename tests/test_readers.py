@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
 import pytest
 
-from strataledger.sources import feeds
+from strataledger.jobs import folders, imports
+from strataledger.operators.fx import with_current_mark
+from strataledger.sources import feeds, tables
 from strataledger.sources.readers import locate, read_feed, receive
 from tests.awkward import awkward_feeds
-from tests.office import DELIVERED, lines
+from tests.office import DELIVERED, lines, office_feeds
 from tests.support import ALL_FEEDS, assert_same_rows, rows_of, write_delivered
 
 
@@ -67,3 +70,90 @@ def test_a_cost_file_takes_the_given_year_before_that_of_its_name(spark, tmp_pat
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="holidays"):
         locate(spark, str(tmp_path), feeds.HOLIDAYS)
+
+
+def test_all_sibling_files_of_a_feed_are_read_or_the_folder_is_refused(spark, tmp_path):
+    names = ("payment_file.2024.csv", "payment_file_2025.csv", "payment_file/old/a.csv")
+    (tmp_path / "payment_file" / "old").mkdir(parents=True)
+    for number, name in enumerate(names):
+        (tmp_path / name).write_text(f"id,day,account,amount\n{number},,001,5\n")
+    read = read_feed(spark, feeds.PAYMENT_FILE, locate(spark, str(tmp_path), feeds.PAYMENT_FILE))
+    assert rows_of(read, "payment_id") == [("0",), ("1",), ("2",)]
+
+    (tmp_path / "payment_file.parquet").touch()
+    with pytest.raises(ValueError, match="both"):
+        locate(spark, str(tmp_path), feeds.PAYMENT_FILE)
+
+
+def test_a_cut_off_cost_file_is_set_aside_with_its_text(spark, unbilled, tmp_path):
+    # Damaged on purpose for the test.
+    whole = '[{"Nombre del consorcio": "Sur", "Mes": "junio"}, {"Nombre del consorcio": "Norte"}]'
+    (tmp_path / "a-2025.json").write_text(whole[:-5])
+    (tmp_path / "b-2025.json").write_text(whole)
+    for expected in ((1, 1), (0, 0)):
+        assert imports.import_monthly_costs(unbilled, f"{tmp_path}/*.json") == expected
+    ((file, text, reason),) = rows_of(unbilled.read(tables.damaged(feeds.COST_FILE)))
+    assert file.endswith("a-2025.json") and (text, reason) == (whole[:-5], "malformed_json")
+    with pytest.raises(ValueError, match="a-2025.json"):
+        read_feed(spark, feeds.COST_FILE, f"{tmp_path}/*.json")
+
+
+def test_a_cut_off_quote_is_kept_at_rate_zero_or_set_aside_without_its_id(ledger, tmp_path):
+    # Damaged on purpose for the test.
+    line = '{"quote_id": %d, "fetched_at": "2025-06-0%dT10:00:00Z", "body": "{\\"venta\\": 1000}"}'
+    (tmp_path / "quotes").write_text("\n".join([line % (1, 1), line[:-9] % (2, 2), '{"quote_id": 3']))
+    assert imports.import_fx_quotes(ledger, str(tmp_path / "quotes")) == 2
+    rates = with_current_mark(ledger.read(tables.FX_RATES))
+    assert rows_of(rates, "quote_id", "rate", "is_current") == [(1, 1000, False), (2, 0, True)]
+    assert rows_of(ledger.read(tables.damaged(feeds.FX_QUOTES)), "text") == [('{"quote_id": 3',)]
+
+
+def test_any_closing_mark_closes_a_building(ledger, tmp_path):
+    marks = ["", " ", "2025-03-31", "31/03/2025", "sold"]
+    sheet = "".join(f"Consorcio {n},Name {n},Calle,1,1,{mark}\n" for n, mark in enumerate(marks))
+    (tmp_path / "sheet.csv").write_text(f"a,b,c,d,e,f\n{sheet}")
+    imports.import_buildings(ledger, str(tmp_path / "sheet.csv"))
+    assert rows_of(ledger.read(tables.BUILDINGS).where("active"), "building_id") == [(0,), (1,)]
+
+
+def test_a_sheet_copied_to_another_folder_adds_nothing(unbilled, tmp_path):
+    for folder, expected in (("first", 2), ("second", 0)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "sheet.csv").write_text("luz,Uno,,Sur\nluz,Uno,,Sur\n")
+        assert imports.import_suppliers(unbilled, str(tmp_path / folder)).stored == expected
+
+
+def test_an_account_file_that_is_sent_again_later_counts_again(unbilled, tmp_path):
+    for day, account in enumerate(("007", "008", "007"), 1):
+        path = tmp_path / f"2025070{day}T080000Z.csv"
+        path.write_text(f"a|b|c|d|e\n{account}|Sur|1|PB|A\n")
+        assert imports.import_accounts_with_history(unbilled, str(path)).stored == 1
+    history = unbilled.read(tables.ACCOUNT_HISTORY)
+    assert rows_of(history, "version", "account_no") == [(1, "007"), (2, "008"), (3, "007")]
+
+
+def test_a_folder_is_loaded_once_with_a_register_of_its_files(ledger, tmp_path):
+    inputs = tmp_path / "inputs"
+    write_delivered(inputs, office_feeds())
+    shutil.copytree(inputs / "payment_file", inputs / "payment_file.backup")
+    # Damaged on purpose for the test.
+    (inputs / "cost_file" / "cut-2025.json").write_text('[{"Mes": "ma')
+
+    register = folders.load_delivery_folder(ledger, str(inputs))
+    figures = register.selectExpr("source", "status", "lines", "refused", "double(amount)")
+    assert rows_of(figures) == [
+        ("account_file", "loaded", 3, 0, 0),
+        ("building_sheet", "loaded", 3, 1, 0),
+        ("cost_file", "damaged", 0, 0, 0),
+        ("cost_file", "loaded", 7, 0, 950),
+        ("payment_file", "copy", 0, 0, 0),
+        ("payment_file", "loaded", 8, 2, 1894.56),
+        ("resident_file", "loaded", 3, 0, 0),
+        ("supplier_sheet", "loaded", 1, 0, 0),
+        ("unit_file", "loaded", 4, 1, 0),
+    ]
+    assert "unit_file/" in ledger.read(tables.quarantine(feeds.UNIT_FILE)).first().file
+
+    version = ledger.version
+    folders.load_delivery_folder(ledger, str(inputs))
+    assert ledger.version == version

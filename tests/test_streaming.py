@@ -80,6 +80,21 @@ def test_out_of_order_and_repeated_batches_give_the_batch_result(
     assert_same_rows(followed.read(table).select(*expected[0]), expected)
 
 
+def test_earlier_cost_reports_replace_later_ones_with_their_lines(ledger, awkward_tables, tmp_path):
+    books = RawBooks(ledger.spark, awkward_tables)
+    for table in (tables.BUILDINGS, tables.UNITS):
+        ledger.replace(table, getattr(books, table.name))
+    sources = [deliver_newest_first(tmp_path, feed) for feed in (feeds.PAYMENT_FILE, feeds.COST_FILE)]
+    commands.statement(ledger, *sources, books.path(feeds.EXTRA_COSTS), files_per_batch=1)
+    for table, name in (
+        (tables.STATEMENT, "stream_financial_statement"),
+        (tables.PERIODS, "rollup_costs"),
+        (tables.COST_LINES, "import_monthly_costs"),
+    ):
+        expected = defined_rows(name, awkward_tables)
+        assert_same_rows(ledger.read(table).select(*expected[0]), expected)
+
+
 def test_unmatched_payments_and_invalid_lines_are_set_aside(followed, awkward_tables):
     payments = defined_rows("match_payments", awkward_tables)
     assert rows_of(followed.read(live.SUSPENSE), "payment_id", "amount") == sorted(
