@@ -22,7 +22,6 @@ TOXIC_SENTENCES_PER_WORD = 12
 CLEAN_SENTENCES_PER_WORD = 2
 CLEAN_SENTENCES = 4_000
 DISGUISES_PER_WORD = 6
-DISGUISE_COST = 1.0
 CALIBRATION_FOLDS = 4
 CALIBRATION_RIDGE = 0.05
 _REMEMBERED_BITS = 21
@@ -100,14 +99,13 @@ def fit_sentence_svm(texts: pa.Array, toxic: np.ndarray, landmark_count: int) ->
     whiten = _inverse_root(landmarks.kernel(landmarks.words))
     features = np.concatenate([_sentence_kernel(sentences, chosen, landmarks), disguised]) @ whiten
     signs = np.append(np.where(in_toxic[chosen], 1.0, -1.0), np.ones(len(disguised)))
-    costs = np.repeat([COST, DISGUISE_COST], [len(chosen), len(disguised)])
-    weights, bias = _fit_linear_svm(features, signs, costs)
+    weights, bias = _fit_linear_svm(features, signs)
     svm = SentenceSvm(landmarks, whiten @ weights, bias)
 
     # The sigmoid is fitted to the margins that sentences get from machines that did not see them.
     margins, fold = svm.margins(sentences), sentences.text[chosen] % CALIBRATION_FOLDS
     for left_out in (np.flatnonzero(fold == number) for number in range(CALIBRATION_FOLDS)):
-        others = (np.delete(column, left_out, axis=0) for column in (features, signs, costs))
+        others = (np.delete(column, left_out, axis=0) for column in (features, signs))
         other_weights, other_bias = _fit_linear_svm(*others, start=np.append(weights, bias))
         margins[chosen[left_out]] = features[left_out] @ other_weights + other_bias
     return replace(svm, calibration=_fit_sigmoid(_pooled(sentences, margins), toxic))
@@ -153,20 +151,19 @@ def _inverse_root(kernel: np.ndarray) -> np.ndarray:
 
 
 def _fit_linear_svm(
-    features: np.ndarray, signs: np.ndarray, costs: np.ndarray, start: np.ndarray | float = 0.0
+    features: np.ndarray, signs: np.ndarray, start: np.ndarray | float = 0.0
 ) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss in the primal by Newton's method; return weights and bias."""
     rows = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
     ridge = np.append(np.ones(features.shape[1]), 1e-6)
 
     def loss(point: np.ndarray) -> float:
-        return ridge @ point**2 + costs @ (1 - rows @ point).clip(0) ** 2
+        return ridge @ point**2 + COST * np.sum((1 - rows @ point).clip(0) ** 2)
 
     point = np.zeros(len(ridge)) + start
     for _ in range(50):
-        support = rows @ point < 1
-        weighted = rows[support].T * costs[support]
-        step = np.linalg.solve(weighted @ rows[support] + np.diag(ridge), weighted.sum(1)) - point
+        support = rows[rows @ point < 1]
+        step = np.linalg.solve(support.T @ support + np.diag(ridge / COST), support.sum(0)) - point
         while np.abs(step).max() > 1e-3 and loss(point + step) > loss(point):
             step /= 2
         point += step

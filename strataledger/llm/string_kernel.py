@@ -2,7 +2,8 @@
 
 Two words are alike to the degree that they contain the same three letters in the same order, where
 every letter skipped in between lowers the weight. An inserted letter thus weakens a likeness
-without ending it. The likeness of two sentences is the sum over all pairs of their words.
+without ending it. The likeness of two sentences is the sum over all pairs of their words, each
+normalised and squared, which keeps the faint likeness of unrelated words from adding up.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from strataledger.llm.arrays import (
 from strataledger.llm.tasks import slices
 from strataledger.llm.words import Words
 
-GAP_DECAY = 0.7
-MAX_GAPS = 2
-# The normalised kernel is cubed, which keeps the faint likeness of unrelated words from adding up.
-DEGREE = 3
+GAP_DECAY = 0.9
+MAX_GAPS = 3
 FEATURE_BITS = 20
 MAX_SENTENCE_WORDS = 32
 MIN_SPELLED_LETTERS = 3
@@ -103,7 +102,8 @@ class Landmarks:
     def kernel_rows(self, words: pa.StringArray) -> Iterator[np.ndarray]:
         """Yield that matrix a few rows at a time."""
         yield np.zeros((0, len(self)), np.float32)
-        for part, (word, feature, weight) in subsequence_chunks(words):
+        for part in slices(words, _LETTERS_PER_CHUNK):
+            word, feature, weight = subsequences(words[part])
             first = self._offsets[feature]
             counts = self._offsets[feature + 1] - first
             shared = np.flatnonzero(counts)
@@ -113,15 +113,7 @@ class Landmarks:
             products = np.repeat(weight[shared], counts) * self._weights[entries]
             rows = part.stop - part.start
             cosines = np.bincount(cells, products, rows * len(self)).astype(np.float32)
-            kernel = cosines.copy()
-            for _ in range(DEGREE - 1):
-                kernel *= cosines
-            yield kernel.reshape(rows, len(self))
-
-
-def subsequence_chunks(words: pa.StringArray) -> Iterator[tuple[slice, list[np.ndarray]]]:
-    """Yield ``subsequences`` for stretches of words that fit in the processor's cache."""
-    return ((part, subsequences(words[part])) for part in slices(words, _LETTERS_PER_CHUNK))
+            yield np.square(cosines, out=cosines).reshape(rows, len(self))
 
 
 def subsequences(words: pa.StringArray) -> list[np.ndarray]:
