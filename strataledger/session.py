@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def get_session(
@@ -59,6 +60,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark free the shuffle files behind ``rows`` at once.
+
+    They otherwise stay on the executors' disks until the next garbage collection.
+    """
+    settings, cleanup = rows.sparkSession.conf, _SHUFFLE_CLEANUP
+    before = settings.get(cleanup)
+    settings.set(cleanup, "true")
+    try:
+        # A DataFrame takes the setting on when it is made.
+        rows = rows.select("*")
+    finally:
+        settings.set(cleanup, before)
+    return materialize(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
