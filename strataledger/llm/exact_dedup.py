@@ -47,7 +47,7 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:
-    """Return one row of ``docs`` for each distinct text, as ``find_exact_duplicates`` chooses it."""
+    """Return, for each distinct text, the one row that ``find_exact_duplicates`` keeps."""
     return keep_one_per_group(docs, _with_keepers(docs, keep, fan_in).where("group_size > 1"))
 
 

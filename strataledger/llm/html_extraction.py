@@ -28,6 +28,8 @@ MAX_LINKED_SHARE = 0.7
 # as <article> or <main> around it.
 MARK_BONUS = 4
 
+_WHOLE_PAGE = ("", "body")
+
 
 class _Row(NamedTuple):
     """A line of the stripped page. ``frame`` is the section or the marked content around it."""
@@ -65,13 +67,14 @@ def extract_main_text(
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """Return the main text of one page."""
     rows = list(_lay_out(*strip_markup(html), gap=window))
-    stretches = _stretches(rows, window, surge)
+    stretches = list(_stretches(rows, window))
     if not stretches:
         return ""
-    core = max(stretches, key=_prominence)
-    frame = _article_frame(core)
+    surge = min(surge, max(peak for peak, _ in stretches))
+    surging = [part for peak, part in stretches if peak >= surge or _is_marked(part)]
+    frame = _article_frame(max(surging, key=_prominence), rows)
     # Pictures and boxes interrupt an article; it goes on to the last dive within its frame.
-    inside = [part for part in stretches if frame.first <= part[0].number < frame.end]
+    inside = [part for _, part in stretches if _belongs(part[0], frame)]
     first, last = inside[0][0].number, inside[-1][-1].number
     between = (row for row in rows if first <= row.number <= last)
     runs = (list(run) for _, run in groupby(between, key=lambda row: row.weight > 0))
@@ -103,13 +106,14 @@ def _lay_out(lines: list[Line], elements: list[Element], gap: int) -> Iterator[_
 def _frames(elements: list[Element]) -> dict[Element, Element | None]:
     """Map each element to the marked content around it, else to its section; furniture to None.
 
-    A name or a form does not make furniture of a wrapper with the title and most of the text.
+    A name or a form does not make furniture of what has the title and either most of the text or
+    a mark as content.
     """
     page = elements[0]
     frames: dict[Element, Element | None] = {page: page}
     for element in elements[1:]:
         outer = frames[element.parent]
-        wraps_page = element.has_title and 2 * element.length > page.length
+        wraps_page = element.has_title and (element.is_content or 2 * element.length > page.length)
         if outer is None or element.is_furniture or (element.seems_furniture and not wraps_page):
             frames[element] = None
         elif element.is_content or (is_section(element) and outer.tag != "article"):
@@ -119,18 +123,14 @@ def _frames(elements: list[Element]) -> dict[Element, Element | None]:
     return frames
 
 
-def _stretches(rows: list[_Row], window: int, surge: int) -> list[list[_Row]]:
-    """Cut the rows where the window's sum dives to zero, and keep the parts in which it surges."""
+def _stretches(rows: list[_Row], window: int) -> Iterator[tuple[int, list[_Row]]]:
+    """Cut the rows where the window's sum dives to zero; yield each part's highest sum and text."""
     totals = [0, *accumulate(row.weight for row in rows)]
     sums = [totals[min(start + window, len(rows))] - totals[start] for start in range(len(rows))]
-    surge = min(surge, max(sums, default=0))
-    stretches = []
     for has_text, run in groupby(zip(rows, sums), key=lambda pair: pair[1] > 0):
-        part, heights = zip(*run)
-        part = [row for row in part if row.weight]
-        if has_text and (max(heights) >= surge or _is_marked(part)):
-            stretches.append(part)
-    return stretches
+        if has_text:
+            part, heights = zip(*run)
+            yield max(heights), [row for row in part if row.weight]
 
 
 def _is_marked(stretch: list[_Row]) -> bool:
@@ -139,16 +139,24 @@ def _is_marked(stretch: list[_Row]) -> bool:
 
 def _prominence(stretch: list[_Row]) -> tuple[bool, int]:
     frame = stretch[0].frame
-    titled = frame.has_title and frame.tag not in ("", "body")
+    titled = frame.has_title and frame.tag not in _WHOLE_PAGE
     titled |= len(stretch) > 1 and any(row.is_title for row in stretch)
     weight = sum(row.weight for row in stretch)
     bonus = MARK_BONUS ** (titled + frame.in_content)
     return frame.tag == "article" and frame.has_title, weight * bonus
 
 
-def _article_frame(core: list[_Row]) -> Element:
-    """Widen the core's frame to the nearest one with the title, short of the page as a whole."""
-    frame = wider = core[0].frame
-    while wider.parent and not (wider.has_title or wider.is_content):
-        wider = wider.parent
-    return frame if wider.tag in ("", "html", "body") else wider
+def _article_frame(core: list[_Row], rows: list[_Row]) -> Element:
+    """Widen the core's frame to the closest section around it that opens with a title."""
+    start = core[0]
+    if start.frame.is_content and start.frame.has_title:
+        return start.frame
+    titled = (row.frame for row in reversed(rows) if row.is_title and row.number <= start.number)
+    return next((frame for frame in titled if _belongs(start, frame)), start.frame)
+
+
+def _belongs(row: _Row, frame: Element) -> bool:
+    """A section owns all rows within it, but the whole page only those in no section."""
+    if frame.tag in _WHOLE_PAGE:
+        return row.frame is frame
+    return frame.first <= row.number < frame.end

@@ -116,7 +116,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 def _verify(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, report: Callable, schema: str
 ) -> DataFrame:
-    """Bring the candidates' texts together in tiles, and let ``report`` describe each one's links."""
+    """Bring the candidates' texts together in tiles, and let ``report`` describe their links."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def verify(rows: pa.Table) -> pa.Table:
@@ -130,7 +130,7 @@ def _verify(
     texts = docs.select(row_key().alias("node"), text()).join(broadcast_if_few(candidates), "node")
     return (
         lookup(texts, _seats(cells), ["cell"])
-        .selectExpr("host", "turn", "cell != host AS is_guest", "set_check", "node", "copies", "text")
+        .selectExpr("* EXCEPT (cell)", "cell != host AS is_guest")
         .groupBy("host", "turn")
         .applyInArrow(verify, schema)
     )
@@ -161,7 +161,7 @@ def _seats(cells: DataFrame) -> DataFrame:
     """
     present = cells.selectExpr("cell", "explode(groups) AS group").distinct()
     hosts = present.withColumnRenamed("cell", "host")
-    visits = lookup(present, hosts, ["group"]).where("host < cell").select("cell", "host").distinct()
+    visits = lookup(present, hosts, ["group"]).where("host < cell").drop("group").distinct()
     loads = cells.groupBy("cell").agg(F.sum("load").alias("load"))
     at_home = loads.selectExpr("cell", "cell AS host", "0L AS load")
     seats = _with_parts(materialize(lookup(visits, loads, ["cell"]).unionByName(at_home)), "host")
@@ -202,7 +202,7 @@ def _list_links(tile: _Tile) -> pa.Table:
 
 
 def _sum_links(tile: _Tile) -> pa.Table:
-    """Give each linked node one row: its component within the tile, and the rows that it links to."""
+    """Give each linked node one row, with its component in the tile and its number of links."""
     near, far = np.append(tile.one, tile.other), np.append(tile.other, tile.one)
     label, links = np.arange(len(tile.rows)), np.zeros(len(tile.rows), np.int64)
     np.add.at(links, near, tile.rows["copies"].to_numpy()[far])

@@ -23,7 +23,7 @@ class Priority(IntEnum):
 
 
 class Rule(NamedTuple):
-    """A pattern and its label. Places of a ``base`` rule are reported even if they are overruled."""
+    """A pattern and its label. Places of a ``base`` rule are reported even if overruled."""
 
     label: str | None
     keywords: tuple[str, ...]
@@ -131,10 +131,10 @@ _ADDRESSES = [
 # Short phrases by which the texts of public licences, and their usual notices, are known.
 _WORDINGS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("json", "evil", "the software shall be used for good not evil"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "fee", "this software for any purpose with or without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("bsd-3-clause", "endorse", "used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "mentioning", "all advertising materials mentioning features or use of this"),
@@ -163,9 +163,9 @@ _WORDINGS = [
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("project-gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
-    ("us-government-work", "government", "work of the (?:united states|u s) (?:federal )?government"),
-    ("all-rights-reserved", "reproduced", "no part of this (?:book|publication|work) may be reproduced"),
-    ("all-rights-reserved", "rewritten", "may not be published broadcast rewritten or redistributed"),
+    ("us-government", "government", "work of the (?:united states|u s) (?:federal )?government"),
+    ("all-rights-reserved", "reproduced", "no part of this (?:book|publication) may be reproduced"),
+    ("all-rights-reserved", "rewritten", "not be published broadcast rewritten or redistributed"),
     ("proprietary", "copying", "unauthori[sz]ed copying of this (?:file|software)"),
     ("no-ai-training", "train", "(?:may|must) not be used to train (?:ai|artificial intelligence)"),
     ("no-ai-training", "mining", "including those for text and data mining"),
@@ -242,7 +242,7 @@ _NAMES = [
     ("cc-by-sa", "weitergabe", "(?:creative commons )?namensnennung weitergabe unter gleichen"),
     ("cc-by-nc", "namensnennung", "(?:creative commons )?namensnennung nicht ?kommerziell"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d[ ’]utilisation commerciale"),
+    ("cc-by-nc", "commerciale", f"(?:{_CC}|attribution) pas d[ ’]utilisation commerciale"),
     ("cc-by-sa", "reconocimiento atribución", "(?:reconocimiento|atribución) compartir ?igual"),
     ("cc-by-nc", "reconocimiento atribución", "(?:reconocimiento|atribución) no ?comercial"),
     ("cdla-permissive", "permissive", f"(?:community data {_LIC} agreement|cdla) permissive"),

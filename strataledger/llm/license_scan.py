@@ -19,7 +19,7 @@ from strataledger.operators.keyed import fenced
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 # Spark's lower() makes ASCII letters of these two, the Kelvin sign and the dotted capital I.
-_FALSE_CAPITALS = "Kİ"
+_FALSE_CAPITALS = "\u212a\u0130"
 _RULE_TYPE = "struct<label: string, pattern: string, priority: int, base: boolean, score: double>"
 
 
@@ -80,15 +80,16 @@ def _gated(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     lowered = text()
     for letter in _FALSE_CAPITALS:
-        lowered = F.replace(lowered, F.lit(letter), F.lit("�"))
+        lowered = F.replace(lowered, F.lit(letter), F.lit("\ufffd"))
     spaced = F.concat(F.lit(" "), F.lower(lowered), F.lit(" "))
     normal = F.regexp_replace(spaced, f"[{_SEPARATORS}]+", " ").alias("normal")
-    keywords = F.array_intersect("words", F.map_keys(gate))
+    keywords = F.array_intersect("words", F.map_keys(gate)).alias("keywords")
+    opened = F.transform("keywords", lambda word: gate[word])
     return (
         docs.select(fenced(row_key(), normal))
         .withColumn("words", F.split("normal", " "))
-        .select(fenced("row_key", "normal", F.expr("size(words) - 2 AS n_words"), keywords.alias("found")))
-        .withColumn("numbers", F.array_distinct(F.flatten(F.transform("found", lambda word: gate[word]))))
+        .select(fenced("row_key", "normal", F.expr("size(words) - 2 AS n_words"), keywords))
+        .withColumn("numbers", F.array_distinct(F.flatten(opened)))
         .select("row_key", "n_words", "normal", F.explode_outer("numbers").alias("number"))
     )
 
@@ -96,7 +97,7 @@ def _gated(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _matches(gated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Run the rules, and give each match its ``start`` and ``end`` in words."""
     table = [
-        rule._asdict() | {"pattern": f" (?:{rule.pattern})(?= )", "score": CONFIDENCE[rule.priority]}
+        dict(rule._asdict(), pattern=f" (?:{rule.pattern})(?= )", score=CONFIDENCE[rule.priority])
         for rule in rules
     ]
     rule = F.get(_constant(table, f"array<{_RULE_TYPE}>"), F.col("number"))

@@ -79,7 +79,7 @@ class Mix:
         The one document in which a source's last block ends is included if half of it is taken.
         Rows with equal id and text are taken equally often, and rows without words never.
         """
-        last_epoch = "2 * (taken - epochs * size) >= size AND size > 0"
+        last_epoch = "2 * in_last_epoch >= size AND size > 0"
         cuts = self._taken().groupBy("source_key", "epochs").agg(
             F.expr(f"max(draw) FILTER (WHERE {last_epoch}) AS last_draw")
         )
@@ -97,7 +97,8 @@ class Mix:
         return _join_sources(self.streams, self.sources).selectExpr(
             "*",
             "words div greatest(source_size, 1) AS epochs",
-            "epochs * size + least(greatest(words - epochs * source_size - start, 0), size) AS taken",
+            "least(greatest(words - epochs * source_size - start, 0), size) AS in_last_epoch",
+            "epochs * size + in_last_epoch AS taken",
         )
 
 
@@ -229,7 +230,7 @@ def _apportion(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Broadcast a stored table of sources if it measures small; otherwise salt the large sources."""
+    """Broadcast a stored table of sources if it measures small; else salt the large sources."""
     size = sources.agg(F.sum(F.octet_length("source_key") + _SOURCE_ROW_BYTES)).first()[0]
     if (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(sources), "source_key")

@@ -82,7 +82,7 @@ class ShingleSets:
         return part_sums(scramble(self.hashes + np.uint64(seed)), self.offsets).view(np.int64)
 
     def blocks(self) -> tuple[Blocks, Blocks]:
-        """Return the blocks of all sets in their own band, and of those that reach the one below."""
+        """Return the blocks of all sets in their own band, and of some in the band below."""
         percent, top_below = self.similarity.percent, 1 << (self.bands - 1)
         reaches_below = (self.bands > SMALLEST_BAND) & (percent * self.sizes <= 100 * top_below)
         return (

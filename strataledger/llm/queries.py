@@ -36,7 +36,7 @@ def definition(name: str) -> str:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """Plan one and a half times the corpus, with sources weighing 5, 2, 1 and two epochs at most."""
+    """Plan 150 % of the corpus, with sources weighing 5, 2, 1 in turn and two epochs at most."""
     return plan_mix(docs, weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
@@ -108,7 +108,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out(), "score", predicted)
 
 
-def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of its tokens and of their text."""
     docs = read_table(spark, sf_dir, "documents")
     return encode_documents(docs, standard_ranks(tokenizer_dir), decode_again=True).selectExpr(
@@ -120,7 +122,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove all later copies of runs of 20 words, and give a digest of what every document keeps."""
+    """Remove all later copies of runs of 20 words, and give a digest of what each text keeps."""
     return remove_repeats(read_table(spark, sf_dir, "documents"), min_words=20).selectExpr(
         "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
     )

@@ -17,6 +17,7 @@ STEM_LETTERS = 5
 PRIOR_TEXTS = 4
 # A word shares the blame for a text if its evidence is this part of the strongest there.
 BLAME_SHARE = 0.7
+MINHASH_BANDS, MINHASH_ROWS = 6, 5
 
 
 def blame_words(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ def _log_ratio(items: np.ndarray, in_toxic: np.ndarray, size: int) -> np.ndarray
     return toxic_use - clean_use
 
 
-def _originals(sentences: Sentences, toxic: np.ndarray, bands: int = 6, rows: int = 5) -> np.ndarray:
+def _originals(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Mark the texts that MinHash does not take for copies of earlier ones with the same label.
 
     A much copied toxic text would otherwise cast suspicion on all of its words.
@@ -73,9 +74,9 @@ def _originals(sentences: Sentences, toxic: np.ndarray, bands: int = 6, rows: in
     original, texts = np.ones(len(toxic), bool), sentences.text[sentences.sentence]
     starts = run_starts(texts)
     hashes = np.arange(1, len(sentences.vocabulary) + 1, dtype=np.uint64)
-    for _ in range(bands):
+    for _ in range(MINHASH_BANDS):
         signature = toxic.astype(np.uint64)
-        for _ in range(rows):
+        for _ in range(MINHASH_ROWS):
             hashes = scramble(hashes)
             signature[texts[starts]] += np.minimum.reduceat(hashes[sentences.word], starts)
         original &= np.isin(np.arange(len(toxic)), np.unique(signature, return_index=True)[1])

@@ -112,7 +112,7 @@ def fit_sentence_svm(texts: pa.Array, toxic: np.ndarray, landmark_count: int) ->
 
 
 def _pooled(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Describe texts by their worst sentence, by the sum and the rate of their bad ones, and by 1."""
+    """Describe texts by their worst sentence, the sum and rate of their bad ones, and a 1."""
     worst = sentences.highest(margins, floor=-1).clip(max=1)
     insults = (margins + 1).clip(0) / 2
     total = np.bincount(sentences.text, insults * insults.clip(max=1) ** 3, len(worst))

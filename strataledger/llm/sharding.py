@@ -97,7 +97,7 @@ def _prefix(depth: int) -> Column:
 
 
 def _split(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """Split the buckets of ``depth`` bits as far as one pass sees; ``splits`` marks the unfinished."""
+    """Split the buckets of ``depth`` bits as far as one pass sees; ``splits`` marks open ones."""
     deepest = depth + _BITS_PER_PASS
     cells = rows.groupBy(_prefix(deepest).alias("cell")).agg(
         F.count("*").alias("n_docs"),

@@ -50,7 +50,7 @@ class Sentences:
         written = words.strings.dictionary_encode()
         spelling, text = written.indices.to_numpy(), owners_of(words.counts)
         data, offsets = bytes_of(written.dictionary)
-        letters = pc.utf8_lower(string_array(offsets, _AS_LETTERS[data]))
+        letters = pc.utf8_lower(string_array(offsets, _unstretched(_AS_LETTERS[data], offsets)))
         letters = pc.replace_substring_regex(letters, r"\PL+", "")
 
         closes = np.isin(data[offsets[1:] - 1], list(b".!?"))[spelling]
@@ -73,7 +73,7 @@ class Sentences:
         return np.bincount(self.sentence, word_values[self.word], len(self.text))
 
     def highest(self, sentence_values: np.ndarray, floor: float) -> np.ndarray:
-        """Return for each text the highest value of its sentences, or ``floor`` if that is higher."""
+        """Return for each text the highest value of its sentences, but at least ``floor``."""
         highest = np.full(self.text_count, float(floor))
         np.maximum.at(highest, self.text, sentence_values)
         return highest
@@ -140,6 +140,16 @@ def subsequences(words: pa.StringArray) -> list[np.ndarray]:
     return [word, feature, weight / np.sqrt(np.bincount(word, weight * weight))[word]]
 
 
+def _unstretched(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Blank all but the first of an ASCII letter that a word has three or more times in a row."""
+    repeats = np.zeros(len(data) + 1, bool)
+    repeats[1:-1] = (data[1:] == data[:-1]) & (data[1:] < 0x80)
+    repeats[offsets] = False
+    second = np.flatnonzero(repeats[:-1] & repeats[1:])
+    data[second] = data[second + 1] = ord(" ")
+    return data
+
+
 def _spelled_out(
     letters: pa.StringArray, spelling: np.ndarray, text: np.ndarray
 ) -> tuple[np.ndarray, pa.StringArray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -19,20 +20,25 @@ from strataledger.sources.files import Folder, scratch_folder
 SLICE_BYTES = 2 << 20
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "strataledger-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, even if it is installed only where the job starts."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.publish(_ARCHIVE, _zipped_package())
+            context.addPyFile(folder.path_of(_ARCHIVE))
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for path in _PACKAGE.rglob("*.py"):
             archive.writestr(path.relative_to(_PACKAGE.parent).as_posix(), path.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.publish(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.path_of(_ARCHIVE))
+    return content.getvalue()
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -50,7 +56,7 @@ def map_slices(
     by: str = "text",
     size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply a function, which returns named columns, to slices of about ``size`` of column ``by``."""
+    """Apply a function that returns named columns to slices of about ``size`` of column ``by``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

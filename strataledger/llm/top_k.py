@@ -132,7 +132,7 @@ class BlockIndex:
         blocks: np.ndarray,
         kth: np.ndarray,
     ) -> list[np.ndarray]:
-        """Score pairs of query and block; return the query, id and score of what reaches the k-th."""
+        """Score pairs of query and block; return query, id and score of what reaches the k-th."""
         self.blocks_scored += len(blocks)
         by_block = np.argsort(blocks)
         starts = run_starts(blocks[by_block])

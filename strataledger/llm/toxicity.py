@@ -41,7 +41,8 @@ def fit_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).select(doc_id(), "toxic")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = union_all(known.where(side).orderBy(*draw).limit(max_rows) for side in ("toxic", "!toxic"))
+    classes = known.where("toxic"), known.where("NOT toxic")
+    drawn = union_all(side.orderBy(*draw).limit(max_rows) for side in classes)
     sample = (
         docs.select(doc_id(), "text")
         .join(F.broadcast(drawn), "doc_id")

@@ -132,7 +132,7 @@ def stream_text(chunks: Iterable[bytes]) -> Iterator[str]:
 
 
 def _unfinished_bytes(data: bytes) -> int:
-    """Run the UTF-8 state machine to the end. It resynchronises, so three bytes decide its state."""
+    """Run the UTF-8 state machine. It resynchronises, so the last three bytes decide its state."""
     (missing, low, high), held = _BETWEEN_CHARACTERS, 0
     for byte in data[-3:]:
         if missing and low <= byte <= high:

@@ -59,7 +59,7 @@ class Words:
 
     @cached_property
     def _rolling(self) -> tuple[np.ndarray, np.ndarray]:
-        """Prefix sums of a polynomial in the words, and the factors that move a run to the front."""
+        """Prefix sums of a polynomial in the words, and the factors that shift a run to place 0."""
         powers, shifts = (
             np.cumprod(np.full(len(self) + 1, base, np.uint64))
             for base in (_BASE, pow(_BASE, -1, 1 << 64))

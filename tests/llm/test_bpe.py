@@ -20,7 +20,8 @@ from tests.support import frame, rows_of
 RANKS = standard_ranks()
 TOKENIZER = Tokenizer(RANKS)
 TIKTOKEN = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=RANKS, special_tokens={})
-AWKWARD = [*"ab e'sltd1.-é中😀 \n\t\x1c\x85\xa0 ​　", "  ", "'ll", "<|endoftext|>"]
+AWKWARD = [*"ab e'sltd1.-é中😀 \n\t\x1c\x85\xa0\u2003\u200b\u3000", "  ", "'ll", "<|endoftext|>"]
+EDGE_BYTES = b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"
 
 
 def assert_like_tiktoken(texts: list[str]) -> None:
@@ -57,7 +58,7 @@ def test_the_lookahead_does_not_grow_with_the_piece(unit):
     assert transducer.lookahead <= 64
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES)).map(bytes)))
 def test_streaming_gives_the_text_of_all_bytes_at_once(chunks):
     assert "".join(stream_text(chunks)) == b"".join(chunks).decode(errors="replace")
 
@@ -82,10 +83,11 @@ def test_broken_input_becomes_replacement_characters(spark):
     lead, a = RANKS[b"\xe2"], RANKS[b"a"]
     rows = [(1, None), (2, [lead]), (3, [a, None, -1, 10**10, a])]
     decoded = decode_documents(frame(spark, "doc_id long, token_ids array<long>", rows), RANKS)
-    assert rows_of(decoded) == [(1, ""), (2, "�"), (3, "a���a")]
+    assert rows_of(decoded) == [(1, ""), (2, "\ufffd"), (3, "a\ufffd\ufffd\ufffda")]
     # The invalid byte is made up for the test.
     invalid = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
-    assert rows_of(encode_documents(invalid, RANKS, decode_again=True), "decoded") == [("a�",)]
+    encoded = encode_documents(invalid, RANKS, decode_again=True)
+    assert rows_of(encoded, "decoded") == [("a\ufffd",)]
 
 
 def test_no_rows(spark):

@@ -15,8 +15,8 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
 # All pages are made up for the test.
-FIRST = "The lift in the east wing will be out of order for most of March, as its cables are renewed."
-SECOND = "Residents of the upper floors can ask the caretaker for help with anything heavy to carry."
+FIRST = "The lift in the east wing will be out of order for most of March, for its new cables."
+SECOND = "Residents of the upper floors can ask the caretaker for help with any heavy shopping."
 ARTICLE = f"Lift works {FIRST} {SECOND} Thanks."
 BODY = f"<h1>Lift works</h1><p>{FIRST}<p>{SECOND}<p>Thanks."
 NOISE = "Buy three buckets now and get a fourth one free, but only for as long as our stocks last."
@@ -50,7 +50,7 @@ def test_the_article_is_found(layout):
 
 def test_references_and_white_space():
     page = f"<p> a&amp;amp;\n\t<b>b</b>c &lt;p&gt; &#233;&#xE9;&eacute; 1 < 2 &#{'9' * 5_000};"
-    assert main_text(page) == "a&amp; bc <p> ééé 1 < 2 �"
+    assert main_text(page) == "a&amp; bc <p> ééé 1 < 2 \ufffd"
 
 
 def test_the_earlier_of_two_equal_stretches_wins():
@@ -58,13 +58,15 @@ def test_the_earlier_of_two_equal_stretches_wins():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(sorted({*re.findall("<[^>]*>|[^<]{1,9}", "".join(PAGES.values()))}))))
+@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]{1,90}", "".join(PAGES.values())))))
 def test_any_jumble_of_markup_is_read(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<", "<a ", '<a b="', "<!--", "<script ", "</p>", "<b>x<p>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<", "<a ", '<a b="', "<!--", "<script ", "</p>", "<b>x<p>"]
+)
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
     main_text(unit * 50_000)

@@ -27,7 +27,8 @@ def shingles(text: str | None, width: int = 5) -> set[tuple]:
 def all_pairs(rows: list[tuple], percent: int = 75, width: int = 5) -> list[tuple]:
     sets = sorted((doc_id, shingles(text, width)) for doc_id, text in rows)
     overlaps = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(sets, 2))
-    return [(a, b, n, both - n) for a, b, n, both in overlaps if 0 < 100 * n >= percent * (both - n)]
+    pairs = ((a, b, common, both - common) for a, b, common, both in overlaps)
+    return [pair for pair in pairs if 0 < 100 * pair[2] >= percent * pair[3]]
 
 
 def components(rows: list[tuple]) -> list[tuple]:

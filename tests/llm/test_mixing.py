@@ -16,7 +16,7 @@ from tests.support import rows_of
 
 def corpus() -> list[tuple]:
     draw = random.Random(0)
-    sources = ["hot"] * 6 + ["", "Z", "a10", "a9", "é", "￿", "😀", None]
+    sources = ["hot"] * 6 + ["", "Z", "a10", "a9", "é", "\uffff", "😀", None]
     return [(key, "w " * draw.randrange(400), draw.choice(sources)) for key in range(500)]
 
 
@@ -53,7 +53,8 @@ def test_sources_come_within_a_block_of_their_reshared_targets(mix):
     targets, taken = reshared_targets(sizes), totals((row.source, row.taken) for row in shares)
     assert len(shares) == 500
     for row in shares:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         assert abs(taken[row.source] - row.target) <= mix.block_words
 
@@ -110,7 +111,7 @@ def test_odd_rows_and_a_very_long_text(spark):
     *small, long = rows_of(mix.shares(), "doc_id", "size", "target", "taken")
     assert small == [(None, 2, 16, 4), (1, 0, 16, 0), (2, 3, 16, 6), (2, 3, 16, 6), (3, 0, 0, 0)]
     assert long == (4, 400_000, 599_996, pytest.approx(599_996, abs=mix.block_words))
-    assert Counter(key for key, in rows_of(mix.rows().where("source = 'a'"), "doc_id")) == {None: 2, 2: 4}
+    assert rows_of(mix.rows().where("source = 'a'"), "doc_id") == [(None,)] * 2 + [(2,)] * 4
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])

@@ -23,7 +23,7 @@ def split_recursively(items: list[tuple], limit: int, depth: int = 0, prefix: in
     halves = {2 * prefix: [], 2 * prefix + 1: []}
     for item in items:
         halves[item[0] >> (HASH_BITS - depth - 1)].append(item)
-    return [leaf for bits, half in halves.items() for leaf in split_recursively(half, limit, depth + 1, bits)]
+    return sum((split_recursively(halves[bits], limit, depth + 1, bits) for bits in halves), [])
 
 
 def corpus(count: int) -> list[tuple]:
@@ -50,7 +50,8 @@ def test_odd_rows_are_all_written_one_file_to_a_shard(spark, tmp_path, monkeypat
     directory = write_shards(docs, str(tmp_path), max_bytes=2_000)
     written = spark.read.parquet(str(tmp_path / "data"))
     assert rows_of(written.select("doc.*")) == rows_of(docs)
-    assert rows_of(directory.where("n_bytes > 2000"), "n_docs", "oversized") == [(1, True), (2, True)]
+    too_large = directory.where("n_bytes > 2000")
+    assert rows_of(too_large, "n_docs", "oversized") == [(1, True), (2, True)]
     files = Counter(path.parent.name for path in tmp_path.glob("data/*/*.parquet"))
     assert files == {f"shard={row.shard}": 1 for row in directory.collect()}
 

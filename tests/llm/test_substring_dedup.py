@@ -35,7 +35,8 @@ def test_copies_of_copies_and_shared_passages(spark):
         quoted = prose(draw, draw.randrange(3)) + draw.choice(passages) + draw.choice(passages)
         texts.append(draw.choice([quoted, edited(draw, draw.choice(texts), 4)]))
     draw.shuffle(texts)
-    rows = [(3 * key - 50, draw.choice([" ", "\n", " \t"]).join(text)) for key, text in enumerate(texts)]
+    spaces = [" ", "\n", " \t"]
+    rows = [(3 * key - 50, draw.choice(spaces).join(text)) for key, text in enumerate(texts)]
     assert rows_of(remove_repeats(documents(spark, rows)), *COLUMNS) == by_all_windows(rows, 20)
 
 

@@ -13,7 +13,8 @@ from tests.support import frame, rows_of
 
 
 def vectors(spark, rows):
-    return quantize(with_clashing_columns(frame(spark, "vec_id long, embedding array<double>", rows)))
+    embeddings = frame(spark, "vec_id long, embedding array<double>", rows)
+    return quantize(with_clashing_columns(embeddings))
 
 
 def score_everything(rows: list[tuple], k: int) -> list[tuple]:
@@ -51,7 +52,8 @@ def test_odd_rows_and_scores_beyond_the_precision_of_doubles(spark):
     ]
     unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     items = vectors(spark, [*usable, (None, [1.0]), *((60, vector) for vector in unusable)])
-    assert rows_of(top_k_search(items.where("vec_id % 20 = 0"), items)) == score_everything(usable, 20)
+    found = top_k_search(items.where("vec_id % 20 = 0"), items)
+    assert rows_of(found) == score_everything(usable, 20)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])]])

@@ -39,7 +39,8 @@ def model(spark):
     labels = [(key, int(key % 4 == 0)) for key in range(600)]
     rows = [(key, invented(draw, toxic * draw.randint(1, 2))) for key, toxic in labels]
     odd_rows, odd_labels = [(None, "idiot"), (600, None), rows[0]], [(None, 1), (1, None), (600, 1)]
-    return fit_toxicity(documents(spark, rows + odd_rows), labels_of(spark, labels * 2 + odd_labels))
+    docs = documents(spark, rows + odd_rows)
+    return fit_toxicity(docs, labels_of(spark, labels * 2 + odd_labels))
 
 
 def test_the_kernel_is_that_of_listing_all_subsequences():
@@ -48,7 +49,8 @@ def test_the_kernel_is_that_of_listing_all_subsequences():
         for a, b, c in combinations(range(len(padded)), 3):
             if (gaps := c - a - 2) <= string_kernel.MAX_GAPS:
                 weights[padded[a], padded[b], padded[c]] += string_kernel.GAP_DECAY**gaps
-        return Counter({key: value / math.hypot(*weights.values()) for key, value in weights.items()})
+        norm = math.hypot(*weights.values())
+        return Counter({key: value / norm for key, value in weights.items()})
 
     words = ["idiot", "idxiot", "idiom", "banana", "ñandú", "a", ""]
     vectors = list(map(vector, words))
@@ -66,7 +68,7 @@ def test_unseen_texts_are_told_apart(model):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["i d i o t", "M.O.R.O.N", "$tup1d", "stuuupid", "worthxless", "pathhetic", "idxiot", "mo​ron"],
+    ["i d i o t", *"M.O.R.O.N $tup1d stuuupid worthxless pathhetic idxiot mo\u200bron".split()],
 )
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(model, disguise):
     assert model.score(pa.array([f"bade kale {disguise} mino."]))[0] >= THRESHOLD
@@ -87,7 +89,8 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(2, 0)], [(2, 0), (3, 1)]])
 def test_without_words_of_both_classes_nothing_is_flagged(spark, labels):
     docs = documents(spark, [(1, "idiot"), (2, "hello"), (3, None)])
-    scores = {row.score for row in score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels))).collect()}
+    model = fit_toxicity(docs, labels_of(spark, labels))
+    scores = {row.score for row in score_toxicity(docs, model).collect()}
     assert len(scores) == 1 and scores.pop() <= 0.5
 
 
