@@ -111,7 +111,7 @@ def import_payments(ledger: Ledger, source: Source) -> LoadReport:
             stored = ledger.append(tables.PAYMENTS, accepted)
             kept = ledger.read(tables.PAYMENTS)
         else:
-            ids = key_set(raw.select(whole_number("payment_id").alias("payment_id")), ["payment_id"])
+            ids = key_set(raw.withColumn("payment_id", whole_number("payment_id")), ["payment_id"])
             known = payment_ids.stored_among(ledger, ids)
             new = materialize(accepted.join(known, "payment_id", "left_anti"))
             stored = ledger.append(tables.PAYMENTS, new)

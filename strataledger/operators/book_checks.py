@@ -59,7 +59,7 @@ def shared_accounts(payments: DataFrame, units: DataFrame, periods: DataFrame) -
     holders = materialize(
         units.where("account_no IS NOT NULL")
         .groupBy("account_no", "building_id")
-        .agg(F.count("*").alias("units"), F.count_if(F.col("door").isin(*DOOR_COLUMNS)).alias("shown"))
+        .agg(F.count("*").alias("units"), F.expr(f"count_if(door IN {(*DOOR_COLUMNS,)}) AS shown"))
     )
     shared = (
         holders.groupBy("account_no")

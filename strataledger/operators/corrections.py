@@ -60,5 +60,6 @@ def _differences(lines: DataFrame, key: Sequence[str], fields: Collection[str])
         lookup(lines, first.where("copies > 1"), key)
         .selectExpr("*", f"stack({len(fields)}, {values}) AS (field, kept_value, ignored_value)")
         .where("kept_value IS DISTINCT FROM ignored_value")
-        .selectExpr("line_no", "field", "kept.line_no AS kept_line_no", "kept_value", "ignored_value")
+        .withColumn("kept_line_no", F.col("kept.line_no"))
+        .select("line_no", "field", "kept_line_no", "kept_value", "ignored_value")
     )

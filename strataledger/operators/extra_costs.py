@@ -61,6 +61,7 @@ def with_extra_costs(periods: DataFrame, postings: DataFrame) -> DataFrame:
     """Set each period's ``extra`` and ``total`` by all its postings; ``changed`` marks the news."""
     posted = postings.groupBy(*BUILDING_PERIOD).agg(F.sum("amount").alias("posted"))
     extra = money("posted")
+    total = money(extra + F.col("ordinary"))
     return periods.join(posted, list(BUILDING_PERIOD), "left").withColumns(
-        {"changed": extra != F.col("extra"), "extra": extra, "total": money(extra + F.col("ordinary"))}
+        {"changed": extra != F.col("extra"), "extra": extra, "total": total}
     )

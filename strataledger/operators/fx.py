@@ -67,7 +67,8 @@ def convert_payments(payments: DataFrame, rates: DataFrame) -> DataFrame:
     by_day = closing.selectExpr(
         "explode(sequence(day, least(next_day - 1, last_day(day)))) AS paid_on", "quote AS of_day"
     )
-    months = "sequence(trunc(day, 'month'), trunc(coalesce(next_day, day), 'month'), INTERVAL 1 MONTH)"
+    last_month = "trunc(coalesce(next_day, day), 'month')"
+    months = f"sequence(trunc(day, 'month'), {last_month}, INTERVAL 1 MONTH)"
     by_month = closing.selectExpr(
         f"explode(filter({months}, month -> month > day)) AS month", "quote AS of_month"
     )

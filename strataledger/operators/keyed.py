@@ -130,7 +130,8 @@ def many_to_many(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> Da
     sides = rows.select(key, F.lit(True).alias("own")).union(table.select(key, F.lit(False)))
     pairs = sides.groupBy(key).agg(F.expr("double(count_if(own)) * count_if(NOT own) AS count"))
     hot = _salts(pairs, key)
-    dealt = _dealt(rows, hot, key, row_id).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+    partitions = shuffle_partitions(rows.sparkSession)
+    dealt = _dealt(rows, hot, key, row_id).repartition(partitions, key, "_salt")
     return dealt.join(_copied(table, hot, key).hint("merge"), [key, "_salt"]).drop("_salt")
 
 

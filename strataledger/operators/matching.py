@@ -100,7 +100,8 @@ def credit_to_bills(account_totals: DataFrame, targets: DataFrame) -> DataFrame:
     Leading with a hash of the account spares a slow sort of long accounts that all begin alike.
     """
     totals, targets = (
-        rows.withColumn("account_hash", F.xxhash64("account_no")) for rows in (account_totals, targets)
+        rows.withColumn("account_hash", F.xxhash64("account_no"))
+        for rows in (account_totals, targets)
     )
     taken = totals.join(targets, ["account_hash", "account_no"]).where(TAKEN)
     return taken.drop("account_hash", "account_no", "periods")

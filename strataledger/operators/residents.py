@@ -36,7 +36,8 @@ def screen_residents(resident_file: DataFrame) -> DataFrame:
 def accept_persons(screened: DataFrame) -> DataFrame:
     """Keep each identity number's first line, tidied; its position is the person's id."""
     first = first_per_key(contact_lines(screened), ["dni"], FILE_ORDER)
-    return with_tidy_contact(first).selectExpr("line_no AS person_id", "dni", *CONTACT, "account_no")
+    tidy = with_tidy_contact(first)
+    return tidy.selectExpr("line_no AS person_id", "dni", *CONTACT, "account_no")
 
 
 def contact_lines(screened: DataFrame) -> DataFrame:

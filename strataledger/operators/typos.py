@@ -69,7 +69,7 @@ def suggest_buildings(files: Iterable[DataFrame], buildings: DataFrame) -> DataF
 
 
 def _masked_names(rows: DataFrame, name: str, identity: str, leeway: int) -> DataFrame:
-    """Hash what lies before and after each piece of a name that is up to ``leeway`` longer or shorter.
+    """Hash what lies before and after each piece, for each length within ``leeway`` of the name's.
 
     One edit falls into one piece of the right name, and leaves both its ends as they are.
     """

@@ -101,7 +101,8 @@ def allocate_oldest_first(bills: DataFrame, matched: DataFrame) -> DataFrame:
         salted_lookup(payments, charges, ["unit_id"], "payment_id")
         .transform(_count_charges, "settled", "charged_after <= paid_before")
         .transform(_count_charges, "reached", "charged_before < paid_after")
-        .selectExpr("* EXCEPT (charges)", "inline_outer(slice(charges, settled + 1, reached - settled))")
+        .withColumn("charges", F.expr("slice(charges, settled + 1, reached - settled)"))
+        .selectExpr("* EXCEPT (charges)", "inline_outer(charges)")
         .where("charge_period IS NOT NULL")
         .selectExpr(
             "payment_id",

@@ -166,7 +166,8 @@ def payment_intervals(
     books = open_books(spark, folder)
     charges = restrict(books.charges, building_id=building)
     matched = restrict(books.matched_payments.where(in_range), building_id=building)
-    return cash_flow.payment_intervals(matched, charges, books.units, books.buildings)
+    intervals = cash_flow.payment_intervals(matched, charges, books.units, books.buildings)
+    return intervals.drop("building_id")
 
 
 def publish_reports(

@@ -17,7 +17,7 @@ _FILE = ["file", "received_at", "digest"]
 
 
 def number_lines(feed: Feed, rows: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the lines of the loaded files with ``line_no``, and the files that are not ``known``."""
+    """Return the lines of the loaded files with ``line_no``, and the files not yet ``known``."""
     rows = materialize(rows.withColumn("counter", F.monotonically_increasing_id()))
     content = [name for name in feed.columns if name not in ("line_no", "received_at")]
     line_hash = F.xxhash64(*content, *map(F.isnull, content)).cast("decimal(28,0)")

@@ -128,7 +128,8 @@ class Ledger:
             if self._is_initial(table):
                 self.replace(table, self.read(table))
             count = self._write(table, rows, self._layout(table))
-            if full := [name for name, own in self._layout(table).items() if len(own) > MAX_FOLDERS]:
+            layout = self._layout(table)
+            if full := [name for name in layout if len(layout[name]) > MAX_FOLDERS]:
                 self._write(table, self.read(table, full), self._layout(table, without=full))
             return count
 
@@ -224,7 +225,7 @@ class Ledger:
     def _write(
         self, table: Table, rows: DataFrame, layout: dict[str, list[str]], counted: str = "true"
     ) -> int:
-        """Make the table of ``layout`` and ``rows``; count those that meet ``counted`` on the way."""
+        """Make the table of ``layout`` and ``rows``, and count the rows that meet ``counted``."""
         write, by = self.folder.new_name(f"{table.name}/write=id"), table.partitioning.name
         self._uncommitted.append(write)
         seen = Observation()

@@ -31,7 +31,7 @@ Source = str | DataFrame
 
 _YEAR_IN_FILE_NAME = "(?<![0-9=])((?:19|2[0-9])[0-9]{2})(?![0-9])"
 _YEAR_IN_PATH = "year=(-?[0-9]+)"
-_TIME_IN_PATH = r".*(?<![0-9])([0-9]{8}T[0-9]{6}(?:\.[0-9]{6})?Z)"
+_TIME_IN_PATH = r"[0-9]{8}T[0-9]{6}(?:\.[0-9]{6})?Z"
 
 
 def find(spark: SparkSession, folder: str, feed: Feed) -> str | None:
@@ -135,9 +135,8 @@ def _stamps(feed: Feed, year: int | None) -> dict[str, Column]:
     """Describe the file that a row comes from."""
     file = F.col("_metadata.file_path")
     stated_at = F.try_to_timestamp(
-        F.regexp_extract(file, f"^{_TIME_IN_PATH}", 1), F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X")
+        F.regexp_substr(file, F.lit(_TIME_IN_PATH)), F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X")
     )
-    stated_at = F.when(file.contains("Z"), stated_at)
     stamps = {
         "file": file,
         "block": F.col("_metadata.file_block_start"),

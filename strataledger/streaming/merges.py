@@ -1,4 +1,4 @@
-"""Merging a batch into the tables in which each key's first line counts, in any order of arrival."""
+"""Merging a batch into tables in which each key's first line counts, in any order of arrival."""
 
 from __future__ import annotations
 
@@ -65,12 +65,14 @@ def merge_reports(ledger: Ledger, lines: DataFrame, extra_costs: Source) -> Chan
     after = ledger.read(tables.PERIODS)
     if is_first:
         return Changes.of_whole(after)
-    changed = after.limit(0) if ledger.revision(tables.PERIODS) == revision else after.subtract(before)
+    is_same = ledger.revision(tables.PERIODS) == revision
+    changed = after.limit(0) if is_same else after.subtract(before)
     return Changes(changed, after.limit(0))
 
 
 def _winners(arrived: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Keep the arrived rows that have no stored ``rival``, or one from a later line or from none."""
+    """Keep the arrived rows without a stored ``rival``, or with one from a later line or none."""
     rivals = stored.select(*key, F.struct("*").alias("rival"))
     is_earlier = F.struct(*FILE_ORDER) < F.struct(*(f"rival.{name}" for name in FILE_ORDER))
-    return materialize(arrived.join(rivals, key, "left").where(F.isnull("rival.line_no") | is_earlier))
+    wins = F.isnull("rival.line_no") | is_earlier
+    return materialize(arrived.join(rivals, key, "left").where(wins))

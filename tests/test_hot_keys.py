@@ -82,7 +82,7 @@ def test_a_key_that_both_sides_repeat_is_spread_although_its_input_is_small(spar
     rows = spark.range(1_100).selectExpr("id", "if(id < 1000, 0, id) AS key")
     table = rows.withColumnRenamed("id", "other")
     joined = keyed.many_to_many(rows, table, "key", "id")
-    per_task = [count for count, in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(per_task) == 1_000_100 and max(per_task) < 300_000
 
 

@@ -101,7 +101,8 @@ def test_a_cut_off_cost_file_is_set_aside_with_its_text(spark, unbilled, tmp_pat
 def test_a_cut_off_quote_is_kept_at_rate_zero_or_set_aside_without_its_id(ledger, tmp_path):
     # Damaged on purpose for the test.
     line = '{"quote_id": %d, "fetched_at": "2025-06-0%dT10:00:00Z", "body": "{\\"venta\\": 1000}"}'
-    (tmp_path / "quotes").write_text("\n".join([line % (1, 1), line[:-9] % (2, 2), '{"quote_id": 3']))
+    logged = [line % (1, 1), line[:-9] % (2, 2), '{"quote_id": 3']
+    (tmp_path / "quotes").write_text("\n".join(logged))
     assert imports.import_fx_quotes(ledger, str(tmp_path / "quotes")) == 2
     rates = with_current_mark(ledger.read(tables.FX_RATES))
     assert rows_of(rates, "quote_id", "rate", "is_current") == [(1, 1000, False), (2, 0, True)]

@@ -84,7 +84,8 @@ def test_earlier_cost_reports_replace_later_ones_with_their_lines(ledger, awkwar
     books = RawBooks(ledger.spark, awkward_tables)
     for table in (tables.BUILDINGS, tables.UNITS):
         ledger.replace(table, getattr(books, table.name))
-    sources = [deliver_newest_first(tmp_path, feed) for feed in (feeds.PAYMENT_FILE, feeds.COST_FILE)]
+    both = feeds.PAYMENT_FILE, feeds.COST_FILE
+    sources = [deliver_newest_first(tmp_path, feed) for feed in both]
     commands.statement(ledger, *sources, books.path(feeds.EXTRA_COSTS), files_per_batch=1)
     for table, name in (
         (tables.STATEMENT, "stream_financial_statement"),

@@ -61,7 +61,8 @@ def test_a_unit_ledger_runs_on_across_a_missing_month(run):
 
 
 def test_payments_fill_the_oldest_charges_and_stop_exactly_at_their_ends(run):
-    assert [(row[0], row[1], row[4]) for row in run("allocate_payments_oldest_first", REVERSAL)] == [
+    allocated = run("allocate_payments_oldest_first", REVERSAL)
+    assert [(row[0], row[1], row[4]) for row in allocated] == [
         (1, JAN, 40),
         (2, JAN, 60),
         (2, FEB, 105),
@@ -184,7 +185,8 @@ def test_equal_costs_per_square_metre_share_their_rank(run):
 
 def test_only_one_wrong_digit_gets_an_account_suggested(run):
     strangers = [(f"2{account}", "1/1/2025", account, "5") for account in ("013", "010", "0003")]
-    assert run("suggest_account_fixes", {feeds.PAYMENT_FILE: strangers}) == [("013", "003", 3, 1, 5)]
+    suggested = run("suggest_account_fixes", {feeds.PAYMENT_FILE: strangers})
+    assert suggested == [("013", "003", 3, 1, 5)]
 
 
 def test_only_one_edit_gets_a_building_suggested(run):
