@@ -27,7 +27,7 @@ from strataledger.llm.documents import doc_id, text
 from strataledger.llm.tasks import map_slices
 from strataledger.llm.words import Words
 from strataledger.operators.keyed import lookup
-from strataledger.session import materialize
+from strataledger.session import materialize_and_release
 
 # Seeds are chained within stretches of so many words, which bounds the size of an excerpt.
 CHAIN_WORDS = 256
@@ -57,12 +57,16 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     # Under another name, the key is planned alike in every use, and Spark reuses the shuffle.
     texts = named.toDF("key", "text").repartition("key").toDF("doc_id", "text")
 
-    chains = materialize(_chains(map_slices(named, matcher.anchors, _SEEDS), matcher))
-    matches = _with_excerpts(chains, texts)
-    failed = map_slices(texts.join(_by_document(matches), "doc_id"), matcher.failed_windows, _SEEDS)
-    further = _with_excerpts(_chains(failed.repartition("doc_id"), matcher), texts)
+    chains = materialize_and_release(_chains(map_slices(named, matcher.anchors, _SEEDS), matcher))
+    matches = _matches(chains, texts)
+    failed = map_slices(texts.join(matches, "doc_id"), matcher.failed_windows, _SEEDS)
+    further = _matches(_chains(failed.repartition("doc_id"), matcher), texts)
 
-    matched = texts.join(_by_document(matches.union(further)), "doc_id", "left")
+    matched = (
+        texts.join(matches, "doc_id", "left")
+        .join(further.toDF("doc_id", "further"), "doc_id", "left")
+        .selectExpr("doc_id", "text", "flatten(array_compact(array(matches, further))) AS matches")
+    )
     everything = matched.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
     return map_slices(everything, matcher.cut, _RESULT)
 
@@ -92,22 +96,22 @@ def _chains(seeded: DataFrame, matcher: _Matcher) -> DataFrame:
     )
 
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the source's words around each chain. An excerpt is cut once, however many ask for it."""
+def _matches(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Gather each document's chains, at most one a word, with the source's words around them.
+
+    An excerpt is cut once, however many documents ask for it.
+    """
     wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("first", "end")).alias("wanted")
     )
     excerpts = map_slices(texts.join(wanted, "doc_id"), _cut_excerpts, _EXCERPTS)
-    return chains.join(excerpts, ["source_id", "first", "end"]).selectExpr(
-        "doc_id", "struct(low, starts, excerpt) AS match"
+    return (
+        chains.join(excerpts, ["source_id", "first", "end"])
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("low", "starts", "excerpt")).alias("matches"))
     )
 
 
-def _by_document(matches: DataFrame) -> DataFrame:
-    """Gather a document's matches, which are no more than its words."""
-    return matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
-
-
 def _unpack(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """Return for each item of the lists its row, and the items."""
     return owners_of(pc.list_value_length(lists).fill_null(0).to_numpy()), lists.flatten()
@@ -185,11 +189,12 @@ class _Matcher:
         return windows, lowest[windows] & 0xFFFFFFFF
 
     def _extend(self, words: Words, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Lay each excerpt along its diagonal; return the bounds of the long runs of equal words."""
+        """Lay each excerpt along its diagonal; return the bounds of long runs of equal words."""
         row, matches = _unpack(lists)
         theirs, low = Words(matches.field("excerpt")), matches.field("low").to_numpy()
         lengths = np.clip(words.counts[row] - low, 0, theirs.counts)
-        here, there = ranges(words.offsets[row] + low, lengths), ranges(theirs.offsets[:-1], lengths)
+        here = ranges(words.offsets[row] + low, lengths)
+        there = ranges(theirs.offsets[:-1], lengths)
         equal = pc.equal(words.strings.take(here), theirs.strings.take(there))
         equal = equal.to_numpy(zero_copy_only=False)
         starts = run_starts(equal, owners_of(lengths))
