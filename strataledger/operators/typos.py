@@ -59,7 +59,7 @@ def suggest_buildings(files: Iterable[DataFrame], buildings: DataFrame) -> DataF
         .distinct()
         .join(unknown, "name_hash")
         .join(known, "building_id")
-        .where("levenshtein(unknown_name, name_key, 1) = 1")
+        .transform(_one_edit_apart, "unknown_name", "name_key")
         .groupBy("unknown_name")
         .agg(F.count("*").alias("found"), F.min("building_id").alias("suggested_building_id"))
     )
@@ -68,6 +68,21 @@ def suggest_buildings(files: Iterable[DataFrame], buildings: DataFrame) -> DataF
     )
 
 
+def _one_edit_apart(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Keep the different texts that agree again after their first difference, found by bisection.
+
+    Spark's ``levenshtein`` takes quadratic time even with a threshold.
+    """
+    ahead = "same + shiftleft(1, power)"
+    step = f"(same, power) -> if(left({one}, {ahead}) = left({other}, {ahead}), {ahead}, same)"
+    rest, other_rest = (
+        f"substring({a}, same + if(length({a}) < length({b}), 1, 2))"
+        for a, b in ((one, other), (other, one))
+    )
+    powers = f"sequence(int(ceil(log2(length({one})))), 0)"
+    return pairs.where(f"aggregate({powers}, 0, {step}, same -> {rest} = {other_rest})")
+
+
 def _masked_names(rows: DataFrame, name: str, identity: str, leeway: int) -> DataFrame:
     """Hash what lies before and after each piece, for each length within ``leeway`` of the name's.
 
