@@ -6,7 +6,6 @@ those that several sets hold become rows. Blocks with the very same holders form
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +19,8 @@ from strataledger.llm.parity_sketch import BAND_MASK, ShingleSets, Similarity
 from strataledger.llm.tasks import map_slices
 from strataledger.session import shuffle_partitions
 
-SHINGLES_PER_TASK = 3_000_000
+# A task joins one bucket at a time, which bounds its memory.
+SHINGLES_PER_BUCKET = 3_000_000
 # Frequent blocks are found in a sample, and salted. The sample changes the balance of the tasks
 # but no result. A block beyond the bound on their number is joined like any other.
 SAMPLE_SHARE = 0.02
@@ -37,16 +37,19 @@ def candidate_groups(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     than that. Boilerplate is skipped in this way, and most sets are left with nothing.
     """
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(sets.sparkSession), -(-shingles // SHINGLES_PER_TASK))
+    tasks = shuffle_partitions(sets.sparkSession)
+    buckets = tasks * (shingles // (tasks * SHINGLES_PER_BUCKET) + 1)
     frequent = _frequent_blocks(texts, similarity)
     pack = partial(_pack_blocks, similarity=similarity, frequent=frequent, buckets=buckets)
+
+    def join(bucket: pa.Table) -> pa.Table:
+        return _shared_blocks(bucket, frequent)
+
     shared = (
         map_slices(texts, pack, "bucket int, keys array<long>, set_keys array<long>")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(
-            partial(_shared_blocks, frequent=frequent),
-            "set_key long, band int, group long, holders long, blocks long",
-        )
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(join, "set_key long, band int, group long, holders long, blocks long")
         .repartition("set_key")
         .groupBy("set_key", "band", "holders", "group")
         .agg(F.sum("blocks").alias("blocks"))
@@ -100,11 +103,9 @@ def _pack_blocks(
     }
 
 
-def _shared_blocks(
-    batches: Iterator[pa.RecordBatch], frequent: pa.Array
-) -> Iterator[pa.RecordBatch]:
+def _shared_blocks(bucket: pa.Table, frequent: pa.Array) -> pa.Table:
     """Join one bucket's blocks, and count for each set those that it has in each group."""
-    keys, set_keys = _repeated_blocks(batches, frequent)
+    keys, set_keys = _repeated_blocks(bucket, frequent)
     starts = run_starts(keys)
     counts = np.diff(starts, append=len(keys))
     band, is_frequent = keys[starts] & BAND_MASK, _is_frequent(keys[starts], frequent)
@@ -120,16 +121,12 @@ def _shared_blocks(
         }
     ).filter(pc.field("holders") > 1)
     counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    yield from counted.rename_columns({"count_all": "blocks"}).to_batches()
+    return counted.rename_columns({"count_all": "blocks"})
 
 
-def _repeated_blocks(batches: Iterator[pa.RecordBatch], frequent: pa.Array) -> list[np.ndarray]:
+def _repeated_blocks(bucket: pa.Table, frequent: pa.Array) -> list[np.ndarray]:
     """Return the distinct pairs of key and set, sorted, without the keys that come only once."""
-    columns = {name: [np.zeros(0, np.int64)] for name in ("keys", "set_keys")}
-    for batch in batches:
-        for name, parts in columns.items():
-            parts.append(batch[name].flatten().to_numpy())
-    keys, set_keys = (np.concatenate(columns.pop(name)) for name in ("keys", "set_keys"))
+    keys, set_keys = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "set_keys"))
     ordered = np.sort(keys)
     repeated = np.append(ordered[1:][ordered[1:] == ordered[:-1]], frequent)
     wanted = pc.is_in(keys, pa.array(repeated)).to_numpy(zero_copy_only=False)

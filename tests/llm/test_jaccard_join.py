@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations, product
 
 import numpy as np
@@ -64,6 +65,7 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark):
 def test_tiny_cells_salted_blocks_and_shuffled_joins_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 1_500)
     monkeypatch.setattr(jaccard_join, "CELL_TEXTS", 10)
+    monkeypatch.setattr(block_join, "SHINGLES_PER_BUCKET", 200)
     monkeypatch.setattr(block_join, "SAMPLE_SHARE", 0.5)
     monkeypatch.setattr(block_join, "FREQUENT_IN_SAMPLE", 4)
     monkeypatch.setattr(shared, "MAX_BROADCAST_ROWS", 0)
@@ -127,6 +129,17 @@ def test_dropping_keeps_one_whole_row_of_each_component(spark):
     assert [key for key, in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 6, 7, 8, 9, 11, 11]
 
 
+def test_blocks_are_shuffled_once_and_boilerplate_makes_no_candidates(spark, capsys):
+    draw, similarity = random.Random(5), Similarity()
+    footer = prose(draw, 60)
+    docs = documents(spark, [(key, " ".join(prose(draw, 100) + footer)) for key in range(300)])
+    sets = jaccard_join._distinct_sets(jaccard_join._profiles(docs, similarity))
+    groups = block_join.candidate_groups(docs.select("text"), sets, similarity)
+    groups.explain()
+    assert len(re.findall("Exchange .*bucket", capsys.readouterr().out)) == 1
+    assert groups.isEmpty()
+
+
 def test_no_rows(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
 
