@@ -6,4 +6,5 @@
 ``jobs``       changes to a stored ledger, each all or nothing and safe to repeat
 ``streaming``  the same ledger, kept current as deliveries arrive
 ``plans``      ready-made queries of the form ``query(spark, folder)``
+``llm``        operators that prepare text corpora; nothing else depends on them
 """

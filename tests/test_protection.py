@@ -66,8 +66,9 @@ def test_an_encrypted_ledger_stays_as_it_is_without_its_passphrase(unbilled):
 def test_a_value_moved_to_another_row_is_found_and_blocks_decryption(unbilled):
     protection.encrypt_personal_data(unbilled, PASSPHRASE)
     sealed = sealed_table(PAYMENTS)
-    first = unbilled.read(sealed).where("payment_id = 1")
-    unbilled.upsert(sealed, first.replace(1, 2, "payment_id"))
+    first, second = (unbilled.read(sealed).where(f"payment_id = {key}") for key in (1, 2))
+    moved = F.lit(first.first().account_no_encrypted)
+    unbilled.upsert(sealed, second.withColumn("account_no_encrypted", moved))
 
     audit = protection.audit_ciphertexts(unbilled, PASSPHRASE, "payments")
     assert rows_of(audit)[:3] == [(1, "ok", "001"), (2, "failed", None), (3, "ok", "002")]
