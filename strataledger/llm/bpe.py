@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strataledger.llm.arrays import bytes_of, list_array, offsets_of, ranges, string_array
 from strataledger.llm.documents import doc_id, valid_text
-from strataledger.llm.tasks import SLICE_BYTES, map_slices, ship_package
+from strataledger.llm.tasks import SLICE_BYTES, map_slices, prepare_session
 from strataledger.llm.transducer import MergeTransducer, stream_text
 
 # The split pattern that belongs to the byte-level vocabularies of the GPT-2 family.
@@ -151,7 +151,7 @@ class Tokenizer:
 def _broadcast(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
     if sum(len(token) + 8 for token in ranks) > MAX_VOCABULARY_BYTES:
         raise ValueError("The vocabulary is too large to broadcast.")
-    ship_package(spark)
+    prepare_session(spark)
     return spark.sparkContext.broadcast(Tokenizer(ranks))
 
 

@@ -18,13 +18,20 @@ from strataledger.llm.arrays import offsets_of, run_starts
 from strataledger.sources.files import Folder, scratch_folder
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "strataledger-tasks.zip"
 _SHIPPING = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, even if it is installed only where the job starts."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this package, and have them pass small batches to Python.
+
+    Spark's default batches are held several times over, outside the executor's heap. A size that
+    the session sets itself is kept.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     context = spark.sparkContext
     with _SHIPPING:
         if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
@@ -63,5 +70,5 @@ def map_slices(
             for part in slices(batch[by], size):
                 yield pa.record_batch(function(batch[part]))
 
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataledger.llm.arrays import owners_of, ranges, run_starts
-from strataledger.llm.tasks import ship_package
+from strataledger.llm.tasks import prepare_session
 from strataledger.operators.keyed import fenced
 from strataledger.operators.ordered import with_running_totals
 from strataledger.session import materialize
@@ -66,7 +66,7 @@ def top_k_search(
     asked = queries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
     offered = items.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
 
-    ship_package(items.sparkSession)
+    prepare_session(items.sparkSession)
     found = (
         asked.groupBy(*tile)
         .cogroup(offered.groupBy(*tile))

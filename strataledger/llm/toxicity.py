@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strataledger.llm.documents import MAX_BROADCAST_ROWS, doc_id, valid_text
 from strataledger.llm.sentence_svm import SentenceSvm, fit_sentence_svm
-from strataledger.llm.tasks import map_slices, ship_package, slices
+from strataledger.llm.tasks import map_slices, prepare_session, slices
 from strataledger.operators.keyed import union_all
 
 THRESHOLD = 0.7
@@ -88,5 +88,5 @@ def drop_toxic(docs: DataFrame, model: SentenceSvm, threshold: float = THRESHOLD
 
 
 def _broadcast(docs: DataFrame, model: SentenceSvm) -> Broadcast:
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.sparkSession.sparkContext.broadcast(model.without_memory())
