@@ -72,3 +72,9 @@ def string_array(offsets: np.ndarray, data: np.ndarray) -> pa.StringArray:
     """Make an Arrow string of each part of UTF-8 bytes."""
     buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
     return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
+def release_memory() -> None:
+    """Hand freed memory back, which Arrow's allocator and NumPy's would otherwise each keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

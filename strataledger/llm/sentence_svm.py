@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from strataledger.llm.arrays import ranges
+from strataledger.llm.arrays import ranges, release_memory
 from strataledger.llm.sentence_labels import blame_words, pick_sentences
 from strataledger.llm.string_kernel import Landmarks, Sentences
 from strataledger.llm.words import Words
@@ -69,6 +69,7 @@ class SentenceSvm:
 def fit_sentence_svm(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> SentenceSvm:
     """Fit a machine to labelled texts. Without words of both classes, it flags nothing."""
     sentences = Sentences(texts)
+    release_memory()
     in_toxic = toxic[sentences.text]
     blame = blame_words(sentences, toxic)
     if not blame.any():
@@ -95,6 +96,7 @@ def fit_sentence_svm(texts: pa.Array, toxic: np.ndarray, landmark_count: int) ->
             :CLEAN_SENTENCES
         ],
     )
+    release_memory()
     disguised = landmarks.kernel(_disguises(insult_words))
     whiten = _inverse_root(landmarks.kernel(landmarks.words))
     features = np.concatenate([_sentence_kernel(sentences, chosen, landmarks), disguised]) @ whiten

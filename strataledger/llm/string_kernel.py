@@ -46,16 +46,8 @@ class Sentences:
     """
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.replace_substring(texts, "\n", ". "))
-        written = words.strings.dictionary_encode()
-        spelling, text = written.indices.to_numpy(), owners_of(words.counts)
-        data, offsets = bytes_of(written.dictionary)
-        letters = pc.utf8_lower(string_array(offsets, _unstretched(_AS_LETTERS[data], offsets)))
-        letters = pc.replace_substring_regex(letters, r"\PL+", "")
-
-        closes = np.isin(data[offsets[1:] - 1], list(b".!?"))[spelling]
-        starts = run_starts(text, np.cumsum(closes) - closes)
-        opens = ranges(0, np.diff(starts, append=len(words))) % MAX_SENTENCE_WORDS == 0
+        letters, spelling, closes, text = _read_words(texts)
+        opens = _opens_sentence(text, closes)
         sentence = np.cumsum(opens) - 1
 
         spelled_at, spelled = _spelled_out(letters, spelling, text)
@@ -66,7 +58,7 @@ class Sentences:
         pairs = np.sort(np.append(sentence, sentence[spelled_at]) << 32 | word)
         pairs = pairs[run_starts(pairs)]
         self.sentence, self.word = pairs >> 32, pairs & 0xFFFFFFFF
-        self.text, self.text_count = text[opens], len(texts)
+        self.text, self.text_count = text[opens].astype(np.int64), len(texts)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """Sum a value of each word over every sentence."""
@@ -140,6 +132,23 @@ def subsequences(words: pa.StringArray) -> list[np.ndarray]:
     return [word, feature, weight / np.sqrt(np.bincount(word, weight * weight))[word]]
 
 
+def _read_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the letters of each spelling, and each word's spelling, closing mark and text."""
+    words = Words(pc.replace_substring(texts, "\n", ". "))
+    written = words.strings.dictionary_encode()
+    spelling = written.indices.to_numpy()
+    data, offsets = bytes_of(written.dictionary)
+    lowered = pc.utf8_lower(string_array(offsets, _unstretched(_AS_LETTERS[data], offsets)))
+    closes = np.isin(data[offsets[1:] - 1], list(b".!?"))[spelling]
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts)
+    return pc.replace_substring_regex(lowered, r"\PL+", ""), spelling, closes, text
+
+
+def _opens_sentence(text: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    starts = run_starts(text, np.cumsum(closes) - closes)
+    return ranges(0, np.diff(starts, append=len(text))) % MAX_SENTENCE_WORDS == 0
+
+
 def _unstretched(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Blank all but the first of an ASCII letter that a word has three or more times in a row."""
     repeats = np.zeros(len(data) + 1, bool)

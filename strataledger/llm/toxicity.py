@@ -1,11 +1,12 @@
 """Scoring and filtering documents for toxicity, with a string-kernel support vector machine.
 
-The machine is fitted to a bounded sample of the labelled documents. It is a few hundred words and
-numbers, is broadcast, and scores every sentence of every document without a shuffle.
+One task fits the machine to a bounded sample of the labelled documents. It is a few hundred words
+and numbers, is broadcast, and scores every sentence of every document without a shuffle.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strataledger.llm.arrays import release_memory
 from strataledger.llm.documents import MAX_BROADCAST_ROWS, doc_id, valid_text
 from strataledger.llm.sentence_svm import SentenceSvm, fit_sentence_svm
 from strataledger.llm.tasks import map_slices, prepare_session, slices
@@ -53,11 +55,18 @@ def fit_toxicity(
             "so_far", F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*draw))
         )
         .where(F.col("so_far") <= max_bytes)
-        .toArrow()
-        .sort_by("doc_id")
     )
-    toxic = sample["toxic"].to_numpy().astype(bool)
-    return fit_sentence_svm(sample["text"].combine_chunks(), toxic, landmarks)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        model = fit_sentence_svm(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), landmarks)
+        release_memory()
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    prepare_session(docs.sparkSession)
+    if fitted := sample.groupBy().applyInArrow(fit, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return fit_sentence_svm(pa.array([], pa.string()), np.zeros(0, bool), landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceSvm) -> DataFrame:
