@@ -29,7 +29,8 @@ from strataledger.llm.parity_sketch import ShingleSets, Similarity
 from strataledger.llm.tasks import map_slices
 from strataledger.operators.components import connected_members
 from strataledger.operators.keyed import lookup
-from strataledger.session import materialize
+from strataledger.operators.ordered import with_running_totals
+from strataledger.session import materialize, shuffle_partitions
 
 # A cell holds about so many shingles, and at most about so many texts.
 CELL_SHINGLES = 1 << 17
@@ -128,10 +129,12 @@ def _verify(
         cells.join(sets, "set_key").select("node", "copies", "cell", "set_check")
     )
     texts = docs.select(row_key().alias("node"), text()).join(broadcast_if_few(candidates), "node")
+    tasks = shuffle_partitions(docs.sparkSession)
     return (
         lookup(texts, _seats(cells), ["cell"])
-        .selectExpr("* EXCEPT (cell)", "cell != host AS is_guest")
-        .groupBy("host", "turn")
+        .selectExpr("* EXCEPT (cell)", "cell != host AS is_guest", f"int(turn % {tasks}) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "turn", "host")
         .applyInArrow(verify, schema)
     )
 
@@ -148,42 +151,44 @@ def _cells(members: DataFrame) -> DataFrame:
             F.greatest(F.max("n_shingles"), F.lit(CELL_SHINGLES // CELL_TEXTS)).alias("load"),
         )
     )
-    parted = _with_parts(materialize(followers), "leader")
+    followers = materialize(followers)
+    parts = followers.groupBy("leader").agg(F.ceil(F.sum("load") / CELL_SHINGLES).alias("parts"))
+    parted = lookup(followers, parts, ["leader"])
     cell = "struct(leader, pmod(set_key, parts) AS part) AS cell"
     return materialize(parted.selectExpr("set_key", "groups", "load", cell))
 
 
 def _seats(cells: DataFrame) -> DataFrame:
-    """Return ``cell, host, turn``: the tiles that each cell goes to.
+    """Return ``cell, host, turn, at_home``: the tiles that each cell goes to.
 
-    Of two cells that share a group, the lower is the host. It receives its guests in as many turns
-    as keep a tile small, so any two candidates are compared in exactly one tile.
+    Of two cells that share a group, the lower is the host, and each cell also visits itself. All
+    visits queue up by host, and the queue is cut into turns of one cell's load. A tile is a host
+    with its visits of one turn, so any two candidates are compared in exactly one tile, and no turn
+    holds more than about three cells.
     """
     present = cells.selectExpr("cell", "explode(groups) AS group").distinct()
     hosts = present.withColumnRenamed("cell", "host")
-    visits = lookup(present, hosts, ["group"]).where("host < cell").drop("group").distinct()
+    visits = lookup(present, hosts, ["group"]).where("host <= cell").drop("group").distinct()
     loads = cells.groupBy("cell").agg(F.sum("load").alias("load"))
-    at_home = loads.selectExpr("cell", "cell AS host", "0L AS load")
-    seats = _with_parts(materialize(lookup(visits, loads, ["cell"]).unionByName(at_home)), "host")
-    turns = "if(cell = host, sequence(0L, parts - 1), array(pmod(xxhash64(cell), parts)))"
-    return seats.selectExpr("cell", "host", f"explode({turns}) AS turn")
-
-
-def _with_parts(rows: DataFrame, key: str) -> DataFrame:
-    """Add the number of ``parts`` that the summed ``load`` of the row's key must be cut into."""
-    parts = F.greatest(F.ceil(F.sum("load") / CELL_SHINGLES), F.lit(1)).alias("parts")
-    return lookup(rows, rows.groupBy(key).agg(parts), [key])
+    queue = with_running_totals(
+        lookup(visits, loads, ["cell"]), [], ["host", "cell"], so_far=F.col("load")
+    )
+    turns = queue.selectExpr(
+        "cell", "host", f"(so_far - load) div {CELL_SHINGLES} AS turn", "cell = host AS at_home"
+    )
+    seats = turns.withColumn("cell", F.explode(F.array("cell", "host")))
+    return seats.groupBy("cell", "host", "turn").agg(F.bool_or("at_home").alias("at_home"))
 
 
 class _Tile:
-    """The verified links of hosts to guests, and in the first turn also among the hosts."""
+    """The verified links of hosts to guests, and among the hosts if they visit themselves."""
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
         is_guest, checks = rows["is_guest"].to_numpy(), rows["set_check"].to_numpy()
         order = np.lexsort((checks, is_guest))
         order = order[run_starts(checks[order])]
         self.rows, hosts = rows.take(order), np.count_nonzero(~is_guest[order])
-        firsts = np.full(hosts, hosts) if rows["turn"][0].as_py() else np.arange(hosts) + 1
+        firsts = np.arange(hosts) + 1 if rows["at_home"].to_numpy().any() else np.full(hosts, hosts)
         sets = ShingleSets(self.rows["text"].combine_chunks(), similarity)
         links = [(np.full(len(to), one), to, common) for one, to, common in sets.links(firsts)]
         self.one, self.other, self.common = map(np.concatenate, zip(*links))

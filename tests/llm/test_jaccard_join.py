@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations, product
+from collections import Counter
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,16 @@ def test_blocks_are_shuffled_once_and_boilerplate_makes_no_candidates(spark, cap
     assert groups.isEmpty()
 
 
+def test_the_cells_of_a_large_group_meet_once_each_in_turns_of_bounded_size(spark):
+    cells = spark.range(40).selectExpr(
+        "id AS cell", "array(1L, 2L) AS groups", f"{jaccard_join.CELL_SHINGLES - 9_000}L AS load"
+    )
+    seats = jaccard_join._seats(cells).collect()
+    met = [(seat.host, seat.cell) for seat in seats if seat.at_home or seat.cell != seat.host]
+    assert sorted(met) == list(combinations_with_replacement(range(40), 2))
+    assert max(Counter(seat.turn for seat in seats).values()) <= 3
+
+
 def test_no_rows(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
 
