@@ -40,6 +40,8 @@ BY_CHANCE, ROUND_BY_CHANCE = 0.006, 1.0
 MIN_ACCOUNT_SUPPORT, UNSEEN_UNIT_VOTES = 0.04, 0.25
 
 _OCCASION = ["period", "pesos", "paid_on"]
+# Weights are compared in whole steps, of which this many make 1.
+_STEPS = "1e12"
 
 
 def attribute_payments(payments: DataFrame, units: DataFrame, bills: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def attribute_payments(payments: DataFrame, units: DataFrame, bills: DataFrame)
 
 
 def _expected_amounts(bills: DataFrame) -> DataFrame:
-    """Give the amounts that each open bill expects, weighted by its unit's habits."""
+    """Give the distinct amounts that each open bill expects, weighted by its unit's habits."""
     unit = Window.partitionBy("unit_id")
     first_day = F.expr("day(get(days, 0).paid_on)")
     used = {
@@ -85,14 +87,17 @@ def _expected_amounts(bills: DataFrame) -> DataFrame:
         "usual_day": F.avg(first_day).over(unit),
         "day_variance": F.var_pop(first_day).over(unit),
     }
-    expected = [
-        f"CAST({amount} AS {MONEY}), double(({style} + {prior}) / (months_paid + 1))"
+    ways = {
+        style: (f"CAST({amount} AS {MONEY})", f"double(({style} + {prior}) / (months_paid + 1))")
         for style, (amount, prior) in STYLES.items()
-    ] + [f"outstanding, if(paid > 0, {REMAINDER_WEIGHT}D, 0D)"]
+    } | {"remainder": ("outstanding", f"if(paid > 0, {REMAINDER_WEIGHT}D, 0D)")}
+    expected = [f"{way}_pesos, {_pooled_habit(way, list(ways))}" for way in ways]
     doubt = f"{PRIOR_DAY_VARIANCE} / (months_paid + 1)"
     return (
         bills.withColumns(used | habits)
         .where("outstanding > 0")
+        .withColumns({f"{way}_pesos": F.expr(pesos) for way, (pesos, _) in ways.items()})
+        .withColumns({f"{way}_habit": F.expr(habit) for way, (_, habit) in ways.items()})
         .selectExpr(
             "unit_id",
             "building_id",
@@ -106,27 +111,40 @@ def _expected_amounts(bills: DataFrame) -> DataFrame:
     )
 
 
+def _pooled_habit(way: str, ways: list[str]) -> str:
+    """SQL that gives the first of the ways with equal amounts their summed habit, and the rest 0."""
+    equal = {other: f"{other}_pesos = {way}_pesos" for other in ways}
+    is_later = " OR ".join(equal[other] for other in ways[: ways.index(way)]) or "false"
+    pooled = " + ".join(f"if({equal[other]}, {other}_habit, 0D)" for other in ways)
+    return f"if({is_later}, 0D, {pooled})"
+
+
 def _best_bills(strays: DataFrame, bills: DataFrame) -> DataFrame:
     """Choose the unit that best explains each amount and day on which strangers paid.
 
     Equal payments are weighed once, so an expected amount meets at most 31 days however many
-    strangers paid it, and no candidate has to be left out.
+    strangers paid it, and no candidate has to be left out. Candidates are folded into their
+    occasion as the join yields them, so a task never holds or sorts them.
     """
     bell = "exp(-pow((day(paid_on) - usual_day) / day_spread, 2) / 2) / day_spread / sqrt(2 * pi())"
     day_fit = f"({ANY_DAY_WEIGHT} + {bell})"
     others = "sum(count) OVER (PARTITION BY period, pesos) - 1"
     chance = f"({others} + if(pesos % 100 = 0, {ROUND_BY_CHANCE}D, {BY_CHANCE}D)) / 31"
     occasions = strays.groupBy(*_OCCASION).count().withColumn("chance", F.expr(chance))
+    weight = f"bigint(habit * reliability * {day_fit} * {_STEPS} + 0.5D)"
+    # By weight, then by the lower id, as one number: to compare structs, Spark would sort the rows.
+    rank = f"CAST(weight AS decimal(17,0)) * {2**64} - unit_id"
+    confidence = f"round(max(weight) / (sum(double(weight)) + chance * {_STEPS}), 6)"
     return (
         lookup(_expected_amounts(bills), occasions, ["period", "pesos"])
-        .groupBy(*_OCCASION, "chance", "unit_id", "building_id")
-        .agg(F.expr(f"round(sum(habit * reliability * {day_fit}), 12) AS weight"))
+        .withColumn("weight", F.expr(weight))
+        .withColumn("rank", F.expr(rank))
         .groupBy(*_OCCASION, "chance")
         .agg(
-            F.expr("min_by(struct(unit_id, building_id), struct(-weight, unit_id)) AS best"),
-            F.expr("round(max(weight) / (sum(weight) + chance), 6) AS confidence"),
+            *(F.max_by(name, "rank").alias(name) for name in ("unit_id", "building_id")),
+            F.expr(confidence).alias("confidence"),
         )
-        .select(*_OCCASION, F.struct("best.*", "confidence").alias("by_amount"))
+        .select(*_OCCASION, F.struct("unit_id", "building_id", "confidence").alias("by_amount"))
     )
 
 
