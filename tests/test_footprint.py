@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 from pyspark.sql import DataFrame
 
+from strataledger.jobs import billing, publishing
 from strataledger.models import attribution
 from tests.support import rows_of
 
@@ -31,3 +33,17 @@ def test_the_candidates_for_a_payment_are_neither_held_nor_sorted(spark):
 
     assert not re.search(r"SortAggregate|ObjectHashAggregate|keys=\[[^\]]*unit_id", plan_of(best))
     assert rows_of(best, "by_amount.unit_id", "by_amount.building_id") == [(-5, 5)] * 28
+
+
+def test_an_edition_sums_the_income_once(unbilled, tmp_path, monkeypatch):
+    billing.bill_all_periods(unbilled)
+    kept = Mock(wraps=publishing.materialize)
+    monkeypatch.setattr(publishing, "materialize", kept)
+    totals = publishing.publish_reports(unbilled, str(tmp_path / "out"))
+
+    assert sum("paid_on" in plan_of(call.args[0]) for call in kept.call_args_list) == 1
+    for report in ("crosstab_fx", "top_income_months"):
+        of_report = totals.where(f"report = '{report}' AND building_id = 2")
+        assert rows_of(of_report, "control_total") == [(20,)]
+    written = "".join(path.read_text() for path in tmp_path.glob("out/*/*_document/*.xml"))
+    assert "<ReportePagos>" in written and "    " not in written
