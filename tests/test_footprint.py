@@ -3,19 +3,38 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from strataledger.jobs import billing, publishing
 from strataledger.models import attribution
-from tests.support import rows_of
+from strataledger.operators import screening
+from strataledger.sources import tables
+from tests.support import frame, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def write_plans(spark, monkeypatch):
+    """Record the plan of each table's last write, with joins planned as for large tables."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options):
+        plans[Path(path).parent.name] = plan_of(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_the_candidates_for_a_payment_are_neither_held_nor_sorted(spark):
     month, pesos = "DATE'2025-01-01'", "CAST(1000 AS decimal(18,2))"
     bills = spark.range(-5, 200).selectExpr(
@@ -47,3 +66,26 @@ def test_an_edition_sums_the_income_once(unbilled, tmp_path, monkeypatch):
         assert rows_of(of_report, "control_total") == [(20,)]
     written = "".join(path.read_text() for path in tmp_path.glob("out/*/*_document/*.xml"))
     assert "<ReportePagos>" in written and "    " not in written
+
+
+def test_changing_a_payment_shuffles_no_other(spark, unbilled, write_plans):
+    third = unbilled.read(tables.PAYMENTS).where("payment_id = 3")
+    unbilled.upsert(tables.PAYMENTS, third.selectExpr("* EXCEPT (known)", "true AS known"))
+
+    assert "Exchange" not in write_plans["payments"].partition("FileScan")[0]
+    flags = rows_of(unbilled.read(tables.PAYMENTS), "payment_id", "known")
+    assert flags == [(number, number == 3) for number in range(1, 7)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_few_repeats_are_picked_without_shuffling_the_lines(spark, write_plans, monkeypatch, limit):
+    monkeypatch.setattr(screening, "MAX_BROADCAST_REPEATS", limit)
+    numbers = [None, -1025, -1, 0, 1, 1, 2, 2, 3, 1023, 1024, 1025, 2**62]
+    raw = frame(spark, "line_no bigint", zip(numbers)).selectExpr("*", "struct(line_no) AS raw")
+    screened = screening.with_reason(raw, bad_id="line_no = 3")
+    kept = frame(spark, "line_no bigint", zip([-1, 1, 3, 1024]))
+    unused = screening.unused_bulk_lines(screened, kept)
+
+    assert ("Exchange hashpartitioning" in plan_of(unused)) == (limit == 0)
+    assert rows_of(unused) == rows_of(screening.unused_lines(screened, kept))
