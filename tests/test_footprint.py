@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from strataledger.jobs import billing, publishing
+from strataledger.jobs import billing, protection, publishing
 from strataledger.models import attribution
 from strataledger.operators import screening
 from strataledger.sources import tables
@@ -89,3 +89,12 @@ def test_few_repeats_are_picked_without_shuffling_the_lines(spark, write_plans,
 
     assert ("Exchange hashpartitioning" in plan_of(unused)) == (limit == 0)
     assert rows_of(unused) == rows_of(screening.unused_lines(screened, kept))
+
+
+def test_encrypting_and_decrypting_shuffle_no_payment(unbilled, write_plans):
+    before = rows_of(unbilled.read(tables.PAYMENTS)), unbilled.partitions(tables.PAYMENTS)
+    for job in (protection.seal_tables, protection.decrypt_personal_data):
+        # The passphrase is made up for the test.
+        job(unbilled, "a made-up phrase")
+        assert not re.search("Exchange|Sort", write_plans["payments"])
+    assert (rows_of(unbilled.read(tables.PAYMENTS)), unbilled.partitions(tables.PAYMENTS)) == before
