@@ -17,18 +17,14 @@ from strataledger.operators.keyed import fenced, union_all
 SHARE_TOLERANCE = Decimal("0.005")
 # An amount such as 12.345, whose separator may as well mark thousands.
 AMBIGUOUS_AMOUNT = r"\A[0-9]{1,3}[.,][0-9]{3}\z"
+# About how many cells a task of the profile counts, which bounds the values that it holds.
+CELLS_PER_TASK = 1_000_000
+_LANES_PER_TASK = 16
 
 
 def profile_text_columns(files: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile every string column of the named files, in one scan of each.
-
-    Equal values are counted before the shuffle, and each distinct value is examined once.
-    """
-    values = (
-        union_all(_cells(source, rows) for source, rows in files.items())
-        .groupBy("source", "column_name", "value")
-        .agg(F.sum("weight").alias("rows"))
-    )
+    """Profile every string column of the named files; each distinct value is examined once."""
+    values = union_all(_value_counts(source, rows) for source, rows in files.items())
 
     def rows_where(condition: str) -> Column:
         return F.expr(f"sum(if({condition}, rows, 0))")
@@ -44,15 +40,30 @@ def profile_text_columns(files: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(source: str, rows: DataFrame) -> DataFrame:
-    """Give one row per cell, plus a weightless one per column so that empty files show up."""
+def _value_counts(source: str, rows: DataFrame) -> DataFrame:
+    """Count the ``rows`` of each column's values, in as many tasks as the file's size calls for.
+
+    Lines are first dealt to lanes and counted there, so that a frequent value burdens no single
+    task. A weightless line makes the columns of an empty file show up.
+    """
     names = [name for name, kind in rows.dtypes if kind == "string"]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() * len(names) // CELLS_PER_TASK + 1)
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(tasks * _LANES_PER_TASK))
     weightless = rows.sparkSession.range(1, numPartitions=1).selectExpr("0 AS weight")
     return (
-        rows.select(*names, F.lit(1).alias("weight"))
+        rows.select(*names, lane.alias("_lane"), F.lit(1).alias("weight"))
         .unionByName(weightless, allowMissingColumns=True)
-        .unpivot("weight", names, "column_name", "value")
-        .withColumn("source", F.lit(source))
+        .repartition(tasks, "_lane")
+        .select("_lane", "weight", F.posexplode(F.array(*names)).alias("position", "value"))
+        .groupBy("_lane", "position", "value")
+        .agg(F.sum("weight").alias("rows"))
+        .drop("_lane")
+        .repartition(tasks, "position", "value")
+        .groupBy("position", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .withColumns({"source": F.lit(source), "column_name": F.lit(names)[F.col("position")]})
+        .drop("position")
     )
 
 

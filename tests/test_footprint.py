@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from strataledger.jobs import billing, protection, publishing
 from strataledger.models import attribution
-from strataledger.operators import screening
+from strataledger.operators import quality, screening
 from strataledger.sources import tables
 from tests.support import frame, rows_of
 
@@ -98,3 +98,17 @@ def test_encrypting_and_decrypting_shuffle_no_payment(unbilled, write_plans):
         job(unbilled, "a made-up phrase")
         assert not re.search("Exchange|Sort", write_plans["payments"])
     assert (rows_of(unbilled.read(tables.PAYMENTS)), unbilled.partitions(tables.PAYMENTS)) == before
+
+
+def test_a_larger_file_is_profiled_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "CELLS_PER_TASK", 200)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    size = 100 * tasks - 1
+    lines = spark.range(size).selectExpr("string(id) AS own", "' ñ' AS shared")
+    profile = quality.profile_text_columns({"file": lines})
+
+    assert re.search(rf"hashpartitioning\(position#\d+, value#\d+, {tasks}\)", plan_of(profile))
+    assert rows_of(profile) == [
+        ("file", "own", size, 0, 0, 0, 0, size, len(str(size - 1))),
+        ("file", "shared", size, 0, 0, size, size, 1, 2),
+    ]
