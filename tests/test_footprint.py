@@ -112,3 +112,12 @@ def test_a_larger_file_is_profiled_in_more_tasks(spark, monkeypatch):
         ("file", "own", size, 0, 0, 0, 0, size, len(str(size - 1))),
         ("file", "shared", size, 0, 0, size, size, 1, 2),
     ]
+
+
+def test_flagging_and_matching_share_one_shuffle_of_the_payments(unbilled, write_plans):
+    billing.bill_all_periods(unbilled)
+
+    # One each for the payments, the accounts' holders and the billed units.
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_salt", write_plans["payments"])) == 3
+    assigned = rows_of(unbilled.read(tables.PAYMENTS), "unit_id", "known")
+    assert assigned == [(None, False), *((unit, True) for unit in (1, 1, 2, 2, 3))]
