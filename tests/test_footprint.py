@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -121,3 +122,19 @@ def test_flagging_and_matching_share_one_shuffle_of_the_payments(unbilled, write
     assert len(re.findall(r"Exchange hashpartitioning\(.*_salt", write_plans["payments"])) == 3
     assigned = rows_of(unbilled.read(tables.PAYMENTS), "unit_id", "known")
     assert assigned == [(None, False), *((unit, True) for unit in (1, 1, 2, 2, 3))]
+
+
+def test_stored_bills_take_far_less_room_than_plain_parquet(spark, ledger, tmp_path):
+    values = {"date": "DATE'2025-01-01'", "bigint": "id"}
+    bills = spark.range(50_000, numPartitions=1).selectExpr(
+        *(
+            f"CAST({values.get(kind, 'pmod(hash(id), 10000000) / 100')} AS {kind}) AS {name}"
+            for name, kind in tables.BILLS.columns.items()
+        )
+    )
+    ledger.append(tables.BILLS, bills)
+    bills.write.parquet(str(tmp_path / "plain"))
+
+    (stored,), (plain,) = ((tmp_path / name).rglob("*.parquet") for name in ("ledger", "plain"))
+    assert stored.stat().st_size < 0.7 * plain.stat().st_size
+    assert pq.ParquetFile(stored).read()["total"] == pq.ParquetFile(plain).read()["total"]
